@@ -113,3 +113,12 @@ def assert_same_rows(df, con, sql, columns=None):
     assert len(got) == len(want), f"row counts differ: spark {len(got)} duckdb {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"first difference:\n spark  {a}\n duckdb {b}"
+
+
+def data_folders() -> list[str]:
+    """The smallest scale folder, plus the folder of odd rows when it is present."""
+    out = [sf_folder("sf0.001")]
+    odd = os.path.join(data_dir(), "odd")
+    if os.path.isdir(odd):
+        out.append(odd)
+    return out

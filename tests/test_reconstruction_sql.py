@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
-from conftest import assert_same_rows, duck, sf_folder
+from conftest import assert_same_rows, duck, data_folders
 from tracefold.plans import reconstruction as rc
 
 CASES = [
@@ -21,15 +19,7 @@ CASES = [
 ]
 
 
-def folders():
-    out = [sf_folder("sf0.001")]
-    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    if os.path.isdir(odd):
-        out.append(odd)
-    return out
-
-
-@pytest.mark.parametrize("folder", folders())
+@pytest.mark.parametrize("folder", data_folders())
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, folder, job, sql):
     assert_same_rows(job(spark, folder), duck(folder), sql)

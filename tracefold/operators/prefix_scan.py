@@ -45,7 +45,7 @@ _COMBINE = {"min": F.least, "max": F.greatest}
 
 def _combine(op: str, carried: Column, current: Column) -> Column:
     if op == "sum":
-        return F.coalesce(carried, F.lit(0)) + current
+        return F.when(carried.isNull(), current).when(current.isNull(), carried).otherwise(carried + current)
     # least/greatest skip nulls, so an empty carried value leaves the current one.
     return _COMBINE[op](carried, current)
 
@@ -56,11 +56,16 @@ def prefix_scan(
     order: str,
     aggregates: Sequence[Running],
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    frame: str = "rows",
 ) -> DataFrame:
-    """Add one column per `Running` holding its value over rows with `order` <= this row's.
-
-    `keys` must not be null and `order` must be unique within a key (ties would
-    be resolved by the window's frame, which includes peers only by position).
+    """Add one column per `Running` holding its value over the rows before this one.
+
+    `frame` picks which rows count: "rows" takes rows up to and including this
+    one by position (use it with a unique order column), "peers" takes rows
+    whose order value is <= this row's, and "before" rows whose order value is
+    strictly smaller (null when there are none). `keys` must not be null. With a
+    non-unique order column (a time, say) a bucket holds the rows of a span of
+    `bucket_width` order values, so pick the width by the key's rate.
     """
     keys = list(keys)
     bucket = "_scan_bucket"
@@ -79,11 +84,15 @@ def prefix_scan(
     )
 
     joined = staged.join(carried, on=[*keys, bucket], how="inner")
-    within = (
-        Window.partitionBy(*keys, bucket)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    ordered = Window.partitionBy(*keys, bucket).orderBy(order)
+    if frame == "rows":
+        within = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    elif frame == "peers":
+        within = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    elif frame == "before":
+        within = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        raise ValueError(f"unknown frame {frame!r}")
     for a in aggregates:
         joined = joined.withColumn(
             a.name,

@@ -21,7 +21,7 @@ from tracefold.functions.columns import NANOS_PER_MS
 _SPAN_VALUE_FIELDS = ("span_id", "duration_ms", "hostname", "app_name", "request_count")
 
 
-def merge_spans(windowed: DataFrame) -> DataFrame:
+def merge_spans(windowed: DataFrame, window_cols: tuple[str, ...] = ("window_start_ms",)) -> DataFrame:
     """One span per (window, trace, operation name).
 
     Bounds widen (least start, greatest end). The request count is the first
@@ -29,7 +29,7 @@ def merge_spans(windowed: DataFrame) -> DataFrame:
     app stay those of the first arrival.
     """
     first = F.min_by(F.struct(*_SPAN_VALUE_FIELDS), "seq")
-    merged = windowed.groupBy("window_start_ms", "trace_id", "operation_name").agg(
+    merged = windowed.groupBy(*window_cols, "trace_id", "operation_name").agg(
         F.min("start_ns").alias("start_ns"),
         F.max("end_ms").alias("end_ms"),
         F.count(F.lit(1)).alias("_n"),
@@ -38,7 +38,7 @@ def merge_spans(windowed: DataFrame) -> DataFrame:
         F.max("seq").alias("last_seq"),
     )
     return merged.select(
-        "window_start_ms",
+        *window_cols,
         "trace_id",
         "operation_name",
         F.col("_first.span_id").alias("span_id"),
@@ -80,7 +80,9 @@ def shape_of(entries: Column) -> Column:
     )
 
 
-def assemble_traces(merged: DataFrame, keep_spans: bool = True) -> DataFrame:
+def assemble_traces(
+    merged: DataFrame, keep_spans: bool = True, window_cols: tuple[str, ...] = ("window_start_ms",)
+) -> DataFrame:
     """One trace per (window, trace id) with bounds, duration (ns) and shape.
 
     `_entries` keeps the merged spans in first-arrival order for reduction;
@@ -95,9 +97,9 @@ def assemble_traces(merged: DataFrame, keep_spans: bool = True) -> DataFrame:
         F.sum("request_count").alias("requests"),
         F.array_sort(F.collect_list(_merged_entry())).alias("_entries"),
     ]
-    traces = merged.groupBy("window_start_ms", "trace_id").agg(*aggs)
+    traces = merged.groupBy(*window_cols, "trace_id").agg(*aggs)
     traces = traces.select(
-        "window_start_ms",
+        *window_cols,
         "trace_id",
         "start_ns",
         "end_ms",
@@ -135,14 +137,14 @@ def sorted_trace_spans(entries: Column, trace_id: Column) -> Column:
     )
 
 
-def reduce_traces(traces: DataFrame) -> DataFrame:
+def reduce_traces(traces: DataFrame, window_cols: tuple[str, ...] = ("window_start_ms",)) -> DataFrame:
     """One counted representative per (window, shape).
 
     trace_count = traces of that shape; bounds widen; trace id and duration come
     from the trace that arrived first (least first_seq); the span list from the
     trace that was updated last (greatest last_seq), sorted by start.
     """
-    reduced = traces.groupBy("window_start_ms", "shape").agg(
+    reduced = traces.groupBy(*window_cols, "shape").agg(
         F.count(F.lit(1)).alias("trace_count"),
         F.min("start_ns").alias("start_ns"),
         F.max("end_ms").alias("end_ms"),
@@ -150,7 +152,7 @@ def reduce_traces(traces: DataFrame) -> DataFrame:
         F.max_by(F.struct(F.col("trace_id").alias("tid"), F.col("_entries").alias("entries")), "last_seq").alias("_last"),
     )
     return reduced.select(
-        "window_start_ms",
+        *window_cols,
         "shape",
         F.col("_rep.trace_id").alias("trace_id"),
         "trace_count",

@@ -41,11 +41,22 @@ def read_trace_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
-    """Streaming read of a folder of topic files against a fixed schema."""
+    """Streaming read of a folder of topic files (or of one file) against a fixed schema."""
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(path)
+    return reader.load(_stream_path(spark, path))
+
+
+def _stream_path(spark: SparkSession, path: str) -> str:
+    # A file stream source lists a folder or a glob; one file is named by a glob matching only itself.
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        head, tail = path[:-1], path[-1]
+        return f"{head}[{tail}]"
+    return path
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -30,8 +30,18 @@ SPAN_REASONS = ("missing_attribute", "short_trace_id", "short_span_id")
 
 
 def decode_span_dumps(dumps: DataFrame) -> DataFrame:
-    """One row per payload: status ('ok', 'null', 'corrupt'), error, size and parsed spans."""
-    return dumps.select("payload_seq", "received_at", "value").mapInArrow(codec.decode_batches, codec.DECODED)
+    """One row per payload: status ('ok', 'null', 'corrupt'), error, size and parsed spans.
+
+    Parsing is the CPU-heavy step and runs in Python workers, one per task. A
+    scan with fewer splits than the cluster has cores (one small file, say) is
+    spread round-robin first; a scan of many files is parsed where it lands.
+    """
+    payloads = dumps.select("payload_seq", "received_at", "value")
+    if not payloads.isStreaming:
+        cores = payloads.sparkSession.sparkContext.defaultParallelism
+        if payloads.rdd.getNumPartitions() < cores:
+            payloads = payloads.repartition(cores)
+    return payloads.mapInArrow(codec.decode_batches, codec.DECODED)
 
 
 def explode_spans(decoded: DataFrame) -> DataFrame:

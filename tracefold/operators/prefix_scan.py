@@ -50,12 +50,31 @@ def _combine(op: str, carried: Column, current: Column) -> Column:
     return _COMBINE[op](carried, current)
 
 
+MIN_SPREAD_WIDTH = 1 << 12
+MAX_SPREAD_WIDTH = 1 << 22
+
+
+def spread_width(df: DataFrame, order: str) -> int:
+    """A bucket width that gives every core a few buckets of a global (keyless) scan.
+
+    Reads the order column's range once. The width stays between 2^12 and 2^22
+    values, so tasks never sort more than ~4M rows (for a unique order column)
+    and the bucket table stays small enough for its single-task running pass.
+    """
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return MIN_SPREAD_WIDTH
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    width = (hi - lo + 1) // max(4 * cores, 1) + 1
+    return int(min(max(width, MIN_SPREAD_WIDTH), MAX_SPREAD_WIDTH))
+
+
 def prefix_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
     aggregates: Sequence[Running],
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = DEFAULT_BUCKET_WIDTH,
     frame: str = "rows",
 ) -> DataFrame:
     """Add one column per `Running` holding its value over the rows before this one.
@@ -68,6 +87,8 @@ def prefix_scan(
     `bucket_width` order values, so pick the width by the key's rate.
     """
     keys = list(keys)
+    if bucket_width is None:
+        bucket_width = spread_width(df, order)
     bucket = "_scan_bucket"
     staged = df.withColumn(bucket, floor_div(order, bucket_width))
     for a in aggregates:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracefold.functions.columns import ns_to_ms, timestamp_ns, window_start_ms
-from tracefold.operators.prefix_scan import DEFAULT_BUCKET_WIDTH, Running, prefix_scan
+from tracefold.operators.prefix_scan import Running, prefix_scan
 
 WINDOW_MS = 4_000
 GRACE_MS = 2_000
@@ -72,22 +72,23 @@ def assign_windows(spans: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
-def with_stream_time(windowed: DataFrame, seq: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def with_stream_time(windowed: DataFrame, seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Add `stream_time_ms`: the largest event time among rows with order <= this row's.
 
     This is the clock of a single-partition stream: it moves with every record.
-    It is computed as a two-level prefix scan, so no task sorts the whole table.
+    It is computed as a two-level prefix scan, so no task sorts the whole table;
+    by default the bucket width is picked from the range of `seq`.
     """
     return prefix_scan(windowed, [], seq, [Running("stream_time_ms", "max", "event_time_ms")], bucket_width)
 
 
-def flag_late(windowed: DataFrame, grace_ms: int = GRACE_MS, seq: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def flag_late(windowed: DataFrame, grace_ms: int = GRACE_MS, seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Add `stream_time_ms` and `late`: the window ended at least `grace_ms` before stream time."""
     timed = with_stream_time(windowed, seq, bucket_width)
     return timed.withColumn("late", F.col("window_end_ms") <= F.col("stream_time_ms") - F.lit(grace_ms))
 
 
-def drop_late_spans(windowed: DataFrame, grace_ms: int | None = GRACE_MS, seq: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def drop_late_spans(windowed: DataFrame, grace_ms: int | None = GRACE_MS, seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """Keep spans whose window is still open by the exact single-clock rule.
 
     With `grace_ms=None` nothing is dropped (a closed history).
@@ -97,7 +98,7 @@ def drop_late_spans(windowed: DataFrame, grace_ms: int | None = GRACE_MS, seq: s
     return flag_late(windowed, grace_ms, seq, bucket_width).filter(~F.col("late")).drop("late", "stream_time_ms")
 
 
-def late_spans(windowed: DataFrame, grace_ms: int = GRACE_MS, seq: str = "seq", bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def late_spans(windowed: DataFrame, grace_ms: int = GRACE_MS, seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
     """The spans the late rule drops, with the stream time and how late their window was."""
     return (
         flag_late(windowed, grace_ms, seq, bucket_width)

@@ -124,6 +124,10 @@ def _first_delivery(key, batches, state):
         state.remove()
         return
     rows = pd.concat(list(batches), ignore_index=True)
+    # Records whose window ended before the watermark are late: drop them here.
+    rows = rows[rows["window_end_ms"] >= state.getCurrentWatermarkMs()]
+    if rows.empty:
+        return
     if not state.exists:
         first = rows.sort_values("record_offset", kind="stable").head(1)
         yield first[DEDUP_COLUMNS]

@@ -93,3 +93,14 @@ def test_dedup_stream_keeps_first_delivery_once(spark, scratch_dir):
 def test_stream_sources_read_a_single_file(spark):
     df = tables.stream_table(spark, tables.table_path(sf_folder(), "trace_feed"), schemas.TRACE_FEED)
     assert df.isStreaming
+
+
+def test_update_feed_stream_holds_every_batch_update(spark):
+    from tracefold.plans import updates
+    from tracefold.streaming import updates_stream
+
+    folder = sf_folder()
+    stream = updates_stream.reconstruct_trace_updates_stream(spark, folder)
+    batch = updates.reconstruct_trace_updates(spark, folder).select(*stream.columns)
+    # One micro-batch never advances the watermark, so the stream may also hold updates of late spans.
+    assert batch.exceptAll(stream).count() == 0

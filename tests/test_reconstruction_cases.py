@@ -168,3 +168,20 @@ def test_shapes_are_ordered(spark):
         (4, "y", "4", ns((1, 3)), 1000, 0, "A", 1, "h", "a"),
     ]
     assert reconstruct(spark.createDataFrame(rows, schemas.SPANS)).count() == 2
+
+
+def test_update_mode_through_reconstruct(spark):
+    rows = reconstruct(case_spans(spark, "interleave"), mode="updates").collect()
+    assert sorted((r.seq, r.trace_count) for r in rows) == [(1, 1), (2, 2), (3, 1), (4, 2), (5, 3)]
+
+
+def test_fallback_start_keeps_records_without_a_start(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, "t", None, None, 5, 0, "Op", 1, "h", "a", None)]
+    records = spark.createDataFrame(rows, schemas.SPAN_RECORDS)
+    valid, rejected = sp.split_span_records(records)
+    assert valid.count() == 0 and [r.reason for r in rejected.collect()] == ["null_start"]
+    valid, rejected = sp.split_span_records(records, fallback_ns=F.lit(7_000_000_123))
+    (r,) = valid.collect()
+    assert r.start_ns == 7_000_000_123 and rejected.count() == 0

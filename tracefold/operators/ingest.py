@@ -82,9 +82,26 @@ def payload_rejections(decoded: DataFrame) -> DataFrame:
     )
 
 
-def span_reject_reason(raw: DataFrame) -> tuple[F.Column, F.Column]:
-    missing = [k for k in (OPERATION_KEY, HOST_KEY, APP_KEY)]
-    absent = [F.when(~F.map_contains_key("attributes", F.lit(k)), F.lit(k)) for k in missing]
+def split_corrupt_dumps(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(payloads that parsed and fit the position bits, payload-level quarantine)."""
+    good = decoded.filter((F.col("status") == "ok") & (F.col("span_count") <= MAX_SPANS_PER_PAYLOAD))
+    return good, payload_rejections(decoded)
+
+
+def extract_attributes(
+    raw: DataFrame, operation_key: str = OPERATION_KEY, host_key: str = HOST_KEY, app_key: str = APP_KEY
+) -> DataFrame:
+    """Add operation, host and app from the attribute map (null when absent, '' when not a string)."""
+    return (
+        raw.withColumn("operation_name", F.try_element_at("attributes", F.lit(operation_key)))
+        .withColumn("hostname", F.try_element_at("attributes", F.lit(host_key)))
+        .withColumn("app_name", F.try_element_at("attributes", F.lit(app_key)))
+    )
+
+
+def span_reject_reason(keys: tuple[str, str, str] = (OPERATION_KEY, HOST_KEY, APP_KEY)) -> tuple[F.Column, F.Column]:
+    """First span-level rejection reason and a detail text, or nulls for a translatable span."""
+    absent = [F.when(~F.map_contains_key("attributes", F.lit(k)), F.lit(k)) for k in keys]
     reason = (
         F.when(F.coalesce(*absent).isNotNull(), F.lit("missing_attribute"))
         .when(F.length("trace_id_bytes") < 16, F.lit("short_trace_id"))
@@ -98,33 +115,56 @@ def span_reject_reason(raw: DataFrame) -> tuple[F.Column, F.Column]:
     return reason, detail
 
 
-def translate(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(translated spans, rejected payloads and spans) of decoded payloads."""
-    ok = decoded.filter((F.col("status") == "ok") & (F.col("span_count") <= MAX_SPANS_PER_PAYLOAD))
-    raw = explode_spans(ok)
-    reason, detail = span_reject_reason(raw)
-    staged = raw.withColumn("reason", reason).withColumn("detail", detail)
+def normalize_ids(raw: DataFrame) -> DataFrame:
+    """Lower-case hex of the first 16 trace-id bytes and the first 8 span-id bytes (longer ids are cut)."""
+    return raw.withColumn("trace_id", lower_hex(F.substring("trace_id_bytes", 1, 16))).withColumn(
+        "span_id", lower_hex(F.substring("span_id_bytes", 1, 8))
+    )
+
+
+def normalize_times(raw: DataFrame) -> DataFrame:
+    """Exact start in ns; end floored to ms; duration = end_ms - start floored to ms."""
     start_ns = F.col("start_seconds") * F.lit(NANOS_PER_SECOND) + F.col("start_nanos").cast("long")
     end_ns = F.col("end_seconds") * F.lit(NANOS_PER_SECOND) + F.col("end_nanos").cast("long")
-    spans = (
-        staged.filter(F.col("reason").isNull())
-        .withColumn("start_ns", start_ns)
+    return (
+        raw.withColumn("start_ns", start_ns)
         .withColumn("end_ms", ns_to_ms(end_ns))
-        .select(
-            (F.col("payload_seq") * F.lit(MAX_SPANS_PER_PAYLOAD) + F.col("position")).alias("arrival_seq"),
-            lower_hex(F.substring("trace_id_bytes", 1, 16)).alias("trace_id"),
-            lower_hex(F.substring("span_id_bytes", 1, 8)).alias("span_id"),
-            "start_ns",
-            "end_ms",
-            (F.col("end_ms") - floor_div("start_ns", 1_000_000)).alias("duration_ms"),
-            F.col("attributes")[OPERATION_KEY].alias("operation_name"),
-            F.lit(1).cast("long").alias("request_count"),
-            F.col("attributes")[HOST_KEY].alias("hostname"),
-            F.col("attributes")[APP_KEY].alias("app_name"),
-        )
+        .withColumn("duration_ms", F.col("end_ms") - floor_div("start_ns", 1_000_000))
     )
+
+
+def build_spans(raw: DataFrame) -> DataFrame:
+    """The nine-field span row keyed by trace id, request count 1, with its arrival order."""
+    return raw.select(
+        (F.col("payload_seq") * F.lit(MAX_SPANS_PER_PAYLOAD) + F.col("position")).alias("arrival_seq"),
+        "trace_id",
+        "span_id",
+        "start_ns",
+        "end_ms",
+        "duration_ms",
+        "operation_name",
+        F.lit(1).cast("long").alias("request_count"),
+        "hostname",
+        "app_name",
+    )
+
+
+def translate(
+    decoded: DataFrame, operation_key: str = OPERATION_KEY, host_key: str = HOST_KEY, app_key: str = APP_KEY
+) -> tuple[DataFrame, DataFrame]:
+    """(translated spans, rejected payloads and spans) of decoded payloads.
+
+    The three attribute keys are parameters: instrumentation agents do not
+    agree on them (one writes `host_name` where the translator reads `host`).
+    """
+    good, rejected_payloads = split_corrupt_dumps(decoded)
+    raw = explode_spans(good)
+    reason, detail = span_reject_reason((operation_key, host_key, app_key))
+    staged = raw.withColumn("reason", reason).withColumn("detail", detail)
+    ok = staged.filter(F.col("reason").isNull())
+    spans = build_spans(extract_attributes(normalize_times(normalize_ids(ok)), operation_key, host_key, app_key))
     span_rejects = staged.filter(F.col("reason").isNotNull()).select("payload_seq", "position", "reason", "detail")
-    return spans, payload_rejections(decoded).unionByName(span_rejects)
+    return spans, rejected_payloads.unionByName(span_rejects)
 
 
 def with_payload_digest(dumps: DataFrame) -> DataFrame:

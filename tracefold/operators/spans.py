@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracefold.functions.columns import ns_to_ms, timestamp_ns, window_start_ms
+from tracefold.functions.columns import floor_div, ns_to_ms, timestamp_ns, window_start_ms
 from tracefold.operators.prefix_scan import Running, prefix_scan
 
 WINDOW_MS = 4_000
@@ -30,14 +30,25 @@ def reject_reason(trace_id: str = "trace_id", start_time: str = "start_time", st
     )
 
 
-def with_reject_reason(records: DataFrame) -> DataFrame:
-    """Span records with `start_ns` and the rejection `reason` (null when valid)."""
-    return records.withColumn("start_ns", timestamp_ns("start_time")).withColumn("reason", reject_reason())
+def with_reject_reason(records: DataFrame, fallback_ns: F.Column | None = None) -> DataFrame:
+    """Span records with `start_ns` and the rejection `reason` (null when valid).
+
+    A record without a start is rejected unless `fallback_ns` names a column
+    (say, the publish time in ns) to stand in for it; the wall clock is never read.
+    """
+    start = timestamp_ns("start_time")
+    if fallback_ns is not None:
+        start = F.coalesce(start, fallback_ns)
+        records = records.withColumn("start_time", F.coalesce(F.col("start_time"), F.struct(
+            floor_div(fallback_ns, 1_000_000_000).alias("seconds"),
+            F.pmod(fallback_ns, F.lit(1_000_000_000)).cast("int").alias("nano_adjust"),
+        )))
+    return records.withColumn("start_ns", start).withColumn("reason", reject_reason())
 
 
-def split_span_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_span_records(records: DataFrame, fallback_ns: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(valid records with start_ns, quarantine of (record_offset, reason))."""
-    staged = with_reject_reason(records)
+    staged = with_reject_reason(records, fallback_ns)
     valid = staged.filter(F.col("reason").isNull()).drop("reason")
     rejected = staged.filter(F.col("reason").isNotNull()).select("record_offset", "reason")
     return valid, rejected

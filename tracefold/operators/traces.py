@@ -137,6 +137,11 @@ def sorted_trace_spans(entries: Column, trace_id: Column) -> Column:
     )
 
 
+def rekey_traces(reduced: DataFrame) -> DataFrame:
+    """Reduced traces keyed by their representative's id: the key first, the shape dropped."""
+    return reduced.select("trace_id", *[c for c in reduced.columns if c not in ("trace_id", "shape")])
+
+
 def reduce_traces(traces: DataFrame, window_cols: tuple[str, ...] = ("window_start_ms",)) -> DataFrame:
     """One counted representative per (window, shape).
 

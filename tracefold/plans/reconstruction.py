@@ -42,11 +42,23 @@ def accepted_spans(windowed: DataFrame, grace_ms: int | None = sp.GRACE_MS) -> D
     return sp.drop_late_spans(windowed, grace_ms)
 
 
-def reconstruct(spans: DataFrame, window_ms: int = sp.WINDOW_MS, grace_ms: int | None = sp.GRACE_MS) -> DataFrame:
-    """Canonical spans to reduced traces: windows, late rule, merge, assemble, reduce."""
-    windowed = sp.assign_windows(spans, window_ms)
-    merged = tr.merge_spans(accepted_spans(windowed, grace_ms))
-    return tr.reduce_traces(tr.assemble_traces(merged))
+def reconstruct(
+    spans: DataFrame, window_ms: int = sp.WINDOW_MS, grace_ms: int | None = sp.GRACE_MS, mode: str = "final"
+) -> DataFrame:
+    """Canonical spans to reduced traces: windows, late rule, merge, assemble, reduce.
+
+    `mode="final"` reduces every finished trace once, so trace_count is a
+    number of traces. `mode="updates"` gives the record-by-record feed: one
+    running (window, shape) result per accepted span, with a `seq` column.
+    """
+    accepted = accepted_spans(sp.assign_windows(spans, window_ms), grace_ms)
+    if mode == "updates":
+        from tracefold.operators import updates as up
+
+        return up.reduced_trace_updates(up.trace_snapshots(accepted))
+    if mode != "final":
+        raise ValueError(f"unknown mode {mode!r}")
+    return tr.reduce_traces(tr.assemble_traces(tr.merge_spans(accepted)))
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:

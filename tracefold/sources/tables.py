@@ -63,7 +63,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Taken from `spark.checkpoint.dir`, which on a cluster names a shared file
-    system; jobs never fall back to a machine-local folder.
+    system; jobs never fall back to a machine-local folder on a cluster. The
+    same folder backs `DataFrame.checkpoint()`.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
@@ -72,6 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
         # A single-machine session has no shared file system to name; give it its own folder.
         d = tempfile.mkdtemp(prefix="tracefold-shared-")
         spark.conf.set("spark.checkpoint.dir", d)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     if d.startswith("file:"):
         d = d[len("file:"):]

@@ -78,7 +78,7 @@ def test_dedup_stream_keeps_first_delivery_once(spark, scratch_dir):
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     stage(records, topic, "record_offset", 3)
     streams.dedup_spans_stream_job(spark, os.path.join(topic, "part-*", "*.parquet"), out)
-    got = spark.read.parquet(os.path.join(out, "spans"))
+    got = sj.read_batches(spark, os.path.join(out, "spans"), streams.dedup_schema(spark))
     offsets = [r.record_offset for r in got.select("record_offset").collect()]
     assert len(offsets) == len(set(offsets))
     copies = {r.record_offset for r in span_redeliveries(spark, folder).collect()}
@@ -86,7 +86,7 @@ def test_dedup_stream_keeps_first_delivery_once(spark, scratch_dir):
     valid = {r.record_offset for r in rc.span_windows(spark, folder).select("record_offset").collect()}
     late = {r.record_offset for r in rc.late_spans(spark, folder).collect()}
     assert set(offsets) <= valid
-    assert (valid - late - copies) <= set(offsets)
+    assert (valid - late - copies) == set(offsets)
     assert got.schema.fieldNames() == sj.DEDUP_COLUMNS
 
 

@@ -85,16 +85,16 @@ def trace_feed_consumer_stream(spark: SparkSession, folder: str) -> DataFrame:
 def dedup_spans_stream_job(
     spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 1, available_now: bool = True
 ):
-    """Continuously drop re-delivered span records; the file sink holds each span once."""
+    """Continuously drop re-delivered span records; the output holds each span once.
+
+    Exact: a content group's first delivery is output when it is valid and not
+    late under the single-clock rule, and never again.
+    """
     from tracefold.plans.analytics import SPAN_CONTENT_COLUMNS
 
     records = sj.read_stream(spark, source, schemas.SPAN_RECORDS, max_files_per_trigger)
-    writer = (
-        sj.dedup_spans(records, SPAN_CONTENT_COLUMNS)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", os.path.join(out, "spans"))
-        .option("checkpointLocation", _checkpoint(out))
+    writer = records.writeStream.foreachBatch(sj.dedup_batch_writer(out, SPAN_CONTENT_COLUMNS)).option(
+        "checkpointLocation", _checkpoint(out)
     )
     return sj.run(writer, available_now)
 
@@ -102,7 +102,14 @@ def dedup_spans_stream_job(
 def dedup_spans_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = tables.run_folder(spark, "dedup_spans_stream")
     dedup_spans_stream_job(spark, tables.table_path(folder, "span_records"), out)
-    return spark.read.parquet(os.path.join(out, "spans")).select(*sj.DEDUP_COLUMNS)
+    return sj.read_batches(spark, os.path.join(out, "spans"), dedup_schema(spark))
+
+
+def dedup_schema(spark: SparkSession) -> T.StructType:
+    from tracefold.operators import spans as sp
+
+    valid = sp.valid_span_records(spark.createDataFrame([], schemas.SPAN_RECORDS))
+    return valid.select(*sj.DEDUP_COLUMNS).schema
 
 
 LATE_COUNTS = T.StructType(

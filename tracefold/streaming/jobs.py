@@ -110,55 +110,6 @@ DEDUP_COLUMNS = [
     "app_name",
 ]
 
-_DEDUP_OUT = (
-    "record_offset long, trace_id string, span_id string, start_ns long, end_time_ms long, duration_ms long, "
-    "operation_name string, request_count int, hostname string, app_name string"
-)
-
-
-def _first_delivery(key, batches, state):
-    """applyInPandasWithState body: emit a content key's earliest record once, then remember it."""
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    # Records whose window ended before the watermark are late: drop them here.
-    rows = rows[rows["window_end_ms"] >= state.getCurrentWatermarkMs()]
-    if rows.empty:
-        return
-    if not state.exists:
-        first = rows.sort_values("record_offset", kind="stable").head(1)
-        yield first[DEDUP_COLUMNS]
-        state.update((True,))
-    # Once the watermark passes the window's end, a copy would be dropped as late, so forget the key.
-    state.setTimeoutTimestamp(int(rows["window_end_ms"].max()) + 1)
-
-
-def dedup_spans(records: DataFrame, content_columns: list[str], delay: str = "6 seconds") -> DataFrame:
-    """Drop re-delivered span records continuously; the earliest delivery of each content is kept.
-
-    Copies share the content and therefore the event time. The watermark runs
-    on the window end, so the state of a key is dropped once any copy of it
-    would be late anyway; a delay of window + grace keeps the drop rule no
-    stricter than the single-clock late rule. Invalid records are dropped.
-    """
-    from tracefold.operators.stats import content_digest
-
-    valid = sp.assign_windows(sp.valid_span_records(records), sp.WINDOW_MS)
-    keyed = (
-        valid.withColumn("_digest", content_digest(valid, content_columns))
-        .withColumn("window_end", F.timestamp_millis("window_end_ms"))
-        .select("_digest", "window_end", "window_end_ms", *DEDUP_COLUMNS)
-    )
-    return (
-        keyed.withWatermark("window_end", delay)
-        .groupBy("_digest")
-        .applyInPandasWithState(_first_delivery, _DEDUP_OUT, "seen boolean", "Append", "EventTimeTimeout")
-    )
-
-
 # ---------------------------------------------------------------- jobs with two outputs
 
 
@@ -187,6 +138,46 @@ def consumer_batch_writer(out: str):
     return write
 
 
+def previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The greatest batch id below `batch_id` whose folder under `root` was fully written."""
+    jvm = spark._jvm
+    fs_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(fs_path):
+        return None
+    done = [
+        int(st.getPath().getName().split("=")[1])
+        for st in fs.listStatus(fs_path)
+        if st.getPath().getName().startswith(f"{BATCH_FOLDER}=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    earlier = [b for b in done if b < batch_id]
+    return max(earlier) if earlier else None
+
+
+def previous_clock(spark: SparkSession, clock_root: str, batch_id: int) -> int | None:
+    """Stream time (largest event time so far) at the end of the previous micro-batch."""
+    b = previous_batch(spark, clock_root, batch_id)
+    if b is None:
+        return None
+    row = spark.read.parquet(os.path.join(clock_root, f"{BATCH_FOLDER}={b}")).first()
+    return None if row is None else row["stream_time_ms"]
+
+
+def timed_batch(valid_windowed: DataFrame, prev: int | None) -> DataFrame:
+    """Add `stream_time_ms` continuing the previous batch's clock (exact single-clock rule)."""
+    timed = sp.with_stream_time(valid_windowed)
+    if prev is not None:
+        timed = timed.withColumn("stream_time_ms", F.greatest(F.col("stream_time_ms"), F.lit(prev).cast("long")))
+    return timed
+
+
+def write_clock(timed: DataFrame, prev: int | None, clock_root: str, batch_id: int) -> None:
+    m = F.max("event_time_ms")
+    clock = F.greatest(m, F.lit(prev).cast("long")) if prev is not None else m
+    write_batch(timed.agg(clock.alias("stream_time_ms")).coalesce(1), clock_root, batch_id)
+
+
 def late_monitor_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms: int = sp.GRACE_MS):
     """foreachBatch body that applies the exact single-clock late rule across micro-batches.
 
@@ -197,45 +188,70 @@ def late_monitor_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms:
     """
     clock_root = os.path.join(out, "_clock")
 
-    def previous_clock(spark: SparkSession, batch_id: int):
-        jvm = spark._jvm
-        fs_path = jvm.org.apache.hadoop.fs.Path(clock_root)
-        fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        if not fs.exists(fs_path):
-            return None
-        done = [
-            int(st.getPath().getName().split("=")[1])
-            for st in fs.listStatus(fs_path)
-            if st.getPath().getName().startswith(f"{BATCH_FOLDER}=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-        ]
-        earlier = [b for b in done if b < batch_id]
-        if not earlier:
-            return None
-        row = spark.read.parquet(os.path.join(clock_root, f"{BATCH_FOLDER}={max(earlier)}")).first()
-        return None if row is None else row["stream_time_ms"]
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = previous_clock(spark, batch_id)
+        prev = previous_clock(spark, clock_root, batch_id)
         valid = sp.valid_span_records(batch)
         spans = sp.assign_windows(
             valid.select(F.col("record_offset").alias("seq"), "start_ns", "app_name", "published_at"), window_ms
         )
-        timed = sp.with_stream_time(spans).persist()
+        timed = timed_batch(spans, prev).persist()
         try:
-            clock = F.greatest(F.col("stream_time_ms"), F.lit(prev).cast("long")) if prev is not None else F.col("stream_time_ms")
-            late = timed.withColumn("_t", clock).filter(F.col("window_end_ms") <= F.col("_t") - F.lit(grace_ms))
+            late = timed.filter(F.col("window_end_ms") <= F.col("stream_time_ms") - F.lit(grace_ms))
             counts = late.groupBy("app_name", F.date_trunc("minute", "published_at").alias("arrival_minute")).agg(
                 F.count(F.lit(1)).alias("late_spans")
             )
             write_batch(counts, os.path.join(out, "counts"), batch_id)
-            new_clock = timed.agg(F.max("event_time_ms").alias("m")).select(
-                F.greatest(F.col("m"), F.lit(prev).cast("long")).alias("stream_time_ms") if prev is not None else F.col("m").alias("stream_time_ms")
-            )
-            write_batch(new_clock.coalesce(1), clock_root, batch_id)
+            write_clock(timed, prev, clock_root, batch_id)
         finally:
             timed.unpersist()
 
     return write
 
+
+def dedup_batch_writer(out: str, content_columns: list[str], window_ms: int = sp.WINDOW_MS, grace_ms: int = sp.GRACE_MS):
+    """foreachBatch body that drops re-delivered span records, keeping each content's first delivery.
+
+    Within a micro-batch the earliest record of each content key is chosen
+    deterministically (least record_offset). Keys already delivered in earlier
+    batches are kept in a small state table; a key is forgotten once its window
+    has closed under the exact single-clock late rule, because any later copy
+    would then be late and dropped anyway. State, clock and output are written
+    per batch id with overwrite, so a replayed batch reproduces its own files.
+    """
+    from tracefold.operators.stats import content_digest
+
+    clock_root = os.path.join(out, "_clock")
+    state_root = os.path.join(out, "_seen")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = previous_clock(spark, clock_root, batch_id)
+        keyed = batch.withColumn("_digest", content_digest(batch, content_columns))
+        valid = sp.assign_windows(sp.valid_span_records(keyed).withColumn("seq", F.col("record_offset")), window_ms)
+        timed = timed_batch(valid, prev).persist()
+        try:
+            flagged = timed.withColumn("_late", F.col("window_end_ms") <= F.col("stream_time_ms") - F.lit(grace_ms))
+            firsts = flagged.groupBy("_digest").agg(
+                F.min_by(F.struct(*DEDUP_COLUMNS, "window_end_ms", "_late"), "record_offset").alias("_r")
+            ).select("_digest", "_r.*")
+            seen_batch = previous_batch(spark, state_root, batch_id)
+            fresh = firsts
+            seen = None
+            if seen_batch is not None:
+                seen = spark.read.parquet(os.path.join(state_root, f"{BATCH_FOLDER}={seen_batch}"))
+                fresh = firsts.join(seen.select("_digest"), "_digest", "left_anti")
+            write_batch(fresh.filter(~F.col("_late")).select(*DEDUP_COLUMNS), os.path.join(out, "spans"), batch_id)
+            clock = timed.agg(F.max("event_time_ms")).first()[0]
+            clock = prev if clock is None else (clock if prev is None else max(clock, prev))
+            state = firsts.select("_digest", "window_end_ms")
+            if seen is not None:
+                state = state.unionByName(seen)
+            if clock is not None:
+                state = state.filter(F.col("window_end_ms") > F.lit(clock - grace_ms))
+            write_batch(state.dropDuplicates(["_digest"]), state_root, batch_id)
+            write_clock(timed, prev, clock_root, batch_id)
+        finally:
+            timed.unpersist()
+
+    return write

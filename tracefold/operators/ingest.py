@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracefold.functions import span_dump_codec as codec
 from tracefold.functions.columns import NANOS_PER_SECOND, floor_div, ns_to_ms
-from tracefold.operators.prefix_scan import Running, prefix_scan
+from tracefold.operators.prefix_scan import Running, order_range, prefix_scan
 
 # Payload position bits in arrival_seq: payload_seq * 2^20 + position.
 POSITION_BITS = 20
@@ -185,6 +185,7 @@ def redelivered_payloads(dumps: DataFrame) -> DataFrame:
         ["digest"],
         "payload_seq",
         [Running("occurrence", "sum", F.lit(1)), Running("original_seq", "min", "payload_seq")],
+        order_range=order_range(dumps, "payload_seq"),
     )
     return scanned.filter(F.col("occurrence") > 1).select(
         "payload_seq", "original_seq", (F.col("occurrence") - 1).cast("int").alias("copy_number")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.columns import floor_div
-from tracefold.operators.prefix_scan import Running, prefix_scan
+from tracefold.operators.prefix_scan import Running, order_range, prefix_scan
 
 
 def lower_median_by_histogram(df: DataFrame, group: Sequence[str], value: str, count: str = "n") -> DataFrame:
@@ -93,6 +93,7 @@ def repeated_records(df: DataFrame, order: str, content: Sequence[str]) -> DataF
         ["_digest"],
         order,
         [Running("_occurrence", "sum", F.lit(1)), Running("_original", "min", order)],
+        order_range=order_range(df, order),
     )
     return scanned.filter(F.col("_occurrence") > 1).select(
         order, F.col("_original").alias("original"), (F.col("_occurrence") - 1).cast("int").alias("copy_number")

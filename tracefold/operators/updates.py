@@ -14,6 +14,9 @@ feeds are computed in batch with no per-group collection of records:
 3. Snapshot spans are grouped per s; the reduction of snapshots per
    (w, shape) is another prefix scan, ordered by seq.
 
+`seq_range`, a known bound of the arrival order (the topic's offset range),
+lets the scans skip their bucket level when the whole range fits one bucket.
+
 The output itself grows with the square of a trace's records per window; that
 is the nature of an update feed, which is why `final` reconstruction is the
 default elsewhere.
@@ -32,7 +35,9 @@ _WT = ["window_start_ms", "trace_id"]
 _WTO = ["window_start_ms", "trace_id", "operation_name"]
 
 
-def snapshot_spans(accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def snapshot_spans(
+    accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, seq_range: tuple[int, int] | None = None
+) -> DataFrame:
     """One row per (span s, operation of its trace already seen at s): the merged span at s."""
     first = accepted.groupBy(*_WTO).agg(
         F.min("seq").alias("first_seq"),
@@ -57,6 +62,7 @@ def snapshot_spans(accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
         ],
         bucket_width,
         frame="peers",
+        order_range=seq_range,
     ).filter(F.col("_is_point"))
     return state.join(first, _WTO).select(
         *_WTO,
@@ -72,12 +78,14 @@ def snapshot_spans(accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH
     )
 
 
-def trace_snapshots(accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def trace_snapshots(
+    accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, seq_range: tuple[int, int] | None = None
+) -> DataFrame:
     """One row per accepted span: its trace over the spans that arrived up to it."""
     entry = F.struct(
         "first_seq", "operation_name", "hostname", "app_name", "span_id", "start_ns", "end_ms", "duration_ms", "request_count"
     )
-    snaps = snapshot_spans(accepted, bucket_width).groupBy(*_WT, "at_seq").agg(
+    snaps = snapshot_spans(accepted, bucket_width, seq_range).groupBy(*_WT, "at_seq").agg(
         F.min("start_ns").alias("start_ns"),
         F.max("end_ms").alias("end_ms"),
         F.count(F.lit(1)).cast("int").alias("span_count"),
@@ -95,7 +103,9 @@ def trace_snapshots(accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDT
     )
 
 
-def reduced_trace_updates(snapshots: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+def reduced_trace_updates(
+    snapshots: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, seq_range: tuple[int, int] | None = None
+) -> DataFrame:
     """For each snapshot, the running reduction of its (window, shape) group up to it.
 
     trace_count counts snapshots (so a trace seen twice with the same shape
@@ -113,6 +123,7 @@ def reduced_trace_updates(snapshots: DataFrame, bucket_width: int = DEFAULT_BUCK
             Running("_rep", "min", F.struct("seq", "trace_id", "duration_ns")),
         ],
         bucket_width,
+        order_range=seq_range,
     )
     return scanned.select(
         "seq",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefold.operators import updates as up
+from tracefold.operators.prefix_scan import order_range
 from tracefold.plans import reconstruction as rc
 from tracefold.sources import tables
 from tracefold.sources.keyed_table import KeyedTable
@@ -26,13 +27,17 @@ REDUCED_TABLE_COLUMNS = [
 ]
 
 
-def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    records = tables.read_span_records(spark, tables.table_path(folder, "span_records"))
-    return rc.accepted_spans(rc.windowed_spans(records))
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_span_records(spark, tables.table_path(folder, "span_records"))
+
+
+def _seq_range(spark: SparkSession, folder: str) -> tuple[int, int]:
+    return order_range(_records(spark, folder), "record_offset")
 
 
 def snapshots_of(spark: SparkSession, folder: str) -> DataFrame:
-    return up.trace_snapshots(_accepted(spark, folder))
+    accepted = rc.accepted_spans(rc.windowed_spans(_records(spark, folder)))
+    return up.trace_snapshots(accepted, seq_range=_seq_range(spark, folder))
 
 
 def trace_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +49,7 @@ def trace_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconstruct_trace_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The record-by-record reduction: one running (window, shape) result per accepted span."""
-    return up.reduced_trace_updates(snapshots_of(spark, folder))
+    return up.reduced_trace_updates(snapshots_of(spark, folder), seq_range=_seq_range(spark, folder))
 
 
 def reduced_trace_table(spark: SparkSession, folder: str) -> DataFrame:

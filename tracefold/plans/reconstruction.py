@@ -142,14 +142,19 @@ def window_reconstruction_summary(spark: SparkSession, folder: str) -> DataFrame
         F.count(F.lit(1)).alias("spans"), F.count(F.when(F.col("late"), 1)).alias("late")
     )
     merged = tr.merge_spans(flagged.filter(~F.col("late")).drop("late", "stream_time_ms"))
-    traces = tr.assemble_traces(merged)
-    reduced = tr.reduce_traces(traces)
-    m = merged.groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("merged_spans"))
-    t = traces.groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("traces"))
-    r = reduced.groupBy("window_start_ms").agg(
-        F.count(F.lit(1)).alias("reduced"), F.max("trace_count").alias("max_trace_count")
+    traces = tr.assemble_traces(merged, keep_spans=False)
+    # One chain of aggregates: per (window, shape) the traces and their merged spans,
+    # then per window; the counts of every stage fall out of it.
+    shapes = traces.groupBy("window_start_ms", "shape").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("span_count").alias("m")
     )
-    joined = per_window.join(m, "window_start_ms", "left").join(t, "window_start_ms", "left").join(r, "window_start_ms", "left")
+    r = shapes.groupBy("window_start_ms").agg(
+        F.sum("m").alias("merged_spans"),
+        F.sum("n").alias("traces"),
+        F.count(F.lit(1)).alias("reduced"),
+        F.max("n").alias("max_trace_count"),
+    )
+    joined = per_window.join(r, "window_start_ms", "left")
     return joined.select(
         "window_start_ms",
         "spans",

@@ -12,7 +12,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import sf_folder
+from conftest import data_folders, sf_folder
 from tracefold import schemas
 from tracefold.functions import span_dump_codec as codec
 from tracefold.operators import ingest as ig
@@ -131,10 +131,10 @@ def _python_translation(folder):
     return out
 
 
-def test_translation_matches_brute_force(spark):
+@pytest.mark.parametrize("folder", data_folders())
+def test_translation_matches_brute_force(spark, folder):
     from tracefold.plans import ingest
 
-    folder = sf_folder()
     got = {
         r.arrival_seq: (r.trace_id, r.span_id, r.start_ns, r.end_ms, r.duration_ms, r.operation_name, r.hostname, r.app_name)
         for r in ingest.translate_span_dumps(spark, folder).collect()

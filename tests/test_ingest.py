@@ -20,7 +20,7 @@ from tracefold.operators import ingest as ig
 TID = bytes.fromhex("50c246ad9c9883d1558df9f19b9ae7a6")
 SID = bytes.fromhex("7ef83c66eabd5fbb")
 ATTRS = {
-    "method_fqn": "rocks.inspectit.SQLConnectionHandler.createDatabase",
+    "method_fqn": "com.example.store.SQLConnectionHandler.createDatabase",
     "host": "samplehost",
     "application_name": "UNKNOWN-APPLICATION",
 }

@@ -14,7 +14,6 @@ from tracefold.functions import sketches
 from tracefold.functions.columns import NANOS_PER_MS, ZERO_TRACE_ID, floor_div, is_zero_trace, ns_to_ms, timestamp_to_ms
 from tracefold.operators import spans as sp
 from tracefold.operators import stats as st
-from tracefold.operators import traces as tr
 from tracefold.operators.ranking import top_k, top_k_per_group
 from tracefold.plans import reconstruction as rc
 from tracefold.sources import tables

@@ -7,7 +7,6 @@ tables and returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracefold.operators import feed as fd
 from tracefold.sources import tables

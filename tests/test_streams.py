@@ -95,12 +95,29 @@ def test_stream_sources_read_a_single_file(spark):
     assert df.isStreaming
 
 
-def test_update_feed_stream_holds_every_batch_update(spark):
+def test_update_feed_stream_equals_batch_across_batches(spark, scratch_dir):
     from tracefold.plans import updates
     from tracefold.streaming import updates_stream
 
     folder = sf_folder()
-    stream = updates_stream.reconstruct_trace_updates_stream(spark, folder)
+    records = tables.read_span_records(spark, tables.table_path(folder, "span_records"))
+    topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
+    stage(records, topic, "record_offset", 3)
+    updates_stream.reconstruct_trace_updates_stream_job(spark, os.path.join(topic, "part-*", "*.parquet"), out)
+    stream = sj.read_batches(spark, os.path.join(out, "updates"), updates_stream.updates_schema(spark))
+    batch = updates.reconstruct_trace_updates(spark, folder).select(*stream.columns)
+    assert stream.count() == batch.count()
+    assert stream.exceptAll(batch).count() == 0
+
+
+def test_python_state_update_feed_holds_every_batch_update(spark, scratch_dir):
+    from tracefold.plans import updates
+    from tracefold.streaming import updates_stream
+
+    folder = sf_folder()
+    out = os.path.join(scratch_dir, "out")
+    updates_stream.python_state_updates_job(spark, tables.table_path(folder, "span_records"), out)
+    stream = updates_stream.typed_updates(spark.read.parquet(os.path.join(out, "updates")))
     batch = updates.reconstruct_trace_updates(spark, folder).select(*stream.columns)
     # One micro-batch never advances the watermark, so the stream may also hold updates of late spans.
     assert batch.exceptAll(stream).count() == 0

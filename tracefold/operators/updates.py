@@ -35,13 +35,31 @@ _WT = ["window_start_ms", "trace_id"]
 _WTO = ["window_start_ms", "trace_id", "operation_name"]
 
 
+_FIRST_FIELDS = ("span_id", "duration_ms", "hostname", "app_name", "request_count")
+
+# Layout of carried operation state: one row per (window, trace, operation) seen in
+# earlier input, standing for all its records (`weight` of them).
+CARRIED_OPS = [*_WTO, "seq", "start_ns", "end_ms", *_FIRST_FIELDS, "weight"]
+
+
 def snapshot_spans(
-    accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, seq_range: tuple[int, int] | None = None
+    accepted: DataFrame,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    seq_range: tuple[int, int] | None = None,
+    carried_ops: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per (span s, operation of its trace already seen at s): the merged span at s."""
-    first = accepted.groupBy(*_WTO).agg(
+    """One row per (span s, operation of its trace already seen at s): the merged span at s.
+
+    `carried_ops` (layout `CARRIED_OPS`) continues traces from earlier input:
+    each row acts as one record at the operation's first arrival that already
+    holds the bounds and record count seen so far.
+    """
+    records = accepted.select(*_WTO, "seq", "start_ns", "end_ms", *_FIRST_FIELDS, F.lit(1).cast("long").alias("weight"))
+    if carried_ops is not None:
+        records = records.unionByName(carried_ops.select(*CARRIED_OPS))
+    first = records.groupBy(*_WTO).agg(
         F.min("seq").alias("first_seq"),
-        F.min_by(F.struct("span_id", "duration_ms", "hostname", "app_name", "request_count"), "seq").alias("_first"),
+        F.min_by(F.struct(*_FIRST_FIELDS), "seq").alias("_first"),
     )
     points = (
         accepted.select(*_WT, F.col("seq").alias("at_seq"))
@@ -49,8 +67,9 @@ def snapshot_spans(
         .filter(F.col("first_seq") <= F.col("at_seq"))
         .select(*_WTO, F.col("at_seq").alias("seq"), F.lit(True).alias("_is_point"))
     )
-    records = accepted.select(*_WTO, "seq", "start_ns", "end_ms", F.lit(False).alias("_is_point"))
-    union = records.unionByName(points, allowMissingColumns=True)
+    union = records.select(*_WTO, "seq", "start_ns", "end_ms", "weight", F.lit(False).alias("_is_point")).unionByName(
+        points, allowMissingColumns=True
+    )
     state = prefix_scan(
         union,
         _WTO,
@@ -58,7 +77,7 @@ def snapshot_spans(
         [
             Running("_start", "min", "start_ns"),
             Running("_end", "max", "end_ms"),
-            Running("_n", "sum", F.when(~F.col("_is_point"), F.lit(1))),
+            Running("_n", "sum", "weight"),
         ],
         bucket_width,
         frame="peers",
@@ -78,14 +97,32 @@ def snapshot_spans(
     )
 
 
+def carry_ops(accepted: DataFrame, carried_ops: DataFrame | None = None) -> DataFrame:
+    """Operation state after `accepted` (and earlier state): the `CARRIED_OPS` layout."""
+    records = accepted.select(*_WTO, "seq", "start_ns", "end_ms", *_FIRST_FIELDS, F.lit(1).cast("long").alias("weight"))
+    if carried_ops is not None:
+        records = records.unionByName(carried_ops.select(*CARRIED_OPS))
+    merged = records.groupBy(*_WTO).agg(
+        F.min("seq").alias("seq"),
+        F.min("start_ns").alias("start_ns"),
+        F.max("end_ms").alias("end_ms"),
+        F.min_by(F.struct(*_FIRST_FIELDS), "seq").alias("_first"),
+        F.sum("weight").alias("weight"),
+    )
+    return merged.select(*_WTO, "seq", "start_ns", "end_ms", *[F.col(f"_first.{c}").alias(c) for c in _FIRST_FIELDS], "weight")
+
+
 def trace_snapshots(
-    accepted: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, seq_range: tuple[int, int] | None = None
+    accepted: DataFrame,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    seq_range: tuple[int, int] | None = None,
+    carried_ops: DataFrame | None = None,
 ) -> DataFrame:
     """One row per accepted span: its trace over the spans that arrived up to it."""
     entry = F.struct(
         "first_seq", "operation_name", "hostname", "app_name", "span_id", "start_ns", "end_ms", "duration_ms", "request_count"
     )
-    snaps = snapshot_spans(accepted, bucket_width, seq_range).groupBy(*_WT, "at_seq").agg(
+    snaps = snapshot_spans(accepted, bucket_width, seq_range, carried_ops).groupBy(*_WT, "at_seq").agg(
         F.min("start_ns").alias("start_ns"),
         F.max("end_ms").alias("end_ms"),
         F.count(F.lit(1)).cast("int").alias("span_count"),
@@ -103,28 +140,42 @@ def trace_snapshots(
     )
 
 
+# Layout of carried reduction state: one row per (window, shape) seen in earlier
+# input: the earliest snapshot (seq, trace id, duration), bounds and snapshot count.
+CARRIED_GROUPS = ["window_start_ms", "shape", "seq", "trace_id", "duration_ns", "start_ns", "end_ms", "weight"]
+
+
 def reduced_trace_updates(
-    snapshots: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH, seq_range: tuple[int, int] | None = None
+    snapshots: DataFrame,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    seq_range: tuple[int, int] | None = None,
+    carried_groups: DataFrame | None = None,
 ) -> DataFrame:
     """For each snapshot, the running reduction of its (window, shape) group up to it.
 
     trace_count counts snapshots (so a trace seen twice with the same shape
     counts twice); trace id and duration are those of the group's earliest
     snapshot; spans are the current snapshot's. Nothing is retracted.
+    `carried_groups` (layout `CARRIED_GROUPS`) continues groups from earlier input.
     """
+    rows = snapshots.withColumn("weight", F.lit(1).cast("long")).withColumn("_carried", F.lit(False))
+    if carried_groups is not None:
+        rows = rows.unionByName(
+            carried_groups.select(*CARRIED_GROUPS).withColumn("_carried", F.lit(True)), allowMissingColumns=True
+        )
     scanned = prefix_scan(
-        snapshots,
+        rows,
         ["window_start_ms", "shape"],
         "seq",
         [
-            Running("trace_count", "sum", F.lit(1).cast("long")),
+            Running("trace_count", "sum", "weight"),
             Running("_start", "min", "start_ns"),
             Running("_end", "max", "end_ms"),
             Running("_rep", "min", F.struct("seq", "trace_id", "duration_ns")),
         ],
         bucket_width,
         order_range=seq_range,
-    )
+    ).filter(~F.col("_carried"))
     return scanned.select(
         "seq",
         "window_start_ms",
@@ -136,3 +187,19 @@ def reduced_trace_updates(
         F.col("_rep.duration_ns").alias("duration_ns"),
         "spans",
     )
+
+
+def carry_groups(snapshots: DataFrame, carried_groups: DataFrame | None = None) -> DataFrame:
+    """Reduction state after `snapshots` (and earlier state): the `CARRIED_GROUPS` layout."""
+    rows = snapshots.select(
+        "window_start_ms", "shape", "seq", "trace_id", "duration_ns", "start_ns", "end_ms", F.lit(1).cast("long").alias("weight")
+    )
+    if carried_groups is not None:
+        rows = rows.unionByName(carried_groups.select(*CARRIED_GROUPS))
+    g = rows.groupBy("window_start_ms", "shape").agg(
+        F.min(F.struct("seq", "trace_id", "duration_ns")).alias("_rep"),
+        F.min("start_ns").alias("start_ns"),
+        F.max("end_ms").alias("end_ms"),
+        F.sum("weight").alias("weight"),
+    )
+    return g.select("window_start_ms", "shape", "_rep.seq", "_rep.trace_id", "_rep.duration_ns", "start_ns", "end_ms", "weight")

@@ -1,7 +1,20 @@
-"""The record-by-record update feed as two continuous queries with expiring state.
+"""The record-by-record update feed as a continuous job with expiring state.
 
-One query cannot hold two Python stateful operators, so the feed runs as two
-queries joined by a table:
+Two forms are provided.
+
+`reconstruct_trace_updates_stream_job` runs the batch operators once per
+micro-batch inside `foreachBatch`. The state carried from batch to batch is
+small and expires by event time: the merged operations of every trace in a
+still-open window, the running reduction of every (window, shape) in a
+still-open window, and the stream clock. Windows close under the exact
+single-clock late rule, so the feed equals the batch feed row for row, and
+each batch's outputs and state are written under its batch id with
+overwrite, so a replayed batch reproduces its own files.
+
+`python_state_updates_job` is the same feed as two `applyInPandasWithState`
+queries joined by a table, for triggers where per-key Python state is
+preferred. One query cannot hold two Python stateful operators, so that form
+runs as two queries joined by a table:
 
 1. Snapshots: keyed by (window, trace id). For every accepted span, the trace's
    merged spans are updated in state and the trace as it stands is emitted.
@@ -160,10 +173,10 @@ def typed_updates(updates: DataFrame) -> DataFrame:
     )
 
 
-def reconstruct_trace_updates_stream_job(
+def python_state_updates_job(
     spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 1, available_now: bool = True
 ) -> None:
-    """Run both queries: span topic to snapshots, snapshots to the reduced update feed."""
+    """Run both Python-state queries: span topic to snapshots, snapshots to the reduced update feed."""
     records = sj.read_stream(spark, source, schemas.SPAN_RECORDS, max_files_per_trigger)
     snap_path = os.path.join(out, "snapshots")
     sj.run(
@@ -185,7 +198,67 @@ def reconstruct_trace_updates_stream_job(
     )
 
 
+def updates_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms: int = sp.GRACE_MS):
+    """foreachBatch body of the update feed: batch operators continued from carried state."""
+    from tracefold.operators import updates as up
+
+    clock_root = os.path.join(out, "_clock")
+    ops_root = os.path.join(out, "_ops")
+    groups_root = os.path.join(out, "_groups")
+
+    def carried(spark: SparkSession, root: str, batch_id: int):
+        b = sj.previous_batch(spark, root, batch_id)
+        return None if b is None else spark.read.parquet(os.path.join(root, f"{sj.BATCH_FOLDER}={b}"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prev = sj.previous_clock(spark, clock_root, batch_id)
+        valid = sp.assign_windows(sp.records_to_spans(sp.valid_span_records(batch)), window_ms)
+        timed = sj.timed_batch(valid, prev).persist()
+        snaps = None
+        try:
+            accepted = timed.filter(F.col("window_end_ms") > F.col("stream_time_ms") - F.lit(grace_ms)).drop(
+                "stream_time_ms"
+            )
+            ops = carried(spark, ops_root, batch_id)
+            groups = carried(spark, groups_root, batch_id)
+            snaps = up.trace_snapshots(accepted, carried_ops=ops).persist()
+            sj.write_batch(up.reduced_trace_updates(snaps, carried_groups=groups), os.path.join(out, "updates"), batch_id)
+            clock = timed.agg(F.max("event_time_ms")).first()[0]
+            clock = prev if clock is None else (clock if prev is None else max(clock, prev))
+            still_open = F.lit(True) if clock is None else (
+                F.col("window_start_ms") + F.lit(window_ms) > F.lit(clock - grace_ms)
+            )
+            sj.write_batch(up.carry_ops(accepted, ops).filter(still_open), ops_root, batch_id)
+            sj.write_batch(up.carry_groups(snaps, groups).filter(still_open), groups_root, batch_id)
+            sj.write_clock(timed, prev, clock_root, batch_id)
+        finally:
+            timed.unpersist()
+            if snaps is not None:
+                snaps.unpersist()
+
+    return write
+
+
+def updates_schema(spark: SparkSession) -> T.StructType:
+    from tracefold.operators import updates as up
+
+    empty = sp.assign_windows(sp.records_to_spans(sp.valid_span_records(spark.createDataFrame([], schemas.SPAN_RECORDS))))
+    return up.reduced_trace_updates(up.trace_snapshots(empty)).schema
+
+
+def reconstruct_trace_updates_stream_job(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 1, available_now: bool = True
+):
+    """The update feed over the span topic as a stream, equal to the batch feed."""
+    records = sj.read_stream(spark, source, schemas.SPAN_RECORDS, max_files_per_trigger)
+    writer = records.writeStream.foreachBatch(updates_batch_writer(out)).option(
+        "checkpointLocation", os.path.join(out, "_checkpoint")
+    )
+    return sj.run(writer, available_now)
+
+
 def reconstruct_trace_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = tables.run_folder(spark, "reconstruct_trace_updates_stream")
     reconstruct_trace_updates_stream_job(spark, tables.table_path(folder, "span_records"), out)
-    return typed_updates(spark.read.parquet(os.path.join(out, "updates")))
+    return sj.read_batches(spark, os.path.join(out, "updates"), updates_schema(spark))

@@ -25,6 +25,7 @@ CASES = [
     (an.operation_cooccurrence, an.OPERATION_COOCCURRENCE_SQL),
     (an.shape_catalog, an.SHAPE_CATALOG_SQL),
     (an.shape_novelty, an.SHAPE_NOVELTY_SQL),
+    (an.app_dependency_edges, an.APP_DEPENDENCY_EDGES_SQL),
 ]
 
 

@@ -202,3 +202,18 @@ def test_volume_anomaly_scores(spark):
         expected = (r.spans - r.median_spans) / (1.4826 * r.mad_spans + 1.0)
         assert r.score == pytest.approx(expected)
         assert r.anomaly == (abs(r.score) > 3.5)
+
+
+def test_shape_latency_profile_within_rank_bounds(spark):
+    folder = sf_folder("sf0.01")
+    values = defaultdict(list)
+    sql = f"SELECT shape, end_ms * 1000000 - start_ns FROM ({rc.ASSEMBLE_TRACES_SQL})"
+    for shape, e in duck(folder).execute(sql).fetchall():
+        values[tuple((x["operation_name"], x["hostname"], x["app_name"]) for x in shape)].append(e)
+    rows = an.shape_latency_profile(spark, folder).collect()
+    assert len(rows) == len(values)
+    for r in rows:
+        xs = values[tuple((x.operation_name, x.hostname, x.app_name) for x in r.shape)]
+        assert r.traces == len(xs)
+        for q, v in ((0.5, r.p50_ns), (0.95, r.p95_ns), (0.99, r.p99_ns)):
+            assert _rank_ok(xs, v, q, 0.01 * len(xs))

@@ -371,6 +371,58 @@ def operation_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.groupBy(F.col("p.op_a").alias("op_a"), F.col("p.op_b").alias("op_b")).agg(F.sum("n").alias("traces"))
 
 
+def app_dependency_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Service dependency map: how often one application's call is followed by another's.
+
+    Spans carry no parent id, so consecutive entries of a trace's call shape
+    (first-arrival order) stand in for caller and callee. One row per ordered
+    pair of different applications (nulls are their own value): the number of
+    such steps and of traces holding at least one. The all-zero trace id, which
+    joins unrelated spans, is ignored.
+    """
+    traces = _traces(spark, folder).filter(~is_zero_trace("trace_id"))
+    apps = traces.select("window_start_ms", "trace_id", F.col("shape.app_name").alias("apps")).filter(F.size("apps") >= 2)
+    steps = apps.select(
+        "window_start_ms",
+        "trace_id",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.size("apps") - 1),
+                lambda i: F.struct(F.element_at("apps", i).alias("caller"), F.element_at("apps", i + 1).alias("callee")),
+            )
+        ).alias("e"),
+    ).filter(~F.col("e.caller").eqNullSafe(F.col("e.callee")))
+    per_trace = steps.groupBy("window_start_ms", "trace_id", "e.caller", "e.callee").agg(F.count(F.lit(1)).alias("n"))
+    return per_trace.groupBy("caller", "callee").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("traces"))
+
+
+def shape_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per call shape: how many traces and how long they take (approximate p50/p95/p99 of extent).
+
+    A regression in one request pattern shows up here even when the overall
+    latency distribution hides it.
+    """
+    extent = F.col("end_ms") * F.lit(NANOS_PER_MS) - F.col("start_ns")
+    q = F.percentile_approx(extent, [0.5, 0.95, 0.99], 10_000)
+    return (
+        _traces(spark, folder)
+        .groupBy("shape")
+        .agg(
+            F.count(F.lit(1)).alias("traces"),
+            q.alias("_q"),
+            F.min("window_start_ms").alias("first_window_ms"),
+            F.max("window_start_ms").alias("last_window_ms"),
+        )
+        .select(
+            "shape",
+            "traces",
+            *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50_ns", "p95_ns", "p99_ns"])],
+            "first_window_ms",
+            "last_window_ms",
+        )
+    )
+
+
 def _reduced(spark: SparkSession, folder: str) -> DataFrame:
     return rc.reduced_traces_of(spark, folder)
 
@@ -573,3 +625,17 @@ hourly AS (
 SELECT hour_start_ms, shape, traces FROM hourly h
 WHERE hour_start_ms = (SELECT min(hour_start_ms) FROM hourly h2 WHERE h2.shape = h.shape)
 """
+
+APP_DEPENDENCY_EDGES_SQL = _TRACES + f""",
+apps AS (
+  SELECT window_start_ms, trace_id, list_transform(shape, lambda e: e.app_name) AS a
+  FROM traces WHERE trace_id <> '{ZERO_TRACE_ID}' AND len(shape) >= 2
+),
+steps AS (
+  SELECT window_start_ms, trace_id, a[i] AS caller, a[i + 1] AS callee
+  FROM apps, range(1, len(a)) t(i)
+  WHERE a[i] IS DISTINCT FROM a[i + 1]
+)
+SELECT caller, callee, count(*) AS steps, count(DISTINCT (window_start_ms, trace_id)) AS traces
+FROM steps GROUP BY caller, callee
+"""

@@ -78,7 +78,10 @@ def pagerank(
         F.lit("").alias("node"), F.lit(True).alias("sink"), F.col("node").alias("to"), F.col("sink").alias("to_sink"),
         F.lit(1.0 / (n + 1)).alias("p"),
     )
-    moves = follow.unionByName(to_sink).unionByName(spread).checkpoint()
+    # Partition the move table once by its source vertex: every round joins it with
+    # ranks grouped by the same key, so only the small rank table moves per round.
+    parts = int(real.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    moves = follow.unionByName(to_sink).unionByName(spread).repartition(parts, "node", "sink").checkpoint()
     ranks = vertices.withColumn("rank", F.when(F.col("sink"), F.lit(0.0)).otherwise(F.lit(1.0 / n))).checkpoint()
     previous = ranks
     for i in range(1, max_rounds + 1):

@@ -153,3 +153,24 @@ def test_reject_summary_adds_up(spark):
     assert span_outcomes == parsed_spans
     assert summary.get("null_payload", 0) == sum(r.status == "null" for r in decoded)
     assert summary.get("corrupt_payload", 0) == sum(r.status == "corrupt" for r in decoded)
+
+
+@pytest.mark.parametrize("folder", data_folders())
+def test_dedup_translation_drops_exactly_the_copies(spark, folder):
+    from tracefold.plans import ingest
+
+    table = pq.read_table(os.path.join(folder, "span_dumps.parquet")).to_pylist()
+    first_by_value = {}
+    copies = set()
+    for row in sorted(table, key=lambda r: r["payload_seq"]):
+        if row["value"] is None:
+            continue
+        if row["value"] in first_by_value:
+            copies.add(row["payload_seq"])
+        else:
+            first_by_value[row["value"]] = row["payload_seq"]
+    want = {k for k in _python_translation(folder) if (k >> 20) not in copies}
+    got = {r.arrival_seq for r in ingest.translate_span_dumps_dedup(spark, folder).collect()}
+    assert got == want
+    red = {r.payload_seq for r in ingest.redelivered_payloads(spark, folder).collect()}
+    assert red == copies

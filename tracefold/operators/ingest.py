@@ -193,8 +193,15 @@ def redelivered_payloads(dumps: DataFrame) -> DataFrame:
 
 
 def first_deliveries(dumps: DataFrame) -> DataFrame:
-    """The dump topic without byte-identical re-deliveries (null payloads are kept)."""
-    keyed = with_payload_digest(dumps)
-    firsts = keyed.filter(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("payload_seq").alias("payload_seq"))
-    kept = keyed.join(firsts.select("payload_seq"), "payload_seq", "left_semi")
-    return kept.drop("digest").unionByName(dumps.filter(F.col("value").isNull()))
+    """The dump topic without byte-identical re-deliveries (null payloads are kept).
+
+    Only (payload_seq, digest) pairs are shuffled to find the copies; the
+    payloads themselves meet the copy list in an anti-join, which Spark
+    broadcasts when the list turns out small (copies are rare) and shuffles
+    otherwise.
+    """
+    narrow = with_payload_digest(dumps.select("payload_seq", "value")).select("payload_seq", "digest")
+    narrow = narrow.filter(F.col("digest").isNotNull())
+    firsts = narrow.groupBy("digest").agg(F.min("payload_seq").alias("first_seq"))
+    copies = narrow.join(firsts, "digest").filter(F.col("payload_seq") > F.col("first_seq")).select("payload_seq")
+    return dumps.join(copies, "payload_seq", "left_anti")

@@ -6,6 +6,7 @@ tables and returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,9 @@ def rejected_dump_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def dump_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of payloads and spans by ingest outcome."""
-    decoded = _decoded(spark, folder)
+    tables.shared_folder(spark)
+    # Three counts come from one parse of the payloads.
+    decoded = _decoded(spark, folder).checkpoint()
     spans, rejected = ig.translate(decoded)
     translated = spans.agg(F.count(F.lit(1)).alias("n")).select(F.lit("translated").alias("outcome"), "n")
     empty = (
@@ -68,10 +71,15 @@ def translate_span_dumps(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the span table as read back.
     """
-    spans, rejected = ig.translate(_decoded(spark, folder))
-    out = tables.run_folder(spark, "translate_span_dumps")
-    tables.write_spans(spans, f"{out}/spans")
-    tables.write_table(rejected, f"{out}/rejected")
+    decoded = _decoded(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Both outputs come from one parse of the payloads.
+        spans, rejected = ig.translate(decoded)
+        out = tables.run_folder(spark, "translate_span_dumps")
+        tables.write_spans(spans, f"{out}/spans")
+        tables.write_table(rejected, f"{out}/rejected")
+    finally:
+        decoded.unpersist()
     return tables.read_back(spark, f"{out}/spans", spans)
 
 
@@ -128,9 +136,13 @@ def dumps_to_traces(spark: SparkSession, folder: str) -> DataFrame:
     Writes the rejected payloads and spans and the reduced traces keyed by
     representative id; returns the traces as read back.
     """
-    spans, rejected = ig.translate(_decoded(spark, folder))
-    reduced = reconstruct(translated_as_spans(spans))
-    out = tables.run_folder(spark, "dumps_to_traces")
-    tables.write_table(rejected, f"{out}/rejected")
-    tables.write_traces(reduced, f"{out}/traces")
+    decoded = _decoded(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spans, rejected = ig.translate(decoded)
+        reduced = reconstruct(translated_as_spans(spans))
+        out = tables.run_folder(spark, "dumps_to_traces")
+        tables.write_table(rejected, f"{out}/rejected")
+        tables.write_traces(reduced, f"{out}/traces")
+    finally:
+        decoded.unpersist()
     return tables.read_back(spark, f"{out}/traces", reduced)

@@ -36,7 +36,11 @@ def _seq_range(spark: SparkSession, folder: str) -> tuple[int, int]:
 
 
 def snapshots_of(spark: SparkSession, folder: str) -> DataFrame:
-    accepted = rc.accepted_spans(rc.windowed_spans(_records(spark, folder)))
+    tables.shared_folder(spark)
+    # The accepted spans feed three branches of the snapshot plan, whose column
+    # sets differ, so Spark cannot reuse one exchange for them: write them to the
+    # checkpoint folder once instead of running the late rule three times.
+    accepted = rc.accepted_spans(rc.windowed_spans(_records(spark, folder))).checkpoint()
     return up.trace_snapshots(accepted, seq_range=_seq_range(spark, folder))
 
 

@@ -55,6 +55,7 @@ def sessions(
     end_ns: Column,
     gap_ns: int,
     bucket_width_ns: int = 1 << 30,
+    checkpoint_between: bool = True,
 ) -> DataFrame:
     """Add `session_start_ns`: spans of a key form one session until a start lies more than
     `gap_ns` after the greatest end of every earlier-starting span of that key.
@@ -71,6 +72,10 @@ def sessions(
             F.col("_prev_end").isNull() | (F.col(start_ns) > F.col("_prev_end") + F.lit(gap_ns)), F.col(start_ns)
         ),
     )
+    if checkpoint_between:
+        # The second scan reads its input twice (bucket totals and rows); cut the lineage
+        # so the first scan is not run twice.
+        flagged = flagged.checkpoint()
     opened = prefix_scan(flagged, [key], start_ns, [Running("session_start_ns", "max", "_new_start")], bucket_width_ns, frame="peers")
     return opened.drop("_end_ns", "_prev_end", "_new_start")
 

@@ -137,7 +137,9 @@ def reconstruct_traces_all_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_reconstruction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per window: valid spans, late spans, merged spans, traces and reduced traces."""
-    flagged = sp.flag_late(windowed_spans(_records(spark, folder)))
+    tables.shared_folder(spark)
+    # Both the per-window counts and the merge chain read the flagged spans: run the late rule once.
+    flagged = sp.flag_late(windowed_spans(_records(spark, folder))).checkpoint()
     per_window = flagged.groupBy("window_start_ms").agg(
         F.count(F.lit(1)).alias("spans"), F.count(F.when(F.col("late"), 1)).alias("late")
     )

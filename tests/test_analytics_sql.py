@@ -26,6 +26,7 @@ CASES = [
     (an.shape_catalog, an.SHAPE_CATALOG_SQL),
     (an.shape_novelty, an.SHAPE_NOVELTY_SQL),
     (an.app_dependency_edges, an.APP_DEPENDENCY_EDGES_SQL),
+    (an.span_quality_summary, an.SPAN_QUALITY_SUMMARY_SQL),
 ]
 
 

@@ -640,3 +640,16 @@ steps AS (
 SELECT caller, callee, count(*) AS steps, count(DISTINCT (window_start_ms, trace_id)) AS traces
 FROM steps GROUP BY caller, callee
 """
+
+SPAN_QUALITY_SUMMARY_SQL = f"""
+WITH {_VALID.strip()}
+SELECT
+  (SELECT count(*) FROM span_records) AS records,
+  (SELECT count(*) FROM valid) AS valid_span_count,
+  (SELECT count(*) FROM span_records) - (SELECT count(*) FROM valid) AS rejected,
+  (SELECT count(*) FROM ({rc.LATE_SPANS_SQL})) AS late,
+  (SELECT count(*) FROM ({SPAN_REDELIVERIES_SQL})) AS redelivered,
+  (SELECT count(*) FROM valid WHERE end_time_ms * 1000000 < start_ns) AS end_before_start,
+  (SELECT count(*) FROM valid WHERE duration_ms <> end_time_ms - start_ns // 1000000) AS duration_mismatch,
+  (SELECT count(*) FROM span_records WHERE trace_id = '{ZERO_TRACE_ID}') AS zero_trace
+"""

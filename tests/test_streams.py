@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_folder
+from conftest import data_folders, sf_folder
 from tracefold import schemas
 from tracefold.operators import feed as fd
 from tracefold.operators import ingest as ig
@@ -47,8 +48,8 @@ def test_translator_stream_restarts_without_loss_or_duplicates(spark, scratch_di
     assert rows(got_rej.drop("detail")) == rows(want_rejected.drop("detail"))
 
 
-def test_consumer_stream_equals_batch_reports(spark, scratch_dir):
-    folder = sf_folder()
+@pytest.mark.parametrize("folder", data_folders())
+def test_consumer_stream_equals_batch_reports(spark, scratch_dir, folder):
     feed = tables.read_trace_feed(spark, tables.table_path(folder, "trace_feed"))
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     stage(feed, topic, "record_offset", 3)
@@ -59,8 +60,8 @@ def test_consumer_stream_equals_batch_reports(spark, scratch_dir):
     assert rows(summary) == rows(fd.trace_summary(feed))
 
 
-def test_late_monitor_stream_applies_the_exact_rule_across_batches(spark, scratch_dir):
-    folder = sf_folder()
+@pytest.mark.parametrize("folder", data_folders())
+def test_late_monitor_stream_applies_the_exact_rule_across_batches(spark, scratch_dir, folder):
     records = tables.read_span_records(spark, tables.table_path(folder, "span_records"))
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     stage(records, topic, "record_offset", 4)

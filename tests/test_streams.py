@@ -30,8 +30,8 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_translator_stream_restarts_without_loss_or_duplicates(spark, scratch_dir):
-    folder = sf_folder()
+@pytest.mark.parametrize("folder", data_folders())
+def test_translator_stream_restarts_without_loss_or_duplicates(spark, scratch_dir, folder):
     dumps = tables.read_span_dumps(spark, tables.table_path(folder, "span_dumps"))
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     glob = os.path.join(topic, "part-*", "*.parquet")
@@ -71,10 +71,10 @@ def test_late_monitor_stream_applies_the_exact_rule_across_batches(spark, scratc
     assert total == rc.late_spans(spark, folder).count()
 
 
-def test_dedup_stream_keeps_first_delivery_once(spark, scratch_dir):
+@pytest.mark.parametrize("folder", data_folders())
+def test_dedup_stream_keeps_first_delivery_once(spark, scratch_dir, folder):
     from tracefold.plans.analytics import span_redeliveries
 
-    folder = sf_folder()
     records = tables.read_span_records(spark, tables.table_path(folder, "span_records"))
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     stage(records, topic, "record_offset", 3)

@@ -1,0 +1,45 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tracefold.llm.tables import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(id, component) for every end of `links` (a, b): the least id that it can reach.
+
+    Each pass gives every vertex to that one among itself and its neighbours with
+    the least random rank, and goes on with the links between the chosen ones.
+    Ranks are drawn anew in each pass, so about half of the vertices go each time,
+    whatever the graph's form; the passes end when no link is left. Links of a
+    vertex to itself are allowed.
+    """
+    links = stored(links.select("a", "b").distinct(), "links")
+    passes: list[DataFrame] = []
+    while not passes or not links.isEmpty():
+        rank = lambda c, n=len(passes): F.xxhash64(c, F.lit(n))
+        both = links.select(F.col("a").alias("id"), F.col("b").alias("to")).union(links.select("b", "a"))
+        ranked = lambda c: F.struct(rank(c).alias("rank"), F.col(c).alias("id"))
+        chosen = both.groupBy("id").agg(F.min(ranked("to")).alias("best")).select(
+            "id", F.least("best", ranked("id"))["id"].alias("chosen")
+        )
+        passes.append(chosen := stored(chosen, "chosen"))
+        links = stored(
+            links.join(chosen.select(F.col("id").alias("a"), F.col("chosen").alias("a2")), "a")
+            .join(chosen.select(F.col("id").alias("b"), F.col("chosen").alias("b2")), "b")
+            .where("a2 != b2")
+            .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
+            .distinct(),
+            "links",
+        )
+    found = passes[0]
+    for later in passes[1:]:
+        found = found.join(later.select(F.col("id").alias("chosen"), F.col("chosen").alias("next")), "chosen", "left").select(
+            "id", F.coalesce("next", "chosen").alias("chosen")
+        )
+    found = stored(found, "found")
+    least = found.groupBy("chosen").agg(F.min("id").alias("component"))
+    return found.join(least, "chosen").select("id", "component")

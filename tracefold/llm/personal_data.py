@@ -49,18 +49,16 @@ def matches(text: Column, kind: str) -> Column:
     """array<struct<kind, start, end, value, before>> of all matches of a pattern, in order; `before` ends where the match starts."""
     pattern = PATTERNS[kind]
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    both = F.arrays_zip(between.alias("gap"), found.alias("value"))
-    empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string,before:string>>")
-    start = lambda done, x: done["end"] + F.char_length(x["gap"])
+    # The last gap has no match after it.
+    both = F.slice(F.arrays_zip(between.alias("gap"), found.alias("value")), F.lit(1), F.size(found))
+    last = lambda ends: F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(0))
+    ends = F.aggregate(both, F.array().cast("array<int>"), lambda ends, x: F.concat(ends, F.array(last(ends) + F.char_length(x["gap"]) + F.char_length(x["value"]))))
 
-    def add(done: Column, x: Column) -> Column:
-        end = start(done, x) + F.char_length(x["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start(done, x).alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["gap"], F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def span(x: Column) -> Column:
+        start = x["end"] - F.char_length(x["x"]["value"])
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), x["end"].alias("end"), x["x"]["value"].alias("value"), F.right(x["x"]["gap"], F.lit(CONTEXT)).alias("before"))
 
-    # The last gap has no match after it.
-    spans = F.aggregate(F.slice(both, F.lit(1), F.size(found)), F.struct(F.lit(0).alias("end"), empty.alias("spans")), add, lambda done: done["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(empty)
+    return F.transform(F.arrays_zip(both.alias("x"), ends.alias("end")), span)
 
 
 def digits(value: Column) -> Column:

@@ -121,6 +121,20 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Tagger:
     return Tagger(field, logistic(summaries(token_chances(field, features, found.counts), found.counts), toxic))
 
 
+def judge(tagger: Tagger, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+    """Score of each text, and the places of its toxic words."""
+    found = words(texts, fold=True)
+    chances = token_chances(tagger.field, token_features(found), found.counts)
+    score = 1 / (1 + np.exp(-np.clip(summaries(chances, found.counts) @ tagger.document, -30, 30)))
+    data, offsets = text_bytes(texts)
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    bad = np.flatnonzero(chances >= 0.5)
+    begins = characters[offsets[np.searchsorted(offsets, found.starts[bad], "right") - 1]]
+    spans = pa.StructArray.from_arrays([pa.array(characters[found.starts[bad]] - begins), pa.array(characters[found.ends[bad]] - begins)], ["start", "end"])
+    owned = np.searchsorted(bad, np.concatenate([[0], np.cumsum(found.counts)]))
+    return score, pa.ListArray.from_arrays(pa.array(owned, pa.int32()), spans)
+
+
 def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """(doc_id, score, spans) for every row of `docs` (doc_id, text).
 
@@ -132,23 +146,24 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field, weights = shared.value
         for batch in text_slices(batches, most=SLICE_BYTES):
-            texts = batch.column("text")
-            found = words(texts, fold=True)
-            chances = token_chances(field, token_features(found), found.counts)
-            score = 1 / (1 + np.exp(-np.clip(summaries(chances, found.counts) @ weights, -30, 30)))
-            data, offsets = text_bytes(texts)
-            characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-            bad = np.flatnonzero(chances >= 0.5)
-            begins = characters[offsets[np.searchsorted(offsets, found.starts[bad], "right") - 1]]
-            spans = pa.StructArray.from_arrays([pa.array(characters[found.starts[bad]] - begins), pa.array(characters[found.ends[bad]] - begins)], ["start", "end"])
-            owned = np.searchsorted(bad, np.concatenate([[0], np.cumsum(found.counts)]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.ListArray.from_arrays(pa.array(owned, pa.int32()), spans)], names=["doc_id", "score", "spans"])
+            score, spans = judge(shared.value, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), spans], names=["doc_id", "score", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, spans array<struct<start: long, end: long>>")
 
 
+def without_toxic(docs: DataFrame, tagger: Tagger, limit: float = 0.5) -> DataFrame:
+    """The rows of `docs` whose text scores below the limit, with all columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, most=SLICE_BYTES):
+            yield batch.filter(pa.array(judge(shared.value, batch.column("text"))[0] < limit))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def learned(docs: DataFrame, labels: DataFrame) -> Tagger:
     """A tagger from the labelled documents that are not held out, four fifths of all."""
     return train(docs, labels.where(~held_out("doc_id", 5)))

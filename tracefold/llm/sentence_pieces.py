@@ -190,7 +190,7 @@ class Pieces:
         flat = self.spelled.take(ids.flatten())
         joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False))]), pa.int32()), flat), b"")
         # What the encoder put before the text goes.
-        return pc.binary_slice(joined, 1) if self.dummy_prefix else joined
+        return pc.binary_replace_slice(joined, 0, 1, b"") if self.dummy_prefix else joined
 
 
 @lru_cache(maxsize=1)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_folders, duck
+from table_checks import assert_same_rows, data_folders, duck
 from tracefold.plans import analytics as an
 
 CASES = [

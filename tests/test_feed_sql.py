@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, data_folders
+from table_checks import assert_same_rows, duck, data_folders
 from tracefold.plans import feed as fp
 
 CASES = [
@@ -29,7 +29,7 @@ def test_matches_sql(spark, folder, job, sql, columns):
 
 
 def test_report_lines_name_their_values(spark):
-    from conftest import sf_folder
+    from table_checks import sf_folder
 
     rows = fp.trace_summary_report(spark, sf_folder()).filter("span_count is not null").limit(20).collect()
     for r in rows:

@@ -12,23 +12,23 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_folders, sf_folder
+from table_checks import data_folders, sf_folder
 from tracefold import schemas
 from tracefold.functions import span_dump_codec as codec
 from tracefold.operators import ingest as ig
 
-TID = bytes.fromhex("50c246ad9c9883d1558df9f19b9ae7a6")
-SID = bytes.fromhex("7ef83c66eabd5fbb")
+TID = bytes.fromhex("c0ffee00112233445566778899aabbcc")
+SID = bytes.fromhex("0badcafe12345678")
 ATTRS = {
-    "method_fqn": "com.example.store.SQLConnectionHandler.createDatabase",
-    "host": "samplehost",
-    "application_name": "UNKNOWN-APPLICATION",
+    "method_fqn": "shop.cart.Basket.addItem",
+    "host": "node-17",
+    "application_name": "checkout",
 }
 RECEIVED = dt.datetime(2026, 5, 4, 8, 0, 0)
 
 
 def span(**kw):
-    base = {"trace_id": TID, "span_id": SID, "start": (1581938395, 702319100), "end": (1581938395, 705981005), "attributes": dict(ATTRS)}
+    base = {"trace_id": TID, "span_id": SID, "start": (1777881600, 250000400), "end": (1777881600, 975000000), "attributes": dict(ATTRS)}
     base.update(kw)
     return base
 
@@ -68,13 +68,13 @@ def test_decode_status(dumps):
 def test_first_span_translation(dumps):
     spans, _ = ig.translate(ig.decode_span_dumps(dumps))
     r = spans.filter("arrival_seq = 0").first()
-    assert r.trace_id == "50c246ad9c9883d1558df9f19b9ae7a6"
-    assert r.span_id == "7ef83c66eabd5fbb"
-    assert r.start_ns == 1581938395702319100
-    assert r.end_ms == 1581938395705
-    assert r.duration_ms == 3
+    assert r.trace_id == "c0ffee00112233445566778899aabbcc"
+    assert r.span_id == "0badcafe12345678"
+    assert r.start_ns == 1777881600250000400
+    assert r.end_ms == 1777881600975
+    assert r.duration_ms == 725
     assert r.operation_name == ATTRS["method_fqn"]
-    assert (r.hostname, r.app_name, r.request_count) == ("samplehost", "UNKNOWN-APPLICATION", 1)
+    assert (r.hostname, r.app_name, r.request_count) == ("node-17", "checkout", 1)
 
 
 def test_rejections_and_defaults(dumps):

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import sf_folder
+from table_checks import sf_folder
 from tracefold.plans import feed as fp
 from tracefold.sources import tables
 

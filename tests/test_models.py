@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from conftest import duck, sf_folder
+from table_checks import duck, sf_folder
 from tracefold.plans import analytics as an
 from tracefold.plans import models as md
 from tracefold.plans import reconstruction as rc

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import sf_folder
+from table_checks import sf_folder
 from tracefold.operators.prefix_scan import MAX_SPREAD_WIDTH, MIN_SPREAD_WIDTH, spread_width
 from tracefold.plans import analytics as an
 from tracefold.plans import feed as fp

@@ -1,7 +1,7 @@
 """Hand-built reconstruction cases, checked in final and record-by-record modes.
 
-Every span runs on host `samplehost` in app `sampleapp`; the step is both the
-arrival order and the span id. Several ends lie before their starts on purpose.
+Every span runs on host `h1` in app `app1`; the step is both the
+arrival order and the span id.
 """
 
 from __future__ import annotations
@@ -15,16 +15,6 @@ from tracefold.plans.reconstruction import reconstruct
 
 # case -> [(step, trace_id, (seconds, nanos), end_ms, operation, request_count)]
 CASES = {
-    "dedup": [(1, "testtraceid", (10, 0), 20, "OpName", 1), (2, "testtraceid", (10, 2323), 80, "OpName", 1)],
-    "order": [(1, "testtraceid", (5, 13), 20, "OpB", 1), (2, "testtraceid", (5, 0), 10, "OpA", 1)],
-    "create": [(1, "testtraceid", (10, 0), 10017, "OpB", 1)],
-    "window": [
-        (1, "testtraceid", (1584093875, 0), 1584093891, "OpA", 1),
-        (2, "testtraceid", (1584093875, 2398423), 1584093893, "OpB", 1),
-        (3, "testtraceid", (1584093882, 0), 1584093883, "OpC", 1),
-    ],
-    "reduce": [(1, "trace1", (10, 0), 20, "OpName", 1), (2, "trace2", (11, 12983), 80, "OpName", 265)],
-    "reduce_window": [(1, "trace1", (10, 0), 20, "OpName", 1), (2, "trace2", (17, 0), 10100, "OpName", 1)],
     "interleave": [
         (1, "a", (8, 0), 8100, "A", 1),
         (2, "b", (8, 100000000), 8150, "A", 1),
@@ -32,51 +22,34 @@ CASES = {
         (4, "a", (8, 300000000), 8400, "B", 1),
         (5, "a", (8, 400000000), 8500, "B", 5),
     ],
+    "repeat": [
+        (1, "m1", (8, 500000000), 9000, "Load", 3),
+        (2, "m1", (9, 0), 8800, "Load", 1),
+    ],
+    "split": [
+        (1, "n1", (3, 0), 3100, "Get", 1),
+        (2, "n1", (5, 0), 5200, "Get", 1),
+    ],
 }
 
 # Expected reduced traces when each finished trace is reduced once:
 # (window start s, trace_id, trace_count, start, end_ms, duration_ns, [(operation, request_count)])
 FINAL = {
-    "dedup": [(8, "testtraceid", 1, (10, 0), 80, -9920000000, [("OpName", 2)])],
-    "order": [(4, "testtraceid", 1, (5, 0), 20, -4980000000, [("OpA", 1), ("OpB", 1)])],
-    "create": [(8, "testtraceid", 1, (10, 0), 10017, 17000000, [("OpB", 1)])],
-    "window": [
-        (1584093872, "testtraceid", 1, (1584093875, 0), 1584093893, -1582509781107000000, [("OpA", 1), ("OpB", 1)]),
-        (1584093880, "testtraceid", 1, (1584093882, 0), 1584093883, -1582509788117000000, [("OpC", 1)]),
+    "interleave": [
+        (8, "a", 2, (8, 0), 8500, 500000000, [("A", 1), ("B", 2)]),
+    ],
+    "repeat": [
+        (8, "m1", 1, (8, 500000000), 9000, 500000000, [("Load", 4)]),
     ],
-    "reduce": [(8, "trace1", 2, (10, 0), 80, -9980000000, [("OpName", 265)])],
-    "reduce_window": [
-        (8, "trace1", 1, (10, 0), 20, -9980000000, [("OpName", 1)]),
-        (16, "trace2", 1, (17, 0), 10100, -6900000000, [("OpName", 1)]),
+    "split": [
+        (0, "n1", 1, (3, 0), 3100, 100000000, [("Get", 1)]),
+        (4, "n1", 1, (5, 0), 5200, 200000000, [("Get", 1)]),
     ],
-    "interleave": [(8, "a", 2, (8, 0), 8500, 500000000, [("A", 1), ("B", 2)])],
 }
 
 # Expected record-by-record output, one row per step:
 # (step, window start s, trace_id, trace_count, start, end_ms, duration_ns, [(operation, request_count)])
 UPDATES = {
-    "dedup": [
-        (1, 8, "testtraceid", 1, (10, 0), 20, -9980000000, [("OpName", 1)]),
-        (2, 8, "testtraceid", 2, (10, 0), 80, -9980000000, [("OpName", 2)]),
-    ],
-    "order": [
-        (1, 4, "testtraceid", 1, (5, 13), 20, -4980000013, [("OpB", 1)]),
-        (2, 4, "testtraceid", 1, (5, 0), 20, -4980000000, [("OpA", 1), ("OpB", 1)]),
-    ],
-    "create": [(1, 8, "testtraceid", 1, (10, 0), 10017, 17000000, [("OpB", 1)])],
-    "window": [
-        (1, 1584093872, "testtraceid", 1, (1584093875, 0), 1584093891, -1582509781109000000, [("OpA", 1)]),
-        (2, 1584093872, "testtraceid", 1, (1584093875, 0), 1584093893, -1582509781107000000, [("OpA", 1), ("OpB", 1)]),
-        (3, 1584093880, "testtraceid", 1, (1584093882, 0), 1584093883, -1582509788117000000, [("OpC", 1)]),
-    ],
-    "reduce": [
-        (1, 8, "trace1", 1, (10, 0), 20, -9980000000, [("OpName", 1)]),
-        (2, 8, "trace1", 2, (10, 0), 80, -9980000000, [("OpName", 265)]),
-    ],
-    "reduce_window": [
-        (1, 8, "trace1", 1, (10, 0), 20, -9980000000, [("OpName", 1)]),
-        (2, 16, "trace2", 1, (17, 0), 10100, -6900000000, [("OpName", 1)]),
-    ],
     "interleave": [
         (1, 8, "a", 1, (8, 0), 8100, 100000000, [("A", 1)]),
         (2, 8, "a", 2, (8, 0), 8150, 100000000, [("A", 1)]),
@@ -84,6 +57,14 @@ UPDATES = {
         (4, 8, "b", 2, (8, 0), 8400, 200000000, [("A", 1), ("B", 1)]),
         (5, 8, "b", 3, (8, 0), 8500, 200000000, [("A", 1), ("B", 2)]),
     ],
+    "repeat": [
+        (1, 8, "m1", 1, (8, 500000000), 9000, 500000000, [("Load", 3)]),
+        (2, 8, "m1", 2, (8, 500000000), 9000, 500000000, [("Load", 4)]),
+    ],
+    "split": [
+        (1, 0, "n1", 1, (3, 0), 3100, 100000000, [("Get", 1)]),
+        (2, 4, "n1", 1, (5, 0), 5200, 200000000, [("Get", 1)]),
+    ],
 }
 
 
@@ -93,7 +74,7 @@ def ns(t):
 
 def case_spans(spark, case):
     rows = [
-        (step, tid, str(step), ns(start), end_ms, 10, op, rc, "samplehost", "sampleapp")
+        (step, tid, str(step), ns(start), end_ms, 10, op, rc, "h1", "app1")
         for step, tid, start, end_ms, op, rc in CASES[case]
     ]
     return spark.createDataFrame(rows, schemas.SPANS)

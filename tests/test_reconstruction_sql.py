@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, data_folders
+from table_checks import assert_same_rows, duck, data_folders
 from tracefold.plans import reconstruction as rc
 
 CASES = [

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folders, sf_folder
+from table_checks import data_folders, sf_folder
 from tracefold import schemas
 from tracefold.operators import feed as fd
 from tracefold.operators import ingest as ig

@@ -179,7 +179,7 @@ def decode_payload(value: bytes | None) -> tuple[str, str | None, int | None, li
     try:
         msg.ParseFromString(value)
     except Exception as exc:  # any parse failure marks the payload corrupt
-        return "corrupt", f"{type(exc).__name__}: {exc}"[:500], None, None
+        return "corrupt", f"{type(exc).__name__}: {exc}", None, None
     spans = [_span_row(s) for s in msg.spans]
     return "ok", None, len(spans), spans
 

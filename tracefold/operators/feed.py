@@ -106,10 +106,10 @@ def trace_summary(feed: DataFrame) -> DataFrame:
         n.alias("span_count"),
         "trace_count",
         F.format_string(
-            "New trace with %s spans (id: %s, traceCount: %s)",
-            F.coalesce(n.cast("string"), F.lit("no")),
+            "%s: stands for %s similar traces, span list of %s",
             F.col("trace_id"),
             F.col("trace_count").cast("string"),
+            F.coalesce(n.cast("string"), F.lit("unknown length")),
         ).alias("line"),
     )
 
@@ -137,10 +137,10 @@ def span_details(feed: DataFrame) -> DataFrame:
         F.col("k.s.operation_name").alias("operation_name"),
         F.col("k.s.request_count").alias("request_count"),
         F.format_string(
-            "%s : %s for %s with count %s",
-            start_ms.cast("string"),
-            F.col("k.s.end_time_ms").cast("string"),
+            "%s x%s [%s ms to %s ms]",
             F.col("k.s.operation_name"),
             F.col("k.s.request_count").cast("string"),
+            start_ms.cast("string"),
+            F.col("k.s.end_time_ms").cast("string"),
         ).alias("line"),
     )

@@ -1,41 +1,70 @@
 """Iterative graph computations as DataFrame joins: connected components and PageRank.
 
-Both iterate joins of an edge table with a vertex table. Lineage is cut with
-`checkpoint()` (a reliable checkpoint in the cluster's checkpoint folder), so
-a lost executor recomputes at most the iterations since the last checkpoint.
-Convergence is tested with one small aggregate per round; no vertex or edge
-table passes through the driver.
+Both iterate joins of an edge table with a vertex table, until nothing is left to
+change. Lineage is cut with tables or checkpoints in the cluster's shared folder,
+so a lost executor recomputes at most the passes since the last one. No vertex or
+edge table passes through the driver.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracefold.sources.tables import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(id, component) for every end of `links` (a, b): the least id that it can reach.
+
+    Each pass gives every vertex to that one among itself and its neighbours with
+    the least random rank, and goes on with the links between the chosen ones.
+    Ranks are drawn anew in each pass, so about half of the vertices go each time,
+    whatever the graph's form; the passes end when no link is left. Links of a
+    vertex to itself are allowed.
+    """
+    links = stored(links.select("a", "b").distinct(), "links")
+    passes: list[DataFrame] = []
+    while not passes or not links.isEmpty():
+        rank = lambda c, n=len(passes): F.xxhash64(c, F.lit(n))
+        both = links.select(F.col("a").alias("id"), F.col("b").alias("to")).union(links.select("b", "a"))
+        ranked = lambda c: F.struct(rank(c).alias("rank"), F.col(c).alias("id"))
+        chosen = both.groupBy("id").agg(F.min(ranked("to")).alias("best")).select(
+            "id", F.least("best", ranked("id"))["id"].alias("chosen")
+        )
+        passes.append(chosen := stored(chosen, "chosen"))
+        links = stored(
+            links.join(chosen.select(F.col("id").alias("a"), F.col("chosen").alias("a2")), "a")
+            .join(chosen.select(F.col("id").alias("b"), F.col("chosen").alias("b2")), "b")
+            .where("a2 != b2")
+            .select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
+            .distinct(),
+            "links",
+        )
+    found = passes[0]
+    for later in passes[1:]:
+        found = found.join(later.select(F.col("id").alias("chosen"), F.col("chosen").alias("next")), "chosen", "left").select(
+            "id", F.coalesce("next", "chosen").alias("chosen")
+        )
+    found = stored(found, "found")
+    least = found.groupBy("chosen").agg(F.min("id").alias("component"))
+    return found.join(least, "chosen").select("id", "component")
+
 
-def bipartite_components(links: DataFrame, node: str, group: str, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(links: DataFrame, node: str, group: str, nodes: DataFrame) -> DataFrame:
     """Components of nodes linked through shared groups (e.g. hosts through traces).
 
     `links` has one row per (node, group) membership; `nodes` lists every node,
-    linked or not. Each round moves the least label through one group and back
-    (min-label propagation); it stops when no label changes. Returns
-    (node, component) with component = least node label in the component.
+    linked or not. Each group links its nodes to its least one, so the graph has
+    distinct pairs of nodes only, however many groups share them. Returns
+    (node, component) with component = least node in the component.
     """
-    links = links.select(node, group).distinct().checkpoint()
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        group_min = links.join(labels, node).groupBy(group).agg(F.min("label").alias("glabel"))
-        reached = links.join(group_min, group).groupBy(node).agg(F.min("glabel").alias("nlabel"))
-        nxt = (
-            labels.join(reached, node, "left")
-            .select(node, F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), node).filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    least = links.groupBy(group).agg(F.min(node).alias("b"))
+    pairs = links.select(F.col(node).alias("a"), group).distinct().join(least, group).select("a", "b")
+    found = connected_components(pairs).withColumnRenamed("id", node)
+    return nodes.select(node).distinct().join(found, node, "left").select(node, F.coalesce("component", node).alias("component"))
 
 
 def pagerank(
@@ -43,7 +72,6 @@ def pagerank(
     nodes: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_rounds: int = 400,
     check_every: int = 10,
 ) -> DataFrame:
     """Stationary PageRank of a weighted directed graph; ranks sum to 1.
@@ -84,13 +112,13 @@ def pagerank(
     moves = follow.unionByName(to_sink).unionByName(spread).repartition(parts, "node", "sink").checkpoint()
     ranks = vertices.withColumn("rank", F.when(F.col("sink"), F.lit(0.0)).otherwise(F.lit(1.0 / n))).checkpoint()
     previous = ranks
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         ranks = (
             moves.join(ranks, ["node", "sink"])
             .groupBy(F.col("to").alias("node"), F.col("to_sink").alias("sink"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("rank"))
         )
-        if i % check_every == 0 or i == max_rounds:
+        if i % check_every == 0:
             ranks = ranks.checkpoint()
             delta = (
                 ranks.join(previous.withColumnRenamed("rank", "old"), ["node", "sink"])

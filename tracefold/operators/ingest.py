@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracefold.functions import span_dump_codec as codec
 from tracefold.functions.columns import NANOS_PER_SECOND, floor_div, ns_to_ms
-from tracefold.operators.prefix_scan import Running, order_range, prefix_scan
+from tracefold.operators.prefix_scan import Running, prefix_scan
 
 # Payload position bits in arrival_seq: payload_seq * 2^20 + position.
 POSITION_BITS = 20
@@ -26,22 +26,17 @@ APP_KEY = "application_name"
 
 # Rejection reasons of translation. Payload-level first, then span-level in test order.
 PAYLOAD_REASONS = ("null_payload", "corrupt_payload", "oversized_payload")
-SPAN_REASONS = ("missing_attribute", "short_trace_id", "short_span_id")
+SPAN_REASONS = ("missing_attribute", "short_trace_id", "short_span_id", "time_out_of_range")
+# Seconds whose nanoseconds fit a 64-bit integer, with room for a time difference.
+MAX_SECONDS = 4_000_000_000
 
 
 def decode_span_dumps(dumps: DataFrame) -> DataFrame:
     """One row per payload: status ('ok', 'null', 'corrupt'), error, size and parsed spans.
 
-    Parsing is the CPU-heavy step and runs in Python workers, one per task. A
-    scan with fewer splits than the cluster has cores (one small file, say) is
-    spread round-robin first; a scan of many files is parsed where it lands.
+    Parsing is the CPU-heavy step and runs in Python workers, where the scan's splits lie.
     """
-    payloads = dumps.select("payload_seq", "received_at", "value")
-    if not payloads.isStreaming:
-        cores = payloads.sparkSession.sparkContext.defaultParallelism
-        if payloads.rdd.getNumPartitions() < cores:
-            payloads = payloads.repartition(cores)
-    return payloads.mapInArrow(codec.decode_batches, codec.DECODED)
+    return dumps.select("payload_seq", "received_at", "value").mapInArrow(codec.decode_batches, codec.DECODED)
 
 
 def explode_spans(decoded: DataFrame) -> DataFrame:
@@ -106,11 +101,13 @@ def span_reject_reason(keys: tuple[str, str, str] = (OPERATION_KEY, HOST_KEY, AP
         F.when(F.coalesce(*absent).isNotNull(), F.lit("missing_attribute"))
         .when(F.length("trace_id_bytes") < 16, F.lit("short_trace_id"))
         .when(F.length("span_id_bytes") < 8, F.lit("short_span_id"))
+        .when(~F.col("start_seconds").between(-MAX_SECONDS, MAX_SECONDS) | ~F.col("end_seconds").between(-MAX_SECONDS, MAX_SECONDS), F.lit("time_out_of_range"))
     )
     detail = (
         F.when(reason == "missing_attribute", F.concat(F.lit("absent attributes: "), F.concat_ws(", ", F.array(*absent))))
         .when(reason == "short_trace_id", F.format_string("trace id has %d bytes", F.length("trace_id_bytes")))
         .when(reason == "short_span_id", F.format_string("span id has %d bytes", F.length("span_id_bytes")))
+        .when(reason == "time_out_of_range", F.format_string("starts at %d s and ends at %d s", "start_seconds", "end_seconds"))
     )
     return reason, detail
 
@@ -185,7 +182,6 @@ def redelivered_payloads(dumps: DataFrame) -> DataFrame:
         ["digest"],
         "payload_seq",
         [Running("occurrence", "sum", F.lit(1)), Running("original_seq", "min", "payload_seq")],
-        order_range=order_range(dumps, "payload_seq"),
     )
     return scanned.filter(F.col("occurrence") > 1).select(
         "payload_seq", "original_seq", (F.col("occurrence") - 1).cast("int").alias("copy_number")

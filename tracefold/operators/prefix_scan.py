@@ -76,7 +76,6 @@ def prefix_scan(
     aggregates: Sequence[Running],
     bucket_width: int | None = DEFAULT_BUCKET_WIDTH,
     frame: str = "rows",
-    order_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Add one column per `Running` holding its value over the rows before this one.
 
@@ -86,18 +85,10 @@ def prefix_scan(
     strictly smaller (null when there are none). `keys` must not be null. With a
     non-unique order column (a time, say) a bucket holds the rows of a span of
     `bucket_width` order values, so pick the width by the key's rate.
-
-    `order_range`, a known (least, greatest) bound of the order column, lets a
-    keyed scan whose whole range fits in one bucket skip the bucket level: with
-    one bucket per key the two-level plan would equal a plain keyed window.
     """
     keys = list(keys)
     if bucket_width is None:
         bucket_width = spread_width(df, order)
-    elif keys and order_range is not None and order_range[0] is not None:
-        lo, hi = order_range
-        if lo // bucket_width == hi // bucket_width:
-            return _single_level(df, keys, order, aggregates, frame)
     bucket = "_scan_bucket"
     staged = df.withColumn(bucket, floor_div(order, bucket_width))
     for a in aggregates:
@@ -132,16 +123,3 @@ def _frame(ordered, frame: str):
     if frame == "before":
         return ordered.rangeBetween(Window.unboundedPreceding, -1)
     raise ValueError(f"unknown frame {frame!r}")
-
-
-def _single_level(df: DataFrame, keys: list[str], order: str, aggregates: Sequence[Running], frame: str) -> DataFrame:
-    within = _frame(Window.partitionBy(*keys).orderBy(order), frame)
-    for a in aggregates:
-        df = df.withColumn(a.name, _AGG[a.op](col(a.value)).over(within))
-    return df
-
-
-def order_range(df: DataFrame, order: str) -> tuple[int | None, int | None]:
-    """(least, greatest) of a column: one aggregate over it."""
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    return lo, hi

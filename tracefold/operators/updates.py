@@ -14,9 +14,6 @@ feeds are computed in batch with no per-group collection of records:
 3. Snapshot spans are grouped per s; the reduction of snapshots per
    (w, shape) is another prefix scan, ordered by seq.
 
-`seq_range`, a known bound of the arrival order (the topic's offset range),
-lets the scans skip their bucket level when the whole range fits one bucket.
-
 The output itself grows with the square of a trace's records per window; that
 is the nature of an update feed, which is why `final` reconstruction is the
 default elsewhere.
@@ -45,7 +42,6 @@ CARRIED_OPS = [*_WTO, "seq", "start_ns", "end_ms", *_FIRST_FIELDS, "weight"]
 def snapshot_spans(
     accepted: DataFrame,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    seq_range: tuple[int, int] | None = None,
     carried_ops: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (span s, operation of its trace already seen at s): the merged span at s.
@@ -81,7 +77,6 @@ def snapshot_spans(
         ],
         bucket_width,
         frame="peers",
-        order_range=seq_range,
     ).filter(F.col("_is_point"))
     return state.join(first, _WTO).select(
         *_WTO,
@@ -115,14 +110,13 @@ def carry_ops(accepted: DataFrame, carried_ops: DataFrame | None = None) -> Data
 def trace_snapshots(
     accepted: DataFrame,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    seq_range: tuple[int, int] | None = None,
     carried_ops: DataFrame | None = None,
 ) -> DataFrame:
     """One row per accepted span: its trace over the spans that arrived up to it."""
     entry = F.struct(
         "first_seq", "operation_name", "hostname", "app_name", "span_id", "start_ns", "end_ms", "duration_ms", "request_count"
     )
-    snaps = snapshot_spans(accepted, bucket_width, seq_range, carried_ops).groupBy(*_WT, "at_seq").agg(
+    snaps = snapshot_spans(accepted, bucket_width, carried_ops).groupBy(*_WT, "at_seq").agg(
         F.min("start_ns").alias("start_ns"),
         F.max("end_ms").alias("end_ms"),
         F.count(F.lit(1)).cast("int").alias("span_count"),
@@ -148,7 +142,6 @@ CARRIED_GROUPS = ["window_start_ms", "shape", "seq", "trace_id", "duration_ns",
 def reduced_trace_updates(
     snapshots: DataFrame,
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    seq_range: tuple[int, int] | None = None,
     carried_groups: DataFrame | None = None,
 ) -> DataFrame:
     """For each snapshot, the running reduction of its (window, shape) group up to it.
@@ -174,7 +167,6 @@ def reduced_trace_updates(
             Running("_rep", "min", F.struct("seq", "trace_id", "duration_ns")),
         ],
         bucket_width,
-        order_range=seq_range,
     ).filter(~F.col("_carried"))
     return scanned.select(
         "seq",

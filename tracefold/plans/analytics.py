@@ -45,7 +45,8 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _start_hour(start_ns: str = "start_ns") -> F.Column:
-    return F.date_trunc("hour", F.timestamp_micros(floor_div(start_ns, 1000)))
+    """The UTC hour of a start, whatever the session's time zone."""
+    return F.timestamp_seconds(floor_div(start_ns, 3600 * 10**9) * 3600)
 
 
 # ---------------------------------------------------------------- per-span aggregates

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefold.operators import updates as up
-from tracefold.operators.prefix_scan import order_range
 from tracefold.plans import reconstruction as rc
 from tracefold.sources import tables
 from tracefold.sources.keyed_table import KeyedTable
@@ -31,17 +30,12 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_span_records(spark, tables.table_path(folder, "span_records"))
 
 
-def _seq_range(spark: SparkSession, folder: str) -> tuple[int, int]:
-    return order_range(_records(spark, folder), "record_offset")
-
-
 def snapshots_of(spark: SparkSession, folder: str) -> DataFrame:
-    tables.shared_folder(spark)
     # The accepted spans feed three branches of the snapshot plan, whose column
     # sets differ, so Spark cannot reuse one exchange for them: write them to the
-    # checkpoint folder once instead of running the late rule three times.
-    accepted = rc.accepted_spans(rc.windowed_spans(_records(spark, folder))).checkpoint()
-    return up.trace_snapshots(accepted, seq_range=_seq_range(spark, folder))
+    # shared folder once instead of running the late rule three times.
+    accepted = tables.stored(rc.accepted_spans(rc.windowed_spans(_records(spark, folder))), "accepted-spans")
+    return up.trace_snapshots(accepted)
 
 
 def trace_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +47,7 @@ def trace_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconstruct_trace_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The record-by-record reduction: one running (window, shape) result per accepted span."""
-    return up.reduced_trace_updates(snapshots_of(spark, folder), seq_range=_seq_range(spark, folder))
+    return up.reduced_trace_updates(snapshots_of(spark, folder))
 
 
 def reduced_trace_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,10 @@ follows. Writers cluster rows by the record key the topics are keyed by.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracefold import schemas
@@ -62,15 +62,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Taken from `spark.checkpoint.dir`, which on a cluster names a shared file
-    system; jobs never fall back to a machine-local folder on a cluster. The
-    same folder backs `DataFrame.checkpoint()`.
+    system. Where that is unset, it is a folder in the warehouse, which executors
+    reach as well. The same folder backs `DataFrame.checkpoint()`.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder all executors can reach")
-        # A single-machine session has no shared file system to name; give it its own folder.
-        d = tempfile.mkdtemp(prefix="tracefold-shared-")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared"
         spark.conf.set("spark.checkpoint.dir", d)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
@@ -84,30 +81,37 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_folder(spark), f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def write_keyed(df: DataFrame, path: str, key: str, partitions: int | None = None, mode: str = "overwrite") -> None:
-    """Write a table clustered by its record key: hash-partitioned and sorted by it.
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that later steps start from the files."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    This is the table form of a topic keyed by `key`: all rows of one key land
-    in one file and are adjacent, so keyed reads prune by min/max statistics.
+
+def write_keyed(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
+    """Write a table clustered by its record key and sorted by it.
+
+    This is the table form of a topic keyed by `key`: rows of one key are
+    adjacent, so keyed reads prune by min/max statistics. Spark chooses the
+    number of files by size, and spreads a key with very many rows over several.
     """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     (
-        df.repartition(int(n), key)
+        df.hint("rebalance", F.col(key))
         .sortWithinPartitions(key)
         .write.mode(mode)
         .parquet(path)
     )
 
 
-def write_spans(spans: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_spans(spans: DataFrame, path: str) -> None:
     """Publish translated spans keyed and partitioned by trace id."""
-    write_keyed(spans, path, "trace_id", partitions)
+    write_keyed(spans, path, "trace_id")
 
 
-def write_traces(traces: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_traces(traces: DataFrame, path: str) -> None:
     """Publish reduced traces keyed by their representative's trace id."""
     cols = ["trace_id"] + [c for c in traces.columns if c != "trace_id"]
-    write_keyed(traces.select(*cols), path, "trace_id", partitions)
+    write_keyed(traces.select(*cols), path, "trace_id")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tracefold.llm import near_duplicates, personal_data, sentence_pieces, source_mix, tables, toxicity
+from tracefold.sources.tables import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -54,5 +55,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of a folder after all stages."""
     docs = tables.documents(spark, folder)
     for name, stage in STAGES:
-        docs = tables.stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs

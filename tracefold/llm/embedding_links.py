@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.llm.components import connected_components
+from tracefold.operators.graph import connected_components
 from tracefold.llm.cover_tree import build, pairs_within
-from tracefold.llm.tables import stored
+from tracefold.sources.tables import stored
 
 BLOCK = 2048
 

@@ -20,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.llm.components import connected_components
-from tracefold.llm.tables import documents, stored
+from tracefold.operators.graph import connected_components
+from tracefold.llm.tables import documents
 from tracefold.llm.text import mix, ngrams, text_slices, words
+from tracefold.sources.tables import stored
 
 BLOCK = 512
 COLUMNS = 4096

@@ -233,9 +233,8 @@ def find(model: Model, kind: int, keys: np.ndarray, by: np.ndarray, names: list[
     return out
 
 
-def score_texts(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """For each text: tokens, those seen in training, log10 probability by smoothed word counts, and by the model."""
-    hashes, counts = tokens(texts)
+def token_scores(model: Model, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token of whole texts: whether training had it, log10 of its chance by smoothed counts, and its chance after the one before."""
     distinct, at = np.unique(np.append(hashes, END), return_inverse=True)
     at, before = at[:-1], np.concatenate([at[-1:], at[:-2]])
     seen, mass, kinds = find(model, 1, distinct, distinct >> HALF, ["counts-1", "mass", "before"])
@@ -246,7 +245,14 @@ def score_texts(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
     (pairs,) = find(model, 2, keys, keys, ["counts-2"])
     pairs = (pairs - model.bigram_discounts[np.minimum(pairs, 3).astype(int)])[place]
     chance = pairs / np.maximum(seen[before], 1) + passed[before] * alone[at]
-    return counts, sums(seen[at] > 0, counts), sums(base[at], counts), sums(np.log10(chance), counts)
+    return seen[at] > 0, base[at], chance
+
+
+def score_texts(model: Model, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """For each text: tokens, those seen in training, log10 probability by smoothed word counts, and by the model."""
+    hashes, counts = tokens(texts)
+    seen, base, chance = token_scores(model, hashes)
+    return counts, sums(seen, counts), sums(base, counts), sums(np.log10(chance), counts)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

@@ -1,19 +1,10 @@
-"""Intermediate tables of the corpus jobs."""
+"""The documents table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracefold.sources.tables import run_folder
-
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of a folder."""
     return spark.read.parquet(f"{folder}/documents.parquet")
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, so that later steps start from the files."""
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,10 +28,13 @@ from tracefold.llm.text import text_slices
 from tracefold.sources.tables import run_folder
 
 FRAME_IDS = 1 << 21
+SLICE_BYTES = 4 << 20
 #: White space as byte-level tokenizers see it. A space between two of these may not start a token.
 _WHITE = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _UNSAFE = f"{_WHITE} (?:{_WHITE}|$)"
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+#: No token of a byte-level tokenizer holds a letter and a mark after it, apostrophes aside.
+_MARKS = r"([A-Za-zÀ-ÖØ-öø-ɏ])([.,;:!?%$#&*|])"
 
 FRAMES = pa.schema(
     [("part", pa.int32()), ("frame", pa.int32()), ("n_ids", pa.int64()), ("ids_before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("doc_lengths", pa.list_(pa.int64()))]
@@ -50,14 +54,14 @@ def _tokenizer(definition: str) -> ChunkCache:
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.int32, counts.sum()), counts
+        return np.fromiter(chain.from_iterable(found), np.int32, counts.sum()), counts
 
     return ChunkCache(encode)
 
 
 def tokenize(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, end to end and each closed by `end_id`, and the number for each text."""
-    found, counts = chunks(texts, _UNSAFE, _CUT)
+    found, counts = chunks(texts, _UNSAFE, _CUT, _MARKS)
     ids, lengths = _tokenizer(definition).lookup(found)
     n = sums(lengths, counts)
     return np.insert(ids, np.cumsum(n), end_id), n + 1
@@ -82,7 +86,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             frame, before, held = frame + 1, before + len(ids), []
             return pa.RecordBatch.from_pylist([row], FRAMES)
 
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most=SLICE_BYTES):
             held.append((*tokenize(batch.column("text"), definition, end_id), batch.column("doc_id").to_numpy()))
             if sum(len(x[0]) for x in held) >= FRAME_IDS:
                 yield packed()

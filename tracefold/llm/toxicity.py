@@ -23,7 +23,7 @@ from tracefold.llm.text import Words, mix, prefix_hashes, text_bytes, text_slice
 
 CHAIN = 32
 FEATURES = 1 << 18
-SAMPLE = 2000
+SAMPLE = 1000
 SLICE_BYTES = 1 << 20
 
 

@@ -86,7 +86,7 @@ def tag(features: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarra
     return tagged
 
 
-def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> np.ndarray:
+def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
     """Weights of a logistic regression by Newton's method."""
     w = np.zeros(x.shape[1])
     for _ in range(30):

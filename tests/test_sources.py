@@ -21,7 +21,7 @@ def test_readers_apply_fixed_schemas(spark):
 def test_keyed_write_round_trip(spark, scratch_dir):
     feed = tables.read_trace_feed(spark, tables.table_path(sf_folder(), "trace_feed"))
     path = os.path.join(scratch_dir, "keyed")
-    tables.write_keyed(feed, path, "trace_id", partitions=4)
+    tables.write_keyed(feed, path, "trace_id")
     back = tables.read_back(spark, path, feed)
     assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
     # Every trace id lives in exactly one file.

@@ -174,3 +174,19 @@ def test_dedup_translation_drops_exactly_the_copies(spark, folder):
     assert got == want
     red = {r.payload_seq for r in ingest.redelivered_payloads(spark, folder).collect()}
     assert red == copies
+
+
+@pytest.mark.parametrize("folder", data_folders())
+def test_translation_until_error(spark, folder, scratch_dir):
+    from tracefold.plans import ingest
+
+    rejects = [r for r in ingest.rejected_dump_records(spark, folder).collect() if r.reason != "corrupt_payload"]
+    first = min(rejects, key=lambda r: (r.payload_seq, -1 if r.position is None else r.position))
+    published = sum(seq >> 20 < first.payload_seq for seq in _python_translation(folder))
+    [row] = ingest.translate_until_error(spark, folder).collect()
+    assert tuple(row) == (True, first.payload_seq, first.position, first.reason, published)
+    dumps = spark.read.parquet(os.path.join(folder, "span_dumps.parquet"))
+    with pytest.raises(ingest.TranslationStopped, match=f"payload {first.payload_seq},"):
+        ingest.publish_until_error(dumps, os.path.join(scratch_dir, "strict"), strict=True)
+    good = ingest.publish_until_error(dumps.where(f"payload_seq < {first.payload_seq}"), os.path.join(scratch_dir, "good"), strict=True)
+    assert tuple(good.first()) == (False, None, None, None, published)

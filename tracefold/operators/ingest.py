@@ -39,29 +39,28 @@ def decode_span_dumps(dumps: DataFrame) -> DataFrame:
     return dumps.select("payload_seq", "received_at", "value").mapInArrow(codec.decode_batches, codec.DECODED)
 
 
-def explode_spans(decoded: DataFrame) -> DataFrame:
-    """One raw span row per span of every parsed payload, with its 0-based position."""
-    ok = decoded.filter(F.col("status") == "ok")
-    return ok.select("payload_seq", F.posexplode("spans").alias("position", "s")).select(
-        "payload_seq",
+def _span_columns() -> list[F.Column]:
+    """The fields of an exploded span `s` beside its 0-based position."""
+    return [
         F.col("position").cast("int").alias("position"),
         F.col("s.trace_id").alias("trace_id_bytes"),
         F.col("s.span_id").alias("span_id_bytes"),
-        F.col("s.start_seconds").alias("start_seconds"),
-        F.col("s.start_nanos").alias("start_nanos"),
-        F.col("s.end_seconds").alias("end_seconds"),
-        F.col("s.end_nanos").alias("end_nanos"),
-        F.col("s.attributes").alias("attributes"),
-        F.col("s.non_string_keys").alias("non_string_keys"),
-    )
+        *[F.col(f"s.{c}").alias(c) for c in ("start_seconds", "start_nanos", "end_seconds", "end_nanos", "attributes", "non_string_keys")],
+    ]
+
+
+def explode_spans(decoded: DataFrame) -> DataFrame:
+    """One raw span row per span of every parsed payload, with its 0-based position."""
+    ok = decoded.filter(F.col("status") == "ok")
+    return ok.select("payload_seq", F.posexplode("spans").alias("position", "s")).select("payload_seq", *_span_columns())
 
 
 def lower_hex(b: F.Column) -> F.Column:
     return F.lower(F.hex(b))
 
 
-def payload_rejections(decoded: DataFrame) -> DataFrame:
-    """Payload-level quarantine rows: (payload_seq, null position, reason, detail)."""
+def payload_reject_reason() -> tuple[F.Column, F.Column]:
+    """Why a whole payload cannot be translated, and a detail text; nulls for one that can."""
     reason = (
         F.when(F.col("status") == "null", F.lit("null_payload"))
         .when(F.col("status") == "corrupt", F.lit("corrupt_payload"))
@@ -70,17 +69,7 @@ def payload_rejections(decoded: DataFrame) -> DataFrame:
     detail = F.when(F.col("status") == "ok", F.format_string("payload holds %d spans", F.col("span_count"))).otherwise(
         F.col("error")
     )
-    return (
-        decoded.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("payload_seq", F.lit(None).cast("int").alias("position"), "reason", detail.alias("detail"))
-    )
-
-
-def split_corrupt_dumps(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(payloads that parsed and fit the position bits, payload-level quarantine)."""
-    good = decoded.filter((F.col("status") == "ok") & (F.col("span_count") <= MAX_SPANS_PER_PAYLOAD))
-    return good, payload_rejections(decoded)
+    return reason, F.when(reason.isNotNull(), detail)
 
 
 def extract_attributes(
@@ -146,6 +135,27 @@ def build_spans(raw: DataFrame) -> DataFrame:
     )
 
 
+def classify_items(
+    decoded: DataFrame, operation_key: str = OPERATION_KEY, host_key: str = HOST_KEY, app_key: str = APP_KEY
+) -> DataFrame:
+    """Every span of the usable payloads, with the `reason` and `detail` of its rejection, if any.
+
+    A payload that is rejected whole, or is empty, has one row with a null
+    position. Spans and rejects thus come from one parse of the payloads.
+    """
+    reason, detail = payload_reject_reason()
+    staged = decoded.withColumn("payload_reason", reason).withColumn("payload_detail", detail)
+    usable = F.when(F.col("payload_reason").isNull(), F.col("spans"))
+    raw = staged.select("payload_seq", "payload_reason", "payload_detail", F.posexplode_outer(usable).alias("position", "s"))
+    raw = raw.select("payload_seq", "payload_reason", "payload_detail", *_span_columns())
+    reason, detail = span_reject_reason((operation_key, host_key, app_key))
+    return (
+        raw.withColumn("reason", F.coalesce("payload_reason", reason))
+        .withColumn("detail", F.coalesce("payload_detail", detail))
+        .drop("payload_reason", "payload_detail")
+    )
+
+
 def translate(
     decoded: DataFrame, operation_key: str = OPERATION_KEY, host_key: str = HOST_KEY, app_key: str = APP_KEY
 ) -> tuple[DataFrame, DataFrame]:
@@ -154,14 +164,16 @@ def translate(
     The three attribute keys are parameters: instrumentation agents do not
     agree on them (one writes `host_name` where the translator reads `host`).
     """
-    good, rejected_payloads = split_corrupt_dumps(decoded)
-    raw = explode_spans(good)
-    reason, detail = span_reject_reason((operation_key, host_key, app_key))
-    staged = raw.withColumn("reason", reason).withColumn("detail", detail)
-    ok = staged.filter(F.col("reason").isNull())
+    items = classify_items(decoded, operation_key, host_key, app_key)
+    ok = items.filter(F.col("reason").isNull() & F.col("position").isNotNull())
     spans = build_spans(extract_attributes(normalize_times(normalize_ids(ok)), operation_key, host_key, app_key))
-    span_rejects = staged.filter(F.col("reason").isNotNull()).select("payload_seq", "position", "reason", "detail")
-    return spans, rejected_payloads.unionByName(span_rejects)
+    return spans, items.filter(F.col("reason").isNotNull()).select("payload_seq", "position", "reason", "detail")
+
+
+def first_error(rejected: DataFrame) -> tuple[int, int | None, str] | None:
+    """(payload_seq, position, reason) of the first reject in arrival order, payloads that do not parse aside."""
+    found = rejected.filter(F.col("reason") != "corrupt_payload").agg(F.min(F.struct("payload_seq", "position", "reason"))).first()[0]
+    return tuple(found) if found else None
 
 
 def with_payload_digest(dumps: DataFrame) -> DataFrame:

@@ -51,19 +51,38 @@ def rejected_dump_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of payloads and spans by ingest outcome."""
-    tables.shared_folder(spark)
-    # Three counts come from one parse of the payloads.
-    decoded = _decoded(spark, folder).checkpoint()
-    spans, rejected = ig.translate(decoded)
-    translated = spans.agg(F.count(F.lit(1)).alias("n")).select(F.lit("translated").alias("outcome"), "n")
-    empty = (
-        decoded.filter((F.col("status") == "ok") & (F.col("span_count") == 0))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("empty_payload").alias("outcome"), "n")
-    )
-    by_reason = rejected.groupBy(F.col("reason").alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
-    return translated.unionByName(empty).unionByName(by_reason).filter(F.col("n") > 0)
+    """Counts of payloads and spans by ingest outcome, from one pass over the payloads."""
+    good = F.when(F.col("position").isNull(), F.lit("empty_payload")).otherwise(F.lit("translated"))
+    items = ig.classify_items(_decoded(spark, folder))
+    return items.groupBy(F.coalesce("reason", good).alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+
+
+class TranslationStopped(RuntimeError):
+    """Translation met an item that it cannot turn into a span."""
+
+
+def publish_until_error(dumps: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write the spans of all payloads before the first one that holds an error to `path`, keyed by trace id.
+
+    Payloads that do not parse are skipped. Returns one row: whether translation
+    stopped, at which payload and position (null for a whole payload), why, and
+    how many spans were published. With `strict`, a stop raises
+    `TranslationStopped` once the spans are written.
+    """
+    spark = dumps.sparkSession
+    stop = ig.first_error(ig.translate(ig.decode_span_dumps(dumps))[1])
+    earlier = dumps if stop is None else dumps.filter(F.col("payload_seq") < stop[0])
+    spans = ig.translate(ig.decode_span_dumps(earlier))[0]
+    tables.write_spans(spans, path)
+    if strict and stop is not None:
+        raise TranslationStopped(f"payload {stop[0]}, position {stop[1]}: {stop[2]}")
+    outcome = spark.createDataFrame([(stop is not None, *(stop or (None, None, None)))], "stopped boolean, payload_seq long, position int, reason string")
+    return outcome.crossJoin(tables.read_back(spark, path, spans).agg(F.count(F.lit(1)).alias("spans_published")))
+
+
+def translate_until_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Translation that stops at the first item it cannot translate, and names it."""
+    return publish_until_error(_dumps(spark, folder), f"{tables.run_folder(spark, 'translate_until_error')}/spans")
 
 
 def translate_span_dumps(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,7 +80,7 @@ def sessions(
     return opened.drop("_end_ns", "_prev_end", "_new_start")
 
 
-def content_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+def content_digest(columns: Sequence[str]) -> Column:
     """SHA-256 of the listed columns' JSON text (null fields written out), a content address."""
     return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
 
@@ -92,7 +92,7 @@ def repeated_records(df: DataFrame, order: str, content: Sequence[str]) -> DataF
     address is a two-level prefix scan, so a record re-sent many times is not
     ranked in one task.
     """
-    keyed = df.select(order, content_digest(df, content).alias("_digest"))
+    keyed = df.select(order, content_digest(content).alias("_digest"))
     scanned = prefix_scan(
         keyed,
         ["_digest"],

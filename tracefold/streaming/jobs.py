@@ -227,7 +227,7 @@ def dedup_batch_writer(out: str, content_columns: list[str], window_ms: int = sp
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = previous_clock(spark, clock_root, batch_id)
-        keyed = batch.withColumn("_digest", content_digest(batch, content_columns))
+        keyed = batch.withColumn("_digest", content_digest(content_columns))
         valid = sp.assign_windows(sp.valid_span_records(keyed).withColumn("seq", F.col("record_offset")), window_ms)
         timed = timed_batch(valid, prev).persist()
         try:

@@ -37,10 +37,10 @@ def test_translator_stream_restarts_without_loss_or_duplicates(spark, scratch_di
     glob = os.path.join(topic, "part-*", "*.parquet")
     half = dumps.filter(F.col("payload_seq") < 15)
     stage(half, topic, "payload_seq", 2)
-    streams.translate_span_dumps_stream_job(spark, glob, out)
+    streams.translate_span_dumps_stream_job(sj.read_stream(spark, glob, schemas.SPAN_DUMPS, 1), out)
     rest = dumps.filter(F.col("payload_seq") >= 15)
     rest.coalesce(1).write.mode("overwrite").parquet(os.path.join(topic, "part-010"))
-    streams.translate_span_dumps_stream_job(spark, glob, out)
+    streams.translate_span_dumps_stream_job(sj.read_stream(spark, glob, schemas.SPAN_DUMPS, 1), out)
     got = sj.read_batches(spark, os.path.join(out, "spans"), streams.translated_schema(spark))
     want_spans, want_rejected = ig.translate(ig.decode_span_dumps(dumps))
     assert rows(got) == rows(want_spans)
@@ -53,7 +53,7 @@ def test_consumer_stream_equals_batch_reports(spark, scratch_dir, folder):
     feed = tables.read_trace_feed(spark, tables.table_path(folder, "trace_feed"))
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     stage(feed, topic, "record_offset", 3)
-    streams.trace_feed_consumer_stream_job(spark, os.path.join(topic, "part-*", "*.parquet"), out)
+    streams.trace_feed_consumer_stream_job(sj.read_stream(spark, os.path.join(topic, "part-*", "*.parquet"), schemas.TRACE_FEED, 1), out)
     spans = sj.read_batches(spark, os.path.join(out, "spans"), streams.span_lines_schema(spark))
     summary = sj.read_batches(spark, os.path.join(out, "summary"), streams.summary_schema(spark))
     assert rows(spans) == rows(fd.span_details(feed))
@@ -65,7 +65,7 @@ def test_late_monitor_stream_applies_the_exact_rule_across_batches(spark, scratc
     records = tables.read_span_records(spark, tables.table_path(folder, "span_records"))
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     stage(records, topic, "record_offset", 4)
-    streams.late_span_monitor_stream_job(spark, os.path.join(topic, "part-*", "*.parquet"), out)
+    streams.late_span_monitor_stream_job(sj.read_stream(spark, os.path.join(topic, "part-*", "*.parquet"), schemas.SPAN_RECORDS, 1), out)
     counts = sj.read_batches(spark, os.path.join(out, "counts"), streams.LATE_COUNTS)
     total = counts.agg(F.sum("late_spans")).first()[0] or 0
     assert total == rc.late_spans(spark, folder).count()
@@ -78,7 +78,7 @@ def test_dedup_stream_keeps_first_delivery_once(spark, scratch_dir, folder):
     records = tables.read_span_records(spark, tables.table_path(folder, "span_records"))
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     stage(records, topic, "record_offset", 3)
-    streams.dedup_spans_stream_job(spark, os.path.join(topic, "part-*", "*.parquet"), out)
+    streams.dedup_spans_stream_job(sj.read_stream(spark, os.path.join(topic, "part-*", "*.parquet"), schemas.SPAN_RECORDS, 1), out)
     got = sj.read_batches(spark, os.path.join(out, "spans"), streams.dedup_schema(spark))
     offsets = [r.record_offset for r in got.select("record_offset").collect()]
     assert len(offsets) == len(set(offsets))
@@ -104,21 +104,33 @@ def test_update_feed_stream_equals_batch_across_batches(spark, scratch_dir):
     records = tables.read_span_records(spark, tables.table_path(folder, "span_records"))
     topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
     stage(records, topic, "record_offset", 3)
-    updates_stream.reconstruct_trace_updates_stream_job(spark, os.path.join(topic, "part-*", "*.parquet"), out)
+    updates_stream.reconstruct_trace_updates_stream_job(sj.read_stream(spark, os.path.join(topic, "part-*", "*.parquet"), schemas.SPAN_RECORDS, 1), out)
     stream = sj.read_batches(spark, os.path.join(out, "updates"), updates_stream.updates_schema(spark))
     batch = updates.reconstruct_trace_updates(spark, folder).select(*stream.columns)
     assert stream.count() == batch.count()
     assert stream.exceptAll(batch).count() == 0
 
 
-def test_python_state_update_feed_holds_every_batch_update(spark, scratch_dir):
-    from tracefold.plans import updates
-    from tracefold.streaming import updates_stream
+def test_only_the_state_for_a_replay_remains(spark, scratch_dir):
+    records = tables.read_span_records(spark, tables.table_path(sf_folder(), "span_records")).limit(600)
+    topic, out = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "out")
+    stage(records, topic, "record_offset", 5)
+    streams.dedup_spans_stream_job(sj.read_stream(spark, os.path.join(topic, "part-*", "*.parquet"), schemas.SPAN_RECORDS, 1), out)
+    assert len([f for f in os.listdir(os.path.join(out, "spans")) if f.startswith("batch_id=")]) == 5
+    for state in ("_clock", "_seen"):
+        assert sorted(f for f in os.listdir(os.path.join(out, state)) if f.startswith("batch_id=")) == ["batch_id=3", "batch_id=4"]
 
-    folder = sf_folder()
-    out = os.path.join(scratch_dir, "out")
-    updates_stream.python_state_updates_job(spark, tables.table_path(folder, "span_records"), out)
-    stream = updates_stream.typed_updates(spark.read.parquet(os.path.join(out, "updates")))
-    batch = updates.reconstruct_trace_updates(spark, folder).select(*stream.columns)
-    # One micro-batch never advances the watermark, so the stream may also hold updates of late spans.
-    assert batch.exceptAll(stream).count() == 0
+
+@pytest.mark.parametrize("folder", data_folders())
+def test_windowed_streams_equal_batch_in_windows_without_late_spans(spark, folder):
+    late = {r.window_start_ms for r in rc.late_spans(spark, folder).select("window_start_ms").collect()}
+    traces = streams.reconstruct_traces_stream(spark, folder)
+    batch = rc.reconstruct_traces(spark, folder).select(*traces.columns)
+    clean = lambda df: sorted(repr(r) for r in df.collect() if r.window_start_ms not in late)
+    assert clean(traces) == clean(batch)
+    keys = [(r.window_start_ms, repr(r.shape)) for r in traces.select("window_start_ms", "shape").collect()]
+    assert len(keys) == len(set(keys)) > 0
+    counts = streams.window_app_counts_stream(spark, folder)
+    direct = rc.span_windows(spark, folder).join(tables.read_span_records(spark, tables.table_path(folder, "span_records")).select("record_offset", F.col("app_name").alias("app"), F.col("request_count").alias("n")), "record_offset")
+    direct = direct.groupBy("window_start_ms", F.col("app").alias("app_name")).agg(F.count(F.lit(1)).alias("spans"), F.sum("n").alias("requests"))
+    assert clean(counts) == clean(direct)

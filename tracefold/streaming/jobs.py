@@ -1,8 +1,7 @@
 """Continuous forms of the jobs, on Structured Streaming.
 
-Sources are file streams of the topic tables read against their fixed schemas;
-with Kafka on the classpath the same transformations apply to
-`spark.readStream.format("kafka")` after decoding the value column.
+Any streaming DataFrame with the columns of a topic table can be the source: a
+file stream (`read_stream`), or a topic read by `tracefold.sources.kafka`.
 
 Exactly-once output comes from Spark's checkpoints. Single-output queries use
 the file sink (its commit log makes it exactly-once). Jobs with two outputs
@@ -138,30 +137,37 @@ def consumer_batch_writer(out: str):
     return write
 
 
-def previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The greatest batch id below `batch_id` whose folder under `root` was fully written."""
-    jvm = spark._jvm
-    fs_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = fs_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
-        return None
-    done = [
-        int(st.getPath().getName().split("=")[1])
-        for st in fs.listStatus(fs_path)
-        if st.getPath().getName().startswith(f"{BATCH_FOLDER}=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    earlier = [b for b in done if b < batch_id]
-    return max(earlier) if earlier else None
-
-
-def previous_clock(spark: SparkSession, clock_root: str, batch_id: int) -> int | None:
+class CarriedTable:
+    """A small table that every micro-batch hands to the next one.
+
+    Batch ids have no gaps, so a batch reads the folder of the id before its own.
+    That folder stays until the next batch is written, for a replay; older ones
+    that this object wrote are removed.
+    """
+
+    def __init__(self, root: str):
+        self.root = root
+        self.written: list[int] = []
+
+    def path(self, batch_id: int) -> str:
+        return os.path.join(self.root, f"{BATCH_FOLDER}={batch_id}")
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """What the batch before this one wrote; None for the first batch."""
+        return spark.read.parquet(self.path(batch_id - 1)) if batch_id > 0 else None
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.root, batch_id)
+        self.written.append(batch_id)
+        while self.written[0] < batch_id - 1:
+            old = df.sparkSession._jvm.org.apache.hadoop.fs.Path(self.path(self.written.pop(0)))
+            old.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
+
+
+def previous_clock(spark: SparkSession, clock: CarriedTable, batch_id: int) -> int | None:
     """Stream time (largest event time so far) at the end of the previous micro-batch."""
-    b = previous_batch(spark, clock_root, batch_id)
-    if b is None:
-        return None
-    row = spark.read.parquet(os.path.join(clock_root, f"{BATCH_FOLDER}={b}")).first()
-    return None if row is None else row["stream_time_ms"]
+    before = clock.before(spark, batch_id)
+    return None if before is None else before.first()["stream_time_ms"]
 
 
 def timed_batch(valid_windowed: DataFrame, prev: int | None) -> DataFrame:
@@ -172,10 +178,9 @@ def timed_batch(valid_windowed: DataFrame, prev: int | None) -> DataFrame:
     return timed
 
 
-def write_clock(timed: DataFrame, prev: int | None, clock_root: str, batch_id: int) -> None:
-    m = F.max("event_time_ms")
-    clock = F.greatest(m, F.lit(prev).cast("long")) if prev is not None else m
-    write_batch(timed.agg(clock.alias("stream_time_ms")).coalesce(1), clock_root, batch_id)
+def write_clock(timed: DataFrame, prev: int | None, clock: CarriedTable, batch_id: int) -> None:
+    latest = F.greatest(F.max("event_time_ms"), F.lit(prev).cast("long"))
+    clock.write(timed.agg(latest.alias("stream_time_ms")), batch_id)
 
 
 def late_monitor_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms: int = sp.GRACE_MS):
@@ -186,11 +191,11 @@ def late_monitor_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms:
     the previous one; inside a batch it is a two-level prefix scan. Late spans
     are counted per application and minute of arrival.
     """
-    clock_root = os.path.join(out, "_clock")
+    clock_table = CarriedTable(os.path.join(out, "_clock"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = previous_clock(spark, clock_root, batch_id)
+        prev = previous_clock(spark, clock_table, batch_id)
         valid = sp.valid_span_records(batch)
         spans = sp.assign_windows(
             valid.select(F.col("record_offset").alias("seq"), "start_ns", "app_name", "published_at"), window_ms
@@ -202,7 +207,7 @@ def late_monitor_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms:
                 F.count(F.lit(1)).alias("late_spans")
             )
             write_batch(counts, os.path.join(out, "counts"), batch_id)
-            write_clock(timed, prev, clock_root, batch_id)
+            write_clock(timed, prev, clock_table, batch_id)
         finally:
             timed.unpersist()
 
@@ -221,12 +226,12 @@ def dedup_batch_writer(out: str, content_columns: list[str], window_ms: int = sp
     """
     from tracefold.operators.stats import content_digest
 
-    clock_root = os.path.join(out, "_clock")
-    state_root = os.path.join(out, "_seen")
+    clock_table = CarriedTable(os.path.join(out, "_clock"))
+    seen_table = CarriedTable(os.path.join(out, "_seen"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = previous_clock(spark, clock_root, batch_id)
+        prev = previous_clock(spark, clock_table, batch_id)
         keyed = batch.withColumn("_digest", content_digest(content_columns))
         valid = sp.assign_windows(sp.valid_span_records(keyed).withColumn("seq", F.col("record_offset")), window_ms)
         timed = timed_batch(valid, prev).persist()
@@ -235,12 +240,8 @@ def dedup_batch_writer(out: str, content_columns: list[str], window_ms: int = sp
             firsts = flagged.groupBy("_digest").agg(
                 F.min_by(F.struct(*DEDUP_COLUMNS, "window_end_ms", "_late"), "record_offset").alias("_r")
             ).select("_digest", "_r.*")
-            seen_batch = previous_batch(spark, state_root, batch_id)
-            fresh = firsts
-            seen = None
-            if seen_batch is not None:
-                seen = spark.read.parquet(os.path.join(state_root, f"{BATCH_FOLDER}={seen_batch}"))
-                fresh = firsts.join(seen.select("_digest"), "_digest", "left_anti")
+            seen = seen_table.before(spark, batch_id)
+            fresh = firsts if seen is None else firsts.join(seen.select("_digest"), "_digest", "left_anti")
             write_batch(fresh.filter(~F.col("_late")).select(*DEDUP_COLUMNS), os.path.join(out, "spans"), batch_id)
             clock = timed.agg(F.max("event_time_ms")).first()[0]
             clock = prev if clock is None else (clock if prev is None else max(clock, prev))
@@ -249,8 +250,8 @@ def dedup_batch_writer(out: str, content_columns: list[str], window_ms: int = sp
                 state = state.unionByName(seen)
             if clock is not None:
                 state = state.filter(F.col("window_end_ms") > F.lit(clock - grace_ms))
-            write_batch(state.dropDuplicates(["_digest"]), state_root, batch_id)
-            write_clock(timed, prev, clock_root, batch_id)
+            seen_table.write(state.dropDuplicates(["_digest"]), batch_id)
+            write_clock(timed, prev, clock_table, batch_id)
         finally:
             timed.unpersist()
 

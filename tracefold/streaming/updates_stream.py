@@ -1,37 +1,16 @@
 """The record-by-record update feed as a continuous job with expiring state.
 
-Two forms are provided.
-
-`reconstruct_trace_updates_stream_job` runs the batch operators once per
-micro-batch inside `foreachBatch`. The state carried from batch to batch is
-small and expires by event time: the merged operations of every trace in a
-still-open window, the running reduction of every (window, shape) in a
-still-open window, and the stream clock. Windows close under the exact
-single-clock late rule, so the feed equals the batch feed row for row, and
-each batch's outputs and state are written under its batch id with
-overwrite, so a replayed batch reproduces its own files.
-
-`python_state_updates_job` is the same feed as two `applyInPandasWithState`
-queries joined by a table, for triggers where per-key Python state is
-preferred. One query cannot hold two Python stateful operators, so that form
-runs as two queries joined by a table:
-
-1. Snapshots: keyed by (window, trace id). For every accepted span, the trace's
-   merged spans are updated in state and the trace as it stands is emitted.
-2. Reduction: keyed by (window, shape). For every snapshot, the running count,
-   bounds and first representative of its group are updated and emitted.
-
-Inside each micro-batch a group's rows are applied in arrival order (`seq`).
-State is dropped by an event-time timeout once the watermark passes the
-window's end: no later span can join a closed window. Spans whose window has
-closed are dropped (the watermark runs on window end, with window + grace as
-delay, so this is never stricter than the single-clock rule). Nested values
-cross the Python boundary as JSON text and are typed again in Spark.
+The batch operators run once per micro-batch inside `foreachBatch`. The state
+carried from batch to batch is small and expires by event time: the merged
+operations of every trace in a still-open window, the running reduction of every
+(window, shape) in a still-open window, and the stream clock. Windows close under
+the exact single-clock late rule, so the feed equals the batch feed row for row,
+and each batch's outputs and state are written under its batch id with overwrite,
+so a replayed batch reproduces its own files.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,179 +19,20 @@ from pyspark.sql import types as T
 
 from tracefold import schemas
 from tracefold.operators import spans as sp
+from tracefold.operators import updates as up
 from tracefold.sources import tables
 from tracefold.streaming import jobs as sj
 
-_SNAPSHOT_OUT = (
-    "seq long, window_start_ms long, window_end_ms long, trace_id string, start_ns long, end_ms long, "
-    "duration_ns long, span_count int, shape_json string, spans_json string"
-)
-_UPDATE_OUT = (
-    "seq long, window_start_ms long, trace_id string, trace_count long, start_ns long, end_ms long, "
-    "duration_ns long, shape_json string, spans_json string"
-)
-
-
-def _snapshot_step(key, batches, state):
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows[rows["window_end_ms"] >= state.getCurrentWatermarkMs()].sort_values("seq", kind="stable")
-    if rows.empty:
-        return
-    ops = json.loads(state.get[0]) if state.exists else {}
-    out = []
-    for r in rows.itertuples(index=False):
-        m = ops.get(r.operation_name)
-        if m is None:
-            ops[r.operation_name] = m = {
-                "first_seq": int(r.seq), "span_id": r.span_id, "start_ns": int(r.start_ns), "end_ms": int(r.end_ms),
-                "duration_ms": int(r.duration_ms), "request_count": int(r.request_count), "hostname": r.hostname,
-                "app_name": r.app_name,
-            }
-        else:
-            m["start_ns"] = min(m["start_ns"], int(r.start_ns))
-            m["end_ms"] = max(m["end_ms"], int(r.end_ms))
-            m["request_count"] += 1
-        merged = sorted(ops.items(), key=lambda kv: kv[1]["first_seq"])
-        start = min(v["start_ns"] for _, v in merged)
-        end = max(v["end_ms"] for _, v in merged)
-        shape = [{"operation_name": k, "hostname": v["hostname"], "app_name": v["app_name"]} for k, v in merged]
-        spans = [
-            {"span_id": v["span_id"], "trace_id": r.trace_id, "start_ns": v["start_ns"], "end_ms": v["end_ms"],
-             "duration_ms": v["duration_ms"], "operation_name": k, "request_count": v["request_count"],
-             "hostname": v["hostname"], "app_name": v["app_name"], "_q": v["first_seq"]}
-            for k, v in merged
-        ]
-        spans.sort(key=lambda s: (s["start_ns"], s["_q"]))
-        for s in spans:
-            del s["_q"]
-        out.append(
-            (int(r.seq), int(r.window_start_ms), int(r.window_end_ms), r.trace_id, start, end, end * 1_000_000 - start,
-             len(merged), json.dumps(shape), json.dumps(spans))
-        )
-    state.update((json.dumps(ops),))
-    state.setTimeoutTimestamp(int(rows["window_end_ms"].max()) + 1)
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in _SNAPSHOT_OUT.split(", ")])
-
-
-def _reduction_step(key, batches, state):
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows[rows["window_end_ms"] >= state.getCurrentWatermarkMs()].sort_values("seq", kind="stable")
-    if rows.empty:
-        return
-    count, start, end, rep_trace, rep_duration = state.get if state.exists else (0, None, None, None, None)
-    out = []
-    for r in rows.itertuples(index=False):
-        count += 1
-        start = int(r.start_ns) if start is None else min(start, int(r.start_ns))
-        end = int(r.end_ms) if end is None else max(end, int(r.end_ms))
-        if rep_trace is None:
-            rep_trace, rep_duration = r.trace_id, int(r.duration_ns)
-        out.append((int(r.seq), int(r.window_start_ms), rep_trace, count, start, end, rep_duration, r.shape_json, r.spans_json))
-    state.update((count, start, end, rep_trace, rep_duration))
-    state.setTimeoutTimestamp(int(rows["window_end_ms"].max()) + 1)
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in _UPDATE_OUT.split(", ")])
-
-
-def trace_snapshot_stream(records: DataFrame, delay: str = "6 seconds") -> DataFrame:
-    spans = sp.assign_windows(sp.records_to_spans(sp.valid_span_records(records)))
-    return (
-        spans.withColumn("window_end", F.timestamp_millis("window_end_ms"))
-        .withWatermark("window_end", delay)
-        .groupBy("window_start_ms", "trace_id")
-        .applyInPandasWithState(_snapshot_step, _SNAPSHOT_OUT, "ops string", "Append", "EventTimeTimeout")
-    )
-
-
-def reduced_update_stream(snapshots: DataFrame, delay: str = "6 seconds") -> DataFrame:
-    keyed = snapshots.withColumn("window_end", F.timestamp_millis("window_end_ms")).withColumn(
-        "shape_key", F.sha2("shape_json", 256)
-    )
-    return (
-        keyed.withWatermark("window_end", delay)
-        .groupBy("window_start_ms", "shape_key")
-        .applyInPandasWithState(
-            _reduction_step,
-            _UPDATE_OUT,
-            "count long, start_ns long, end_ms long, trace_id string, duration_ns long",
-            "Append",
-            "EventTimeTimeout",
-        )
-    )
-
-
-_SIMPLE_TYPES = {"long": T.LongType(), "int": T.IntegerType(), "string": T.StringType()}
-
-# Schema of the snapshot table written by the first query and streamed by the second.
-SNAPSHOT_TABLE = T.StructType(
-    [T.StructField(name, _SIMPLE_TYPES[kind]) for name, kind in (c.split() for c in _SNAPSHOT_OUT.split(", "))]
-)
-
-
-def typed_updates(updates: DataFrame) -> DataFrame:
-    """The update feed with shape and spans typed again."""
-    return updates.select(
-        "seq",
-        "window_start_ms",
-        F.from_json("shape_json", schemas.SHAPE).alias("shape"),
-        "trace_id",
-        "trace_count",
-        "start_ns",
-        "end_ms",
-        "duration_ns",
-        F.from_json("spans_json", T.ArrayType(schemas.TRACE_SPAN)).alias("spans"),
-    )
-
-
-def python_state_updates_job(
-    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 1, available_now: bool = True
-) -> None:
-    """Run both Python-state queries: span topic to snapshots, snapshots to the reduced update feed."""
-    records = sj.read_stream(spark, source, schemas.SPAN_RECORDS, max_files_per_trigger)
-    snap_path = os.path.join(out, "snapshots")
-    sj.run(
-        trace_snapshot_stream(records)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", snap_path)
-        .option("checkpointLocation", os.path.join(out, "_checkpoint_snapshots")),
-        available_now,
-    )
-    snaps = spark.readStream.schema(SNAPSHOT_TABLE).parquet(snap_path)
-    sj.run(
-        reduced_update_stream(snaps)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", os.path.join(out, "updates"))
-        .option("checkpointLocation", os.path.join(out, "_checkpoint_updates")),
-        available_now,
-    )
-
 
 def updates_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms: int = sp.GRACE_MS):
     """foreachBatch body of the update feed: batch operators continued from carried state."""
-    from tracefold.operators import updates as up
-
-    clock_root = os.path.join(out, "_clock")
-    ops_root = os.path.join(out, "_ops")
-    groups_root = os.path.join(out, "_groups")
-
-    def carried(spark: SparkSession, root: str, batch_id: int):
-        b = sj.previous_batch(spark, root, batch_id)
-        return None if b is None else spark.read.parquet(os.path.join(root, f"{sj.BATCH_FOLDER}={b}"))
+    clock_table = sj.CarriedTable(os.path.join(out, "_clock"))
+    ops_table = sj.CarriedTable(os.path.join(out, "_ops"))
+    groups_table = sj.CarriedTable(os.path.join(out, "_groups"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = sj.previous_clock(spark, clock_root, batch_id)
+        prev = sj.previous_clock(spark, clock_table, batch_id)
         valid = sp.assign_windows(sp.records_to_spans(sp.valid_span_records(batch)), window_ms)
         timed = sj.timed_batch(valid, prev).persist()
         snaps = None
@@ -220,8 +40,8 @@ def updates_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms: int
             accepted = timed.filter(F.col("window_end_ms") > F.col("stream_time_ms") - F.lit(grace_ms)).drop(
                 "stream_time_ms"
             )
-            ops = carried(spark, ops_root, batch_id)
-            groups = carried(spark, groups_root, batch_id)
+            ops = ops_table.before(spark, batch_id)
+            groups = groups_table.before(spark, batch_id)
             snaps = up.trace_snapshots(accepted, carried_ops=ops).persist()
             sj.write_batch(up.reduced_trace_updates(snaps, carried_groups=groups), os.path.join(out, "updates"), batch_id)
             clock = timed.agg(F.max("event_time_ms")).first()[0]
@@ -229,9 +49,9 @@ def updates_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms: int
             still_open = F.lit(True) if clock is None else (
                 F.col("window_start_ms") + F.lit(window_ms) > F.lit(clock - grace_ms)
             )
-            sj.write_batch(up.carry_ops(accepted, ops).filter(still_open), ops_root, batch_id)
-            sj.write_batch(up.carry_groups(snaps, groups).filter(still_open), groups_root, batch_id)
-            sj.write_clock(timed, prev, clock_root, batch_id)
+            ops_table.write(up.carry_ops(accepted, ops).filter(still_open), batch_id)
+            groups_table.write(up.carry_groups(snaps, groups).filter(still_open), batch_id)
+            sj.write_clock(timed, prev, clock_table, batch_id)
         finally:
             timed.unpersist()
             if snaps is not None:
@@ -241,17 +61,12 @@ def updates_batch_writer(out: str, window_ms: int = sp.WINDOW_MS, grace_ms: int
 
 
 def updates_schema(spark: SparkSession) -> T.StructType:
-    from tracefold.operators import updates as up
-
     empty = sp.assign_windows(sp.records_to_spans(sp.valid_span_records(spark.createDataFrame([], schemas.SPAN_RECORDS))))
     return up.reduced_trace_updates(up.trace_snapshots(empty)).schema
 
 
-def reconstruct_trace_updates_stream_job(
-    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = 1, available_now: bool = True
-):
-    """The update feed over the span topic as a stream, equal to the batch feed."""
-    records = sj.read_stream(spark, source, schemas.SPAN_RECORDS, max_files_per_trigger)
+def reconstruct_trace_updates_stream_job(records: DataFrame, out: str, available_now: bool = True):
+    """The update feed over a stream of span records, equal to the batch feed."""
     writer = records.writeStream.foreachBatch(updates_batch_writer(out)).option(
         "checkpointLocation", os.path.join(out, "_checkpoint")
     )
@@ -260,5 +75,6 @@ def reconstruct_trace_updates_stream_job(
 
 def reconstruct_trace_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = tables.run_folder(spark, "reconstruct_trace_updates_stream")
-    reconstruct_trace_updates_stream_job(spark, tables.table_path(folder, "span_records"), out)
+    records = sj.read_stream(spark, tables.table_path(folder, "span_records"), schemas.SPAN_RECORDS, 1)
+    reconstruct_trace_updates_stream_job(records, out)
     return sj.read_batches(spark, os.path.join(out, "updates"), updates_schema(spark))

@@ -3,12 +3,13 @@
 A plain `Window.partitionBy(keys).orderBy(seq)` sorts every group in one task,
 and a global running maximum (no partition key) runs in a single task. Both
 break when one key holds a large share of the rows. This operator computes the
-same result in two levels:
+same result in levels:
 
 1. Cut the order column into buckets of `bucket_width` consecutive values and
    aggregate each `(keys, bucket)` (map-side partial aggregation applies).
 2. Take the running aggregate *over buckets* on that small table, shifted by
-   one, to get the value carried into each bucket.
+   one, to get the value carried into each bucket. Buckets are taken in runs of
+   4096 first, so that no task goes over all buckets of a key.
 3. Join it back and finish with a window partitioned by `(keys, bucket)`: each
    window partition holds at most `bucket_width` rows when the order column is
    unique.
@@ -52,6 +53,7 @@ def _combine(op: str, carried: Column, current: Column) -> Column:
 
 MIN_SPREAD_WIDTH = 1 << 12
 MAX_SPREAD_WIDTH = 1 << 22
+BUCKETS_PER_RUN = 1 << 12
 
 
 def spread_width(df: DataFrame, order: str) -> int:
@@ -59,7 +61,7 @@ def spread_width(df: DataFrame, order: str) -> int:
 
     Reads the order column's range once. The width stays between 2^12 and 2^22
     values, so tasks never sort more than ~4M rows (for a unique order column)
-    and the bucket table stays small enough for its single-task running pass.
+    and the bucket table stays small.
     """
     lo, hi = df.agg(F.min(order), F.max(order)).first()
     if lo is None:
@@ -97,12 +99,7 @@ def prefix_scan(
     per_bucket = staged.groupBy(*keys, bucket).agg(
         *[_AGG[a.op](f"_scan_v_{a.name}").alias(f"_scan_b_{a.name}") for a in aggregates]
     )
-    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(
-        *keys,
-        bucket,
-        *[_AGG[a.op](f"_scan_b_{a.name}").over(before).alias(f"_scan_c_{a.name}") for a in aggregates],
-    )
+    carried = _carried(per_bucket, keys, bucket, aggregates)
 
     joined = staged.join(carried, on=[*keys, bucket], how="inner")
     within = _frame(Window.partitionBy(*keys, bucket).orderBy(order), frame)
@@ -115,6 +112,21 @@ def prefix_scan(
     return joined.drop(*drop)
 
 
+def _carried(per_bucket: DataFrame, keys: list[str], bucket: str, aggregates: Sequence[Running]) -> DataFrame:
+    """For each bucket of a key, the aggregates over all earlier buckets."""
+    run = "_scan_run"
+    staged = per_bucket.withColumn(run, floor_div(bucket, BUCKETS_PER_RUN))
+    earlier_runs = Window.partitionBy(*keys).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    runs = staged.groupBy(*keys, run).agg(*[_AGG[a.op](f"_scan_b_{a.name}").alias(f"_scan_r_{a.name}") for a in aggregates])
+    runs = runs.select(*keys, run, *[_AGG[a.op](f"_scan_r_{a.name}").over(earlier_runs).alias(f"_scan_r_{a.name}") for a in aggregates])
+    earlier = Window.partitionBy(*keys, run).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    return staged.join(runs, [*keys, run]).select(
+        *keys,
+        bucket,
+        *[_combine(a.op, F.col(f"_scan_r_{a.name}"), _AGG[a.op](f"_scan_b_{a.name}").over(earlier)).alias(f"_scan_c_{a.name}") for a in aggregates],
+    )
+
+
 def _frame(ordered, frame: str):
     if frame == "rows":
         return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -88,13 +88,15 @@ def content_digest(columns: Sequence[str]) -> Column:
 def repeated_records(df: DataFrame, order: str, content: Sequence[str]) -> DataFrame:
     """Rows whose content equals that of a row with a smaller `order`, with the first one's order and copy number.
 
-    Equal content is found through a content address; the running count per
+    Equal content is found through a content address. Only addresses that occur
+    more than once are ranked, which few do; the running count per
     address is a two-level prefix scan, so a record re-sent many times is not
     ranked in one task.
     """
     keyed = df.select(order, content_digest(content).alias("_digest"))
+    repeated = keyed.groupBy("_digest").count().where("count > 1").select("_digest")
     scanned = prefix_scan(
-        keyed,
+        keyed.join(repeated, "_digest", "left_semi"),
         ["_digest"],
         order,
         [Running("_occurrence", "sum", F.lit(1)), Running("_original", "min", order)],

@@ -157,14 +157,13 @@ def host_window_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def operation_rate_sliding(spark: SparkSession, folder: str) -> DataFrame:
     """Spans and requests per operation in 60-second windows sliding every 10 seconds."""
-    spans = _valid(spark, folder).select(
-        "operation_name",
-        F.col("request_count").cast("long").alias("request_count"),
-        F.explode(st.sliding_window_starts(ns_to_ms("start_ns"), 60_000, 10_000)).alias("window_start_ms"),
-    )
-    return spans.groupBy("window_start_ms", "operation_name").agg(
-        F.count(F.lit(1)).alias("spans"), F.sum("request_count").alias("requests")
+    step = floor_div(ns_to_ms("start_ns"), 10_000) * F.lit(10_000)
+    steps = _valid(spark, folder).groupBy(step.alias("step_ms"), "operation_name").agg(
+        F.count(F.lit(1)).alias("spans"), F.sum(F.col("request_count").cast("long")).alias("requests")
     )
+    # A step of 10 seconds lies in six windows, so only its totals are repeated.
+    windows = steps.withColumn("window_start_ms", F.explode(st.sliding_window_starts(F.col("step_ms"), 60_000, 10_000)))
+    return windows.groupBy("window_start_ms", "operation_name").agg(F.sum("spans").alias("spans"), F.sum("requests").alias("requests"))
 
 
 def trace_sample(spark: SparkSession, folder: str, share_per_mille: int = 100) -> DataFrame:
@@ -282,7 +281,7 @@ def span_table_load(spark: SparkSession, folder: str) -> DataFrame:
         _start_hour().alias("event_hour"),
     )
     out = tables.run_folder(spark, "span_table_load")
-    rows.write.mode("overwrite").partitionBy("event_hour").parquet(f"{out}/spans")
+    rows.hint("rebalance", F.col("event_hour")).write.partitionBy("event_hour").parquet(f"{out}/spans")
     tables.write_table(rejected, f"{out}/rejected")
     return spark.read.schema(rows.schema).parquet(f"{out}/spans").select(*rows.columns)
 
@@ -356,21 +355,9 @@ def operation_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     merged = rc.merged_spans_of(spark, folder).filter(~is_zero_trace("trace_id"))
     sets = merged.groupBy("window_start_ms", "trace_id").agg(F.array_sort(F.collect_set("operation_name")).alias("ops"))
     per_set = sets.groupBy("ops").agg(F.count(F.lit(1)).alias("n")).filter(F.size("ops") >= 2)
-    pairs = per_set.select(
-        "n",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "ops",
-                    lambda a, i: F.transform(
-                        F.slice("ops", i + 2, F.greatest(F.size("ops") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("op_a"), b.alias("op_b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    )
-    return pairs.groupBy(F.col("p.op_a").alias("op_a"), F.col("p.op_b").alias("op_b")).agg(F.sum("n").alias("traces"))
+    firsts = per_set.select("n", "ops", F.posexplode("ops").alias("i", "op_a"))
+    pairs = firsts.select("n", "op_a", F.explode(F.slice("ops", F.col("i") + 2, F.size("ops"))).alias("op_b"))
+    return pairs.groupBy("op_a", "op_b").agg(F.sum("n").alias("traces"))
 
 
 def app_dependency_edges(spark: SparkSession, folder: str) -> DataFrame:

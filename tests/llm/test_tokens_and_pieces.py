@@ -33,10 +33,10 @@ def test_token_files_hold_all_documents_in_order(spark, scratch_dir):
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    own.encode_special_tokens = True
-    write_token_files(documents(spark), f"{scratch_dir}/ids", tokenizer("byte_bpe_50k.json"))
+    rows = [*texts(), "Split at <|endoftext|> here", "a, b<|endoftext|>c.  <|endoftext|> \n", "<|endoftext|>"]
+    write_token_files(documents(spark, rows), f"{scratch_dir}/ids", tokenizer("byte_bpe_50k.json"))
     got, start = by_id(read_token_files(spark, f"{scratch_dir}/ids")), 0
-    for i, text in enumerate(texts()):
+    for i, text in enumerate(rows):
         ids = [*own.encode(text or "", add_special_tokens=False).ids, 2]
         row = got.pop(3 * i)
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))

@@ -12,20 +12,22 @@ import pyarrow.compute as pc
 CUT = "\0"
 
 
-def chunks(texts: pa.Array, unsafe: str, cut: re.Pattern, marks: str | None = None) -> tuple[pa.StringArray, np.ndarray]:
+def chunks(texts: pa.Array, unsafe: str, cut: re.Pattern, marks: str | None = None, whole: str | None = None) -> tuple[pa.StringArray, np.ndarray]:
     """Chunks of all texts in order, each with the space before it, and how many each text has.
 
     Texts are cut before every space. Those that match the RE2 pattern `unsafe`,
     or hold a zero character, are cut where `cut` matches instead. `marks` is an RE2
-    pattern with two groups; the other texts are cut between these too.
+    pattern with two groups; the other texts are cut between these too. Texts that match
+    `whole` are not cut at all.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    odd = pc.match_substring_regex(texts, f"{unsafe}|\\x00").to_numpy(zero_copy_only=False)
+    odd = pc.match_substring_regex(texts, "|".join([unsafe, r"\x00", *([whole] if whole else [])])).to_numpy(zero_copy_only=False)
     spaced = pc.replace_substring(texts, " ", f"{CUT} ")
     parts = pc.split_pattern(pc.replace_substring_regex(spaced, marks, f"\\1{CUT}\\2") if marks else spaced, CUT)
     if odd.any():
+        kept = re.compile(whole) if whole else None
         places = np.flatnonzero(odd)
-        own = pa.array([cut.split(texts[i].as_py()) for i in places.tolist()], parts.type)
+        own = pa.array([[x] if kept and kept.search(x) else cut.split(x) for x in (texts[i].as_py() for i in places.tolist())], parts.type)
         order = np.arange(len(texts))
         order[places] = len(texts) + np.arange(len(places))
         parts = pa.concat_arrays([parts, own]).take(pa.array(order))

@@ -44,25 +44,27 @@ FRAMES_SQL = "part int, frame int, n_ids long, ids_before long, doc_ids array<lo
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> ChunkCache:
+def _tokenizer(definition: str) -> tuple[ChunkCache, str | None]:
+    """The tokenizer, and a pattern of the tokens that it looks for in a text before all others, such as <|endoftext|>."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    added = "|".join(re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values())
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.int32, counts.sum()), counts
 
-    return ChunkCache(encode)
+    return ChunkCache(encode), added or None
 
 
 def tokenize(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, end to end and each closed by `end_id`, and the number for each text."""
-    found, counts = chunks(texts, _UNSAFE, _CUT, _MARKS)
-    ids, lengths = _tokenizer(definition).lookup(found)
+    cache, added = _tokenizer(definition)
+    found, counts = chunks(texts, _UNSAFE, _CUT, _MARKS, added)
+    ids, lengths = cache.lookup(found)
     n = sums(lengths, counts)
     return np.insert(ids, np.cumsum(n), end_id), n + 1
 

@@ -49,6 +49,15 @@ def test_toxicity_finds_held_out_documents(spark):
     assert ((found["score"] >= 0.5) == (found["toxic"] == 1)).mean() > 0.97
 
 
+def test_toxic_words_that_the_sample_lacks_are_found(spark):
+    # Made-up words stand for toxic ones, each in 5% of the toxic documents.
+    rng, rare = random.Random(4), [f"{a}{b}zzk" for a in "fghjk" for b in "lmop"]
+    rows = [f"{sentence(rng, 10)} {rare[i // 2 % 20]} {sentence(rng, 10)}" if i % 2 else sentence(rng, 21) for i in range(800)]
+    labels = spark.createDataFrame([(3 * i, i % 2) for i in range(800)], "doc_id long, toxic int")
+    got = by_id(toxicity.score_toxicity(documents(spark, rows), toxicity.train(documents(spark, rows), labels, most=40)))
+    assert np.mean([(got[3 * i].score >= 0.5) == i % 2 for i in range(800)]) > 0.95
+
+
 def test_toxicity_of_odd_texts(spark):
     labels = spark.createDataFrame([(0, 0)], "doc_id long, toxic int")
     got = by_id(toxicity.score_toxicity(documents(spark), toxicity.train(documents(spark), labels)))

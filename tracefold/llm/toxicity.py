@@ -1,36 +1,45 @@
 """Find toxic words in documents with a conditional random field, and score the documents by them.
 
-Labels are given for documents only. Words and word beginnings that stand in many
-toxic documents and hardly any other tag the tokens of a bounded sample, on which
-the field is fitted. From a word's surroundings and beginning it also learns forms
-that no list has. A document's score comes from its tokens' marginal chances.
+Labels are given for documents only. All labelled documents are counted to list the
+words and word beginnings that stand in toxic ones and hardly any other. The list
+tags the tokens of a bounded sample, on which the field is fitted. From a word's
+surroundings and beginning it also learns forms that the list lacks; listed words
+count as toxic whether the sample has them or not. A document's score comes from
+its tokens' marginal chances.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracefold.llm.crf import Field, fit, marginals
 from tracefold.llm.ngram_model import held_out
 from tracefold.llm.tables import documents
-from tracefold.llm.text import Words, mix, prefix_hashes, text_bytes, text_slices, words
+from tracefold.llm.text import MULTIPLIER, Words, mix, prefix_hashes, text_bytes, text_slices, words
+from tracefold.sources.tables import stored
 
 CHAIN = 32
 FEATURES = 1 << 18
 SAMPLE = 1000
 SLICE_BYTES = 1 << 20
+COUNT_BYTES = 4 << 20
+#: Features that a word has from its own letters.
+FORMS = 4
 
 
 class Tagger(NamedTuple):
-    """field: tags tokens; document: weights of a constant, the greatest chance's log-odds and the log of the summed chances."""
+    """field: tags tokens; listed: ascending hashes of toxic words and beginnings; document: weights of a constant, the greatest chance's log-odds and the log of the summed chances."""
 
     field: Field
+    listed: np.ndarray
     document: np.ndarray
 
 
@@ -53,9 +62,11 @@ def chains(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(mask, at, 0), mask
 
 
-def token_chances(field: Field, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Chance that each token is toxic."""
+def token_chances(field: Field, listed: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Chance that each token is toxic. A listed one scores at least what gives it a chance of 95% among clean words."""
     scores = field.weights[(features % np.uint64(FEATURES)).astype(np.int64)].sum(axis=1)
+    into, out_of = max(field.steps[0, 0] - field.steps[0, 1], field.first[0] - field.first[1]), max(field.steps[0, 0] - field.steps[1, 0], 0)
+    scores = np.where(tag(features, listed), np.maximum(scores, 3 + into + out_of), scores)
     at, mask = chains(counts)
     out = np.zeros(len(features))
     if len(at):
@@ -73,17 +84,49 @@ def summaries(chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(counts)), np.log(most / (1 - most)), np.log1p(total)], axis=1)
 
 
-def tag(features: np.ndarray, owner: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Tokens that have a feature of toxic documents: in over 0.5% of them and three more, and 20 times as frequent there as elsewhere."""
-    tagged = np.zeros(len(features), bool)
-    n = np.array([(~toxic).sum(), toxic.sum()])
-    for column in features.T[:4]:
-        values, place = np.unique(column, return_inverse=True)
-        pairs = np.unique(place.astype(np.int64) * len(toxic) + owner)
-        seen = np.stack([np.bincount((pairs // len(toxic))[toxic[pairs % len(toxic)] == t], minlength=len(values)) for t in (False, True)])
-        rate = (seen + 0.1) / (n[:, None] + 0.2)
-        tagged |= ((seen[1] >= 3 + 0.005 * n[1]) & (rate[1] >= 20 * rate[0]))[place]
-    return tagged
+def tag(features: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Tokens whose word or beginning is listed."""
+    if not len(listed):
+        return np.zeros(len(features), bool)
+    own = features[:, :FORMS]
+    return (listed[np.minimum(np.searchsorted(listed, own), len(listed) - 1)] == own).any(axis=1)
+
+
+def form_counts(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words and beginnings, and how many toxic texts and how many others have each. All texts have form 0."""
+    found = words(texts, fold=True)
+    forms = np.concatenate([np.zeros(len(toxic), np.uint64), token_features(found)[:, :FORMS].reshape(-1)])
+    owner = np.concatenate([np.arange(len(toxic)), np.repeat(np.arange(len(toxic)), found.counts * FORMS)])
+    once = np.unique(mix(forms + owner.astype(np.uint64) * np.uint64(MULTIPLIER)), return_index=True)[1]
+    values, place = np.unique(forms[once], return_inverse=True)
+    bad = np.bincount(place, toxic[owner[once]], len(values)).astype(np.int64)
+    return values, bad, np.bincount(place, minlength=len(values)) - bad
+
+
+def toxic_forms(docs: DataFrame, rows: DataFrame) -> np.ndarray:
+    """Ascending hashes of words and beginnings that are 20 times as frequent in toxic documents as in others.
+
+    All documents in `rows` (doc_id, toxic) count, equal texts once. A form must be
+    in so many toxic ones that by chance less than one of all forms would be.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, most=COUNT_BYTES):
+            forms, bad, good = form_counts(batch.column("text"), pc.equal(batch.column("toxic"), 1).to_numpy(zero_copy_only=False))
+            yield pa.RecordBatch.from_arrays([pa.array(forms.view(np.int64)), pa.array(bad), pa.array(good)], names=["form", "bad", "good"])
+
+    first = docs.select("doc_id", F.xxhash64("text").alias("copy")).join(rows, "doc_id").groupBy("copy", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    labelled = docs.select("doc_id", "text").join(first, "doc_id").select("text", "toxic")
+    counts = stored(labelled.mapInArrow(count, "form long, bad long, good long").groupBy("form").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "word-forms")
+    whole = counts.where("form = 0").first()
+    if whole is None or not whole.bad or not whole.good:
+        return np.empty(0, np.uint64)
+    share, seen = whole.bad / (whole.bad + whole.good), F.col("bad") + F.col("good")
+    # Chernoff's bound for the chance of as many toxic documents among those that have the form.
+    surprise = F.col("bad") * F.log(F.col("bad") / seen / share) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / seen / (1 - share))).otherwise(0)
+    frequent = (F.col("bad") + 0.1) / (whole.bad + 0.2) >= 20 * (F.col("good") + 0.1) / (whole.good + 0.2)
+    listed = counts.where(F.col("bad") > 0).where(frequent & (surprise >= math.log(counts.count()))).select("form").toArrow()
+    return np.sort(listed["form"].to_numpy().view(np.uint64))
 
 
 def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
@@ -97,7 +140,10 @@ def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Tagger:
-    """Fit a tagger on the whole texts of at most `most` documents with `toxic` 1 and as many with 0, chosen by a hash of the id."""
+    """List toxic words by all labelled documents, and fit a tagger on the whole texts of some.
+
+    These are at most `most` documents with `toxic` 1 and as many with 0, chosen by a hash of the id.
+    """
     rows = labels.where("toxic in (0, 1)").select("doc_id", "toxic").dropDuplicates(["doc_id"])
     sample = None
     for t in (0, 1):
@@ -106,25 +152,26 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Tagger:
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").toArrow().combine_chunks().sort_by("doc_id")
     toxic = texts["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
-        return Tagger(Field(np.zeros(FEATURES), np.zeros((2, 2)), np.zeros(2)), np.array([3.0 if len(toxic) and toxic.all() else -3.0, 0, 0]))
+        return Tagger(Field(np.zeros(FEATURES), np.zeros((2, 2)), np.zeros(2)), np.empty(0, np.uint64), np.array([3.0 if len(toxic) and toxic.all() else -3.0, 0, 0]))
     found = words(texts["text"].combine_chunks(), fold=True)
     features = token_features(found)
-    tags = tag(features, np.repeat(np.arange(len(toxic)), found.counts), toxic)
+    listed = toxic_forms(docs, rows)
+    tags = tag(features, listed)
     at, mask = chains(found.counts)
     # All chains with a tagged token, and as many others.
     some = (tags[at] & mask).any(axis=1)
     rng = np.random.default_rng(5)
     rest = np.flatnonzero(~some)
-    rows = np.concatenate([np.flatnonzero(some), rng.choice(rest, min(len(rest), 2 * int(some.sum()) + 100), replace=False)])
-    field = fit((features[at[rows]] % np.uint64(FEATURES)).astype(np.int64), mask[rows], tags[at[rows]], FEATURES)
+    chosen = np.concatenate([np.flatnonzero(some), rng.choice(rest, min(len(rest), 2 * int(some.sum()) + 100), replace=False)])
+    field = fit((features[at[chosen]] % np.uint64(FEATURES)).astype(np.int64), mask[chosen], tags[at[chosen]], FEATURES)
     field = field._replace(weights=field.weights.astype(np.float32))
-    return Tagger(field, logistic(summaries(token_chances(field, features, found.counts), found.counts), toxic))
+    return Tagger(field, listed, logistic(summaries(token_chances(field, listed, features, found.counts), found.counts), toxic))
 
 
 def judge(tagger: Tagger, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
     """Score of each text, and the places of its toxic words."""
     found = words(texts, fold=True)
-    chances = token_chances(tagger.field, token_features(found), found.counts)
+    chances = token_chances(tagger.field, tagger.listed, token_features(found), found.counts)
     score = 1 / (1 + np.exp(-np.clip(summaries(chances, found.counts) @ tagger.document, -30, 30)))
     data, offsets = text_bytes(texts)
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])

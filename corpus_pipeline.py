@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracefold.llm import near_duplicates, personal_data, sentence_pieces, source_mix, tables, toxicity
 from tracefold.sources.tables import stored
@@ -22,9 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group that near-duplicate links hold together."""
-    first = near_duplicates.jaccard_join(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first document of each group that near-duplicate links hold together.
+
+    Documents without an id are compared too, and come after those with one. Of
+    rows with the same id and text one is kept.
+    """
+    keyed = docs.withColumn("_key", tables.row_key())
+    links = near_duplicates.jaccard_join(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = links.where("doc_id = class_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

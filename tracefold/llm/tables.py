@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of a folder."""
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def row_key() -> Column:
+    """A document's id, or for one without an id a number of 2^62 or more made from its text."""
+    return F.coalesce("doc_id", F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from table_checks import duck, sf_folder
 from tracefold.plans import analytics as an
@@ -217,3 +218,14 @@ def test_shape_latency_profile_within_rank_bounds(spark):
         assert r.traces == len(xs)
         for q, v in ((0.5, r.p50_ns), (0.95, r.p95_ns), (0.99, r.p99_ns)):
             assert _rank_ok(xs, v, q, 0.01 * len(xs))
+
+
+def test_extent_model_tells_all_operations_apart(spark, monkeypatch):
+    names, hashing, seen = (f"operation {i}" for i in range(10_000)), HashingTF(numFeatures=256), {}
+    for slow in names:
+        if (quick := seen.setdefault(hashing.indexOf(slow), slow)) != slow:
+            break
+    rows = [(0, f"t{i}", 1, 0, 1000 if i % 2 else 10, [slow if i % 2 else quick]) for i in range(200)]
+    traces = spark.createDataFrame(rows, "window_start_ms long, trace_id string, span_count long, start_ns long, end_ms long, operations array<string>")
+    monkeypatch.setattr(md, "_operation_sets", lambda *_: traces)
+    assert all(abs(r.residual_ms) < 50 for r in md.trace_extent_model(spark, "").collect())

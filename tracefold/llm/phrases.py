@@ -24,16 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracefold.llm import terms
 from tracefold.llm.tables import documents
-from tracefold.llm.terms import in_language, split, written
+from tracefold.llm.terms import BATCH_ROWS, in_language, split
 from tracefold.llm.text import mix, text_slices
 from tracefold.sources.tables import stored
 
 LONGEST = 4
 WORDS = [f"w{i}" for i in range(LONGEST)]
-SLICE_BYTES = 8 << 20
-CHUNK_WORDS = 4_000_000
-BATCH_ROWS = 1 << 16
+CHUNK_WORDS = 1_000_000
 MOST_BITS = 28
 BUCKET_BITS = 15
 
@@ -58,19 +57,8 @@ def with_language(docs: DataFrame) -> DataFrame:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(lang, w, word, n): how often each word occurs in each language; w is its hash there."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=SLICE_BYTES):
-            found, data = split(batch.column("text"), _APART)
-            keys, at, n = np.unique(in_language(found, batch.column("language").to_numpy()), return_index=True, return_counts=True)
-            text = np.searchsorted(np.cumsum(found.counts), at, "right")
-            for i in range(0, len(keys), BATCH_ROWS):
-                some = slice(i, i + BATCH_ROWS)
-                arrays = [batch.column("lang").take(pa.array(text[some])), pa.array(keys[some].view(np.int64)), written(data, found.starts[at[some]], found.ends[at[some]]), pa.array(n[some])]
-                yield pa.RecordBatch.from_arrays(arrays, names=["lang", "w", "word", "n"])
-
-    return with_language(docs).mapInArrow(run, "lang string, w long, word string, n long").groupBy("lang", "w", "word").agg(F.sum("n").alias("n"))
+    """(lang, key, word, n): how often each word occurs in each language; key is its hash there."""
+    return with_language(docs).mapInArrow(lambda batches: terms.count_words(batches, _APART), terms.COUNTED).groupBy("lang", "key", "word").agg(F.sum("n").alias("n"))
 
 
 def count_phrases(docs: DataFrame, known: np.ndarray | None = None, counted: np.ndarray | None = None) -> DataFrame:
@@ -82,7 +70,9 @@ def count_phrases(docs: DataFrame, known: np.ndarray | None = None, counted: np.
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((known, counted))
 
-    def tally(words: np.ndarray, piece: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def tally(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        words, piece = map(np.concatenate, zip(*held))
+        held.clear()
         known, counted = shared.value
         keys = words
         for size in range(2, LONGEST + 1 if known is not None else LONGEST):
@@ -108,7 +98,7 @@ def count_phrases(docs: DataFrame, known: np.ndarray | None = None, counted: np.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         pieces = n = 0
-        for batch in text_slices(batches, most=SLICE_BYTES):
+        for batch in text_slices(batches):
             found, data = split(batch.column("text"), _APART)
             text = np.repeat(np.arange(len(found.counts)), found.counts)
             piece = np.cumsum(_ENDS[data], dtype=np.int64)[found.starts] + text + pieces if len(text) else text
@@ -116,10 +106,10 @@ def count_phrases(docs: DataFrame, known: np.ndarray | None = None, counted: np.
             pieces += int(_ENDS[data].sum()) + len(found.counts)
             n += len(piece)
             if n >= CHUNK_WORDS:
-                yield from tally(*map(np.concatenate, zip(*held)))
-                held, n = [], 0
+                yield from tally(held)
+                n = 0
         if held:
-            yield from tally(*map(np.concatenate, zip(*held)))
+            yield from tally(held)
 
     schema = ", ".join(f"{w} long" for w in WORDS) + ", n long"
     return with_language(docs).select("text", "language").mapInArrow(run, schema).groupBy(*WORDS).agg(F.sum("n").alias("n"))
@@ -158,7 +148,7 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, support: int = 30, parts
     """
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == 0)
     lowered = max(2, support // (2 * parts))
-    proposed = stored(keyed(count_phrases(sample).where(F.col("n") >= lowered)).union(keyed(words.where(F.col("n") >= support).select(F.col("w").alias("w0")))), "proposed")
+    proposed = stored(keyed(count_phrases(sample).where(F.col("n") >= lowered)).union(keyed(words.where(F.col("n") >= support).select(F.col("key").alias("w0")))), "proposed")
     size = min(MOST_BITS, max(BUCKET_BITS, math.ceil(math.log2(16 * proposed.count() + 1))))
     known, counted, found = bit_table(proposed, size), None, []
     while True:
@@ -191,7 +181,7 @@ def collocations(docs: DataFrame, support: int = 30, most: int = 2000) -> DataFr
     phrases = frequent_phrases(docs, words, support)
     filled = F.filter(F.array(*WORDS), lambda w: w != 0)
     candidates = stored(phrases.select(filled.alias("p"), F.col("n").alias("a")), "candidates")
-    known = candidates.unionByName(words.where(F.col("n") >= support).select(F.array("w").alias("p"), F.col("n").alias("a")))
+    known = candidates.unionByName(words.where(F.col("n") >= support).select(F.array("key").alias("p"), F.col("n").alias("a")))
 
     cuts = candidates.select("p", "a", F.explode(F.sequence(F.lit(1), F.size("p") - 1)).alias("k"))
     cuts = cuts.withColumns({"first": F.slice("p", F.lit(1), F.col("k")), "rest": F.slice("p", F.col("k") + 1, F.size("p") - F.col("k"))})
@@ -206,10 +196,10 @@ def collocations(docs: DataFrame, support: int = 30, most: int = 2000) -> DataFr
 
     # Only phrases that can be among the best, ties included, get their words back.
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    placed = free.join(words.select("lang", F.col("w").alias("start")), F.col("start") == F.col("p")[0]).drop("start")
+    placed = free.join(words.select("lang", F.col("key").alias("start")), F.col("start") == F.col("p")[0]).drop("start")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
     near = placed.withColumn("rank", F.rank().over(best)).where(F.col("rank") <= most).drop("rank")
-    spelled = near.select("*", F.posexplode("p").alias("at", "w")).join(words.select("w", "word"), "w")
+    spelled = near.select("*", F.posexplode("p").alias("at", "key")).join(words.select("key", "word"), "key")
     spelled = spelled.groupBy("lang", "p", "a", "l", "r", "score").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
     named = spelled.withColumn("phrase", F.array_join("words.word", " ")).join(totals, "lang")
     return named.withColumn("rank", F.row_number().over(best.orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long")).where(F.col("rank") <= most).select(

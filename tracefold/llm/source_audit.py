@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 
 from tracefold.llm.perfect_hash import PerfectHash, build
 from tracefold.llm.tables import documents
-from tracefold.llm.terms import in_language, split, written
+from tracefold.llm.terms import BATCH_ROWS, COUNTED, count_words, in_language, split
 from tracefold.llm.text import text_slices
 from tracefold.sources.tables import stored
 
-SLICE_BYTES = 8 << 20
-CHUNK_WORDS = 4_000_000
-BATCH_ROWS = 1 << 16
+CHUNK_WORDS = 3_000_000
 SHARD_TERMS = 1 << 16
 #: Shards in one broadcast: four million terms, about 50 MB.
 SHARDS_AT_ONCE = 64
@@ -44,20 +42,8 @@ def with_groups(docs: DataFrame) -> DataFrame:
 
 def document_frequencies(docs: DataFrame) -> DataFrame:
     """(lang, key, term, n): how many rows of `docs` in each language have each term."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=SLICE_BYTES):
-            found, data = split(batch.column("text"), _APART)
-            keys, at, key = np.unique(in_language(found, batch.column("language").to_numpy()), return_index=True, return_inverse=True)
-            text = np.repeat(np.arange(len(found.counts)), found.counts)
-            once = np.unique(key * len(found.counts) + text)
-            n = np.bincount(once // max(1, len(found.counts)), minlength=len(keys))
-            for i in range(0, len(keys), BATCH_ROWS):
-                some = slice(i, i + BATCH_ROWS)
-                arrays = [batch.column("lang").take(pa.array(text[at[some]])), pa.array(keys[some].view(np.int64)), written(data, found.starts[at[some]], found.ends[at[some]]), pa.array(n[some])]
-                yield pa.RecordBatch.from_arrays(arrays, names=["lang", "key", "term", "n"])
-
-    return with_groups(docs).select("text", "lang", "language").mapInArrow(run, "lang string, key long, term string, n long").groupBy("lang", "key", "term").agg(F.sum("n").alias("n"))
+    counted = with_groups(docs).select("text", "lang", "language").mapInArrow(lambda batches: count_words(batches, _APART, by_text=True), COUNTED)
+    return counted.groupBy("lang", "key", F.col("word").alias("term")).agg(F.sum("n").alias("n"))
 
 
 def hash_shards(terms: DataFrame, shards: int) -> DataFrame:
@@ -97,7 +83,7 @@ def raise_slots(batches: Iterator[pa.RecordBatch], held, n_shards: int) -> Itera
 
     def slots(keys: np.ndarray) -> np.ndarray:
         shard = keys.view(np.int64) % n_shards
-        out = np.full(len(keys), -1, np.int64)
+        out = np.full(len(keys), -1, np.int32)
         by = np.argsort(shard.astype(np.uint16 if n_shards < 1 << 16 else np.int64), kind="stable")
         ends = np.searchsorted(shard[by], order, "right")
         for s, start, a, b in zip(order, starts, np.searchsorted(shard[by], order), ends):
@@ -119,7 +105,7 @@ def raise_slots(batches: Iterator[pa.RecordBatch], held, n_shards: int) -> Itera
                     yield pa.RecordBatch.from_arrays([*same, pa.array(stored_keys[at].view(np.int64)), pa.array(dense[at])], names=["lang", "source", "key", "n"])
 
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
-    for batch in text_slices(batches, most=SLICE_BYTES):
+    for batch in text_slices(batches):
         found, _ = split(batch.column("text"), _APART)
         own = [groups.setdefault(g, len(groups)) for g in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())]
         slot = slots(in_language(found, batch.column("language").to_numpy()))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from corpus_rows import by_id, documents, texts
 
-from tracefold.llm import near_duplicates
+from tracefold.llm import embedding_links, near_duplicates
 from tracefold.llm.embedding_links import cosine_links
 from tracefold.llm.fingerprints import containment, merged, with_fingerprints
 
@@ -43,10 +43,14 @@ def test_jaccard_join_of_nothing(spark):
     assert near_duplicates.jaccard_join(documents(spark, [])).count() == 0
 
 
-def test_embedding_links_equal_all_cosines(spark):
+@pytest.mark.parametrize("block", [2048, 16])
+def test_embedding_links_equal_all_cosines(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_links, "BLOCK", block)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 8))
     vectors = [(centres[i % 12] + 0.08 * rng.normal(size=8)).tolist() for i in range(120)]
+    # Parallel vectors are alike, though rounding tells their directions apart.
+    vectors += [[k * x for x in vectors[i]] for i in range(20) for k in (2.0, 3.0, 0.7)]
     vectors += [vectors[0], vectors[0], None, [], [0.0] * 8, [float("nan")] * 8, [None] * 8, [1.0, 2.0]]
     rows = [(i, v, None if i % 11 == 0 else i % 2) for i, v in enumerate(vectors)]
     got = {r.vec_id: r for r in cosine_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}

@@ -25,9 +25,12 @@ class Node:
     reach: float = 0.0
     children: list[Node] = field(default_factory=list)
 
-    def prepare(self, points: np.ndarray) -> None:
-        self.centres = points[[c.centre for c in self.children]]
+    def prepare(self, points: np.ndarray) -> Node:
+        self.rows = np.array([c.centre for c in self.children])
+        self.centres = points[self.rows]
         self.reaches = np.array([c.reach for c in self.children])
+        self.single = np.array([not c.children for c in self.children])
+        return self
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -35,11 +38,17 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def build(points: np.ndarray, rows: np.ndarray | None = None, radius: float = 2.0) -> Node:
-    """The tree of some distinct unit vectors, at least one; the first row is the root's centre."""
+    """The tree of some unit vectors, at least one; the first row is the root's centre.
+
+    Points that only rounding tells apart, such as those of parallel vectors, are all children of one node.
+    """
     rows = np.arange(len(points)) if rows is None else rows
     node = Node(int(rows[0]), float(distances(points[rows[:1]], points[rows]).max()))
     if len(rows) == 1:
         return node
+    if node.reach <= SLACK:
+        node.children = [Node(row) for row in rows.tolist()]
+        return node.prepare(points)
     radius = min(radius, node.reach + SLACK) / 2
     left = rows
     while len(left):
@@ -47,22 +56,20 @@ def build(points: np.ndarray, rows: np.ndarray | None = None, radius: float = 2.
         near[0] = True
         node.children.append(build(points, left[near], radius))
         left = left[~near]
-    node.prepare(points)
-    return node
+    return node.prepare(points)
 
 
 def pairs_within(a: Node, b: Node, points_a: np.ndarray, points_b: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of rows, one below each node, whose distance is at most `most`, besides some that exceed it by rounding."""
-    found: list[tuple[int, int]] = []
-    waiting = [(a, b)]
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    above = lambda x, points: Node(x.centre, x.reach, [x]).prepare(points)
+    waiting = [(above(a, points_a), above(b, points_b))]
     while waiting:
         x, y = waiting.pop()
-        if not x.children and not y.children:
-            found.append((x.centre, y.centre))
-            continue
-        left, right = x.children or [x], y.children or [y]
-        gap = distances(x.centres if x.children else points_a[[x.centre]], y.centres if y.children else points_b[[y.centre]])
-        reach = np.add.outer(x.reaches if x.children else np.zeros(1), y.reaches if y.children else np.zeros(1))
-        waiting.extend((left[i], right[j]) for i, j in np.argwhere(gap <= most + reach + SLACK).tolist())
-    out = np.array(found, np.int64).reshape(-1, 2)
-    return out[:, 0], out[:, 1]
+        i, j = np.nonzero(distances(x.centres, y.centres) <= most + np.add.outer(x.reaches, y.reaches) + SLACK)
+        single = x.single[i] & y.single[j]
+        found.append((x.rows[i[single]], y.rows[j[single]]))
+        for k, m in zip(i[~single].tolist(), j[~single].tolist()):
+            left, right = x.children[k], y.children[m]
+            waiting.append((left if left.children else above(left, points_a), right if right.children else above(right, points_b)))
+    return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])

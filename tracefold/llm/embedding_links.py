@@ -25,6 +25,15 @@ def unit_vectors(rows: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return x, x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def least_reached(ids: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The least id that each point reaches by links from i to j, which come in both directions."""
+    least, before = ids.copy(), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        np.minimum.at(least, i, before[j])
+    return least
+
+
 def cosine_links(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of `vectors` (vec_id, embedding, label).
 
@@ -57,22 +66,27 @@ def cosine_links(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         side = rows["block"].to_numpy() == rows["low"].iloc[0]
         left, right = rows[side], rows if within else rows[~side]
         if not len(left) or not len(right):
-            return pd.DataFrame({"a": [], "b": [], "copies_a": [], "copies_b": []})
+            return pd.DataFrame({"id": [], "least": [], "n": []})
         (x, unit_x), (y, unit_y) = unit_vectors(left["v"]), unit_vectors(right["v"])
         i, j = pairs_within(tree := build(unit_x), tree if within else build(unit_y), unit_x, unit_y, np.sqrt(2 - 2 * threshold))
         if within:
-            i, j = i[i < j], j[i < j]
+            i, j = i[i != j], j[i != j]
         cosine = np.einsum("ij,ij->i", x[i], y[j]) / (np.linalg.norm(x[i], axis=1) * np.linalg.norm(y[j], axis=1))
         i, j = i[cosine >= threshold], j[cosine >= threshold]
-        a, b = left.iloc[i], right.iloc[j]
-        return pd.DataFrame({"a": a["id"].to_numpy(), "b": b["id"].to_numpy(), "copies_a": a["copies"].to_numpy(), "copies_b": b["copies"].to_numpy()})
+        if not within:
+            i, j = np.concatenate([i, j + len(left)]), np.concatenate([j + len(left), i])
+            left = pd.concat([left, right])
+        ids, copies = left["id"].to_numpy(), left["copies"].to_numpy()
+        linked = np.unique(i)
+        return pd.DataFrame({"id": ids[linked], "least": least_reached(ids, i, j)[linked], "n": np.bincount(i, copies[j], len(ids))[linked].astype(np.int64)})
 
-    links = stored(dealt.groupBy(*group, "low", "high").applyInPandas(link, "a long, b long, copies_a long, copies_b long"), "links")
-    partners = links.select(F.col("a").alias("id"), F.col("copies_b").alias("n")).union(links.select("b", "copies_a")).groupBy("id").agg(F.sum("n").alias("n"))
+    # One row for each linked point of a pair of blocks, however many links it has there.
+    links = stored(dealt.groupBy(*group, "low", "high").applyInPandas(link, "id long, least long, n long"), "links")
+    partners = links.groupBy("id").agg(F.sum("n").alias("n"))
     known = (
         points.select("key", "id", "copies")
         .join(partners, "id", "left")
-        .join(connected_components(links.select("a", "b")), "id", "left")
+        .join(connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b"))), "id", "left")
         .select("key", F.coalesce("component", "id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
     )
     found = members.join(known, "key").select("vec_id", "component_id", "n_links")

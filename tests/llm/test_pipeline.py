@@ -23,3 +23,22 @@ def test_rows_without_ids_stay_and_repeated_rows_become_one(spark, scratch_dir):
     assert all("<email>" in r.text and "@" not in r.text for r in corpus_pipeline.mask_personal_data(spark, kept, scratch_dir).collect())
     ids = [r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()]
     assert ids.count(None) == 3 and sorted(i for i in ids if i is not None) == list(range(9))
+
+
+def test_stages_take_clashing_columns_long_texts_and_empty_tables(spark, scratch_dir):
+    rng = random.Random(9)
+    extra = ["times", "_key", "_spans", "key", "KEY_", "spans", "masked_id", "mixed_id", "size", "id", "least"]
+    # Made-up texts and an invented address.
+    texts = [sentence(rng, 50), sentence(rng, 40_000), None, "", f"mail x@example.com {sentence(rng, 30)}"]
+    rows = [(i, t, "en", "s", None if t is None else len(t), "x", *extra) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, {', '.join(f'`{c}` string' for c in extra)}")
+    spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    for given in (docs, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            given = stage(spark, given, scratch_dir)
+            assert given.columns == docs.columns, name
+            found = given.collect()
+            assert all(tuple(r)[6:] == tuple(extra) for r in found), name
+        # Texts without words are no part of the mix.
+        assert {r.doc_id for r in found} == ({0, 1, 4} if found else set())
+        corpus_pipeline.encode(spark, given, scratch_dir).collect()

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracefold.llm.tables import documents, row_key
+from tracefold.llm.tables import documents, free_name, row_key
 from tracefold.sources.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -162,8 +162,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with every piece of personal data replaced by its kind in angle brackets; n_chars, if there, follows the text."""
-    found = find_personal_data(docs.select(row_key().alias("doc_id"), "text")).select(F.col("doc_id").alias("_id"), F.array_sort(F.concat("base", "added"), lambda a, b: F.coalesce(F.nullif(a["start"] - b["start"], F.lit(0)), b["end"] - a["end"])).alias("_spans"))
-    found = found.where(F.size("_spans") > 0).dropDuplicates(["_id"])
+    key, spans = free_name(docs, "masked_id"), free_name(docs, "spans")
+    found = find_personal_data(docs.select(row_key().alias("doc_id"), "text"))
+    by_place = lambda a, b: F.coalesce(F.nullif(a["start"] - b["start"], F.lit(0)), b["end"] - a["end"])
+    found = found.select(F.col("doc_id").alias(key), F.array_sort(F.concat("base", "added"), by_place).alias(spans)).where(F.size(spans) > 0).dropDuplicates([key])
     piece = lambda a, b: F.substring("text", a + 1, b - a)
 
     def add(done: Column, x: Column) -> Column:
@@ -171,10 +173,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         tag = F.concat(piece(done["end"], x["start"]), F.lit("<"), x["kind"], F.lit(">"))
         return F.struct(F.concat(done["text"], F.when(x["start"] >= done["end"], tag).otherwise("")).alias("text"), F.greatest(done["end"], x["end"]).alias("end"))
 
-    cleaned = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), add, lambda done: F.concat(done["text"], piece(done["end"], F.char_length("text"))))
-    joined = docs.join(found, row_key() == F.col("_id"), "left").withColumn("text", F.when(F.col("_spans").isNotNull(), cleaned).otherwise(F.col("text")))
+    cleaned = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), add, lambda done: F.concat(done["text"], piece(done["end"], F.char_length("text"))))
+    joined = docs.join(found, row_key() == F.col(key), "left").withColumn("text", F.when(F.col(spans).isNotNull(), cleaned).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
+        joined = joined.withColumn("n_chars", F.when(F.col(spans).isNotNull(), F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
     return joined.select(*docs.columns)
 
 

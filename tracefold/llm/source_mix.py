@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracefold.llm.tables import documents, row_key
+from tracefold.llm.tables import documents, free_name, row_key
 from tracefold.sources.tables import stored
 
 BLOCK_WORDS = 16
@@ -116,10 +116,11 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     only the two at the ends of a source's run are taken in part. Documents
     without words are not in the mix.
     """
-    times = mix_sources(docs.select(row_key().alias("doc_id"), "text", "source"), **how).where("size > 0").groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("times")).where("times > 0")
-    return docs.join(times.withColumnRenamed("doc_id", "mixed_id"), row_key() == F.col("mixed_id")).select(
-        *(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), "times")).alias("_time")
-    ).drop("_time")
+    key, times = free_name(docs, "mixed_id"), free_name(docs, "times")
+    whole = F.round(F.col("taken") / F.col("size")).cast("int")
+    mixed = mix_sources(docs.select(row_key().alias("doc_id"), "text", "source"), **how).where("size > 0")
+    mixed = mixed.groupBy(F.col("doc_id").alias(key)).agg(F.max(whole).alias(times)).where(F.col(times) > 0)
+    return docs.join(mixed, row_key() == F.col(key)).withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

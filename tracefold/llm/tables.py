@@ -11,6 +11,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """This name, or the next longer one that no column of `df` has in any spelling of cases."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def row_key() -> Column:
     """A document's id, or for one without an id a number of 2^62 or more made from its text."""
     return F.coalesce("doc_id", F.xxhash64("text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62))

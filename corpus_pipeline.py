@@ -28,10 +28,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Documents without an id are compared too, and come after those with one. Of
     rows with the same id and text one is kept.
     """
-    keyed = docs.withColumn("_key", tables.row_key())
-    links = near_duplicates.jaccard_join(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    first = links.where("doc_id = class_id").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)
+    key = tables.free_name(docs, "key")
+    keyed = docs.withColumn(key, tables.row_key())
+    links = near_duplicates.jaccard_join(keyed.select(F.col(key).alias("doc_id"), "text"))
+    first = links.where("doc_id = class_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(first, key, "left_semi").dropDuplicates([key, "text"]).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

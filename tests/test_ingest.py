@@ -190,3 +190,33 @@ def test_translation_until_error(spark, folder, scratch_dir):
         ingest.publish_until_error(dumps, os.path.join(scratch_dir, "strict"), strict=True)
     good = ingest.publish_until_error(dumps.where(f"payload_seq < {first.payload_seq}"), os.path.join(scratch_dir, "good"), strict=True)
     assert tuple(good.first()) == (False, None, None, None, published)
+
+
+def test_only_times_that_overflow_are_rejected(spark):
+    # The last nanosecond that 64 bits hold is 9223372036.854775807 s after 1970, the first as long before.
+    times = [(9_223_372_036, 854_775_807), (9_223_372_036, 854_775_808), (5_000_000_000, 0), (-9_223_372_036, 0), (-9_223_372_037, 0)]
+    value = codec.encode_dump([span(start=t, end=t) for t in times])
+    spans, rejected = ig.translate(ig.decode_span_dumps(spark.createDataFrame([(0, None, value, RECEIVED)], schemas.SPAN_DUMPS)))
+    assert {(r.arrival_seq, r.start_ns, r.end_ms) for r in spans.collect()} == {
+        (0, 2**63 - 1, 9_223_372_036_854), (2, 5_000_000_000_000_000_000, 5_000_000_000_000), (3, -9_223_372_036_000_000_000, -9_223_372_036_000),
+    }
+    assert {(r.position, r.reason) for r in rejected.collect()} == {(1, "time_out_of_range"), (4, "time_out_of_range")}
+
+
+def test_import_equals_the_sequential_model(spark):
+    from test_properties import sequential_model
+
+    from tracefold.plans.ingest import dumps_to_traces, translate_span_dumps
+
+    # The whole job over a folder's payloads, spans taken one by one in order of arrival.
+    folder = sf_folder()
+    fields = ["arrival_seq", "trace_id", "span_id", "start_ns", "end_ms", "duration_ms", "operation_name", "request_count", "hostname", "app_name"]
+    want = sequential_model([tuple(r) for r in translate_span_dumps(spark, folder).select(*fields).collect()])
+    got = {
+        (
+            r.window_start_ms, tuple((e.operation_name, e.hostname, e.app_name) for e in r.shape), r.trace_id, r.trace_count, r.start_ns, r.end_ms, r.duration_ns,
+            tuple((s.operation_name, s.request_count, s.hostname, s.span_id) for s in r.spans),
+        )
+        for r in dumps_to_traces(spark, folder).collect()
+    }
+    assert len(got) > 100 and got == want

@@ -88,7 +88,10 @@ def test_dedup_stream_keeps_first_delivery_once(spark, scratch_dir, folder):
     late = {r.record_offset for r in rc.late_spans(spark, folder).collect()}
     assert set(offsets) <= valid
     assert (valid - late - copies) == set(offsets)
-    assert got.schema.fieldNames() == sj.DEDUP_COLUMNS
+    # Every column of the first delivery is kept; its start is one number.
+    start = (F.col("start_time.seconds") * 1_000_000_000 + F.col("start_time.nano_adjust")).alias("start_ns")
+    kept = ["record_offset", "trace_id", "span_id", start, "end_time_ms", "duration_ms", "operation_name", "request_count", "hostname", "app_name", "published_at"]
+    assert rows(got) == rows(records.filter(F.col("record_offset").isin(offsets)).select(*kept))
 
 
 def test_stream_sources_read_a_single_file(spark):

@@ -27,8 +27,6 @@ APP_KEY = "application_name"
 # Rejection reasons of translation. Payload-level first, then span-level in test order.
 PAYLOAD_REASONS = ("null_payload", "corrupt_payload", "oversized_payload")
 SPAN_REASONS = ("missing_attribute", "short_trace_id", "short_span_id", "time_out_of_range")
-# Seconds whose nanoseconds fit a 64-bit integer, with room for a time difference.
-MAX_SECONDS = 4_000_000_000
 
 
 def decode_span_dumps(dumps: DataFrame) -> DataFrame:
@@ -83,6 +81,11 @@ def extract_attributes(
     )
 
 
+def epoch_ns(bound: str) -> F.Column:
+    """The start or end of a raw span in nanoseconds, null if 64 bits can't hold them."""
+    return F.try_add(F.try_multiply(F.col(f"{bound}_seconds"), F.lit(NANOS_PER_SECOND)), F.col(f"{bound}_nanos").cast("long"))
+
+
 def span_reject_reason(keys: tuple[str, str, str] = (OPERATION_KEY, HOST_KEY, APP_KEY)) -> tuple[F.Column, F.Column]:
     """First span-level rejection reason and a detail text, or nulls for a translatable span."""
     absent = [F.when(~F.map_contains_key("attributes", F.lit(k)), F.lit(k)) for k in keys]
@@ -90,7 +93,7 @@ def span_reject_reason(keys: tuple[str, str, str] = (OPERATION_KEY, HOST_KEY, AP
         F.when(F.coalesce(*absent).isNotNull(), F.lit("missing_attribute"))
         .when(F.length("trace_id_bytes") < 16, F.lit("short_trace_id"))
         .when(F.length("span_id_bytes") < 8, F.lit("short_span_id"))
-        .when(~F.col("start_seconds").between(-MAX_SECONDS, MAX_SECONDS) | ~F.col("end_seconds").between(-MAX_SECONDS, MAX_SECONDS), F.lit("time_out_of_range"))
+        .when(F.col("start_seconds").isNotNull() & (epoch_ns("start").isNull() | epoch_ns("end").isNull()), F.lit("time_out_of_range"))
     )
     detail = (
         F.when(reason == "missing_attribute", F.concat(F.lit("absent attributes: "), F.concat_ws(", ", F.array(*absent))))
@@ -110,11 +113,9 @@ def normalize_ids(raw: DataFrame) -> DataFrame:
 
 def normalize_times(raw: DataFrame) -> DataFrame:
     """Exact start in ns; end floored to ms; duration = end_ms - start floored to ms."""
-    start_ns = F.col("start_seconds") * F.lit(NANOS_PER_SECOND) + F.col("start_nanos").cast("long")
-    end_ns = F.col("end_seconds") * F.lit(NANOS_PER_SECOND) + F.col("end_nanos").cast("long")
     return (
-        raw.withColumn("start_ns", start_ns)
-        .withColumn("end_ms", ns_to_ms(end_ns))
+        raw.withColumn("start_ns", epoch_ns("start"))
+        .withColumn("end_ms", ns_to_ms(epoch_ns("end")))
         .withColumn("duration_ms", F.col("end_ms") - floor_div("start_ns", 1_000_000))
     )
 

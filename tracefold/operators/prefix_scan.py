@@ -8,8 +8,8 @@ same result in levels:
 1. Cut the order column into buckets of `bucket_width` consecutive values and
    aggregate each `(keys, bucket)` (map-side partial aggregation applies).
 2. Take the running aggregate *over buckets* on that small table, shifted by
-   one, to get the value carried into each bucket. Buckets are taken in runs of
-   4096 first, so that no task goes over all buckets of a key.
+   one, to get the value carried into each bucket. A task takes one row for each
+   bucket of a key: a million for 10^12 rows in buckets of a million.
 3. Join it back and finish with a window partitioned by `(keys, bucket)`: each
    window partition holds at most `bucket_width` rows when the order column is
    unique.
@@ -53,7 +53,6 @@ def _combine(op: str, carried: Column, current: Column) -> Column:
 
 MIN_SPREAD_WIDTH = 1 << 12
 MAX_SPREAD_WIDTH = 1 << 22
-BUCKETS_PER_RUN = 1 << 12
 
 
 def spread_width(df: DataFrame, order: str) -> int:
@@ -114,17 +113,8 @@ def prefix_scan(
 
 def _carried(per_bucket: DataFrame, keys: list[str], bucket: str, aggregates: Sequence[Running]) -> DataFrame:
     """For each bucket of a key, the aggregates over all earlier buckets."""
-    run = "_scan_run"
-    staged = per_bucket.withColumn(run, floor_div(bucket, BUCKETS_PER_RUN))
-    earlier_runs = Window.partitionBy(*keys).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
-    runs = staged.groupBy(*keys, run).agg(*[_AGG[a.op](f"_scan_b_{a.name}").alias(f"_scan_r_{a.name}") for a in aggregates])
-    runs = runs.select(*keys, run, *[_AGG[a.op](f"_scan_r_{a.name}").over(earlier_runs).alias(f"_scan_r_{a.name}") for a in aggregates])
-    earlier = Window.partitionBy(*keys, run).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    return staged.join(runs, [*keys, run]).select(
-        *keys,
-        bucket,
-        *[_combine(a.op, F.col(f"_scan_r_{a.name}"), _AGG[a.op](f"_scan_b_{a.name}").over(earlier)).alias(f"_scan_c_{a.name}") for a in aggregates],
-    )
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select(*keys, bucket, *[_AGG[a.op](f"_scan_b_{a.name}").over(earlier).alias(f"_scan_c_{a.name}") for a in aggregates])
 
 
 def _frame(ordered, frame: str):

@@ -7,6 +7,8 @@ Reconstruction works on a canonical span row (`tracefold.schemas.SPANS`):
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tracefold.operators.prefix_scan import Running, prefix_scan
 
 WINDOW_MS = 4_000
 GRACE_MS = 2_000
+DAY_MS = 86_400_000
 
 # Reasons a span record cannot take part in reconstruction, in the order they are tested.
 REJECT_REASONS = ("null_trace_id", "null_start", "negative_start", "null_operation")
@@ -93,26 +96,52 @@ def with_stream_time(windowed: DataFrame, seq: str = "seq", bucket_width: int |
     return prefix_scan(windowed, [], seq, [Running("stream_time_ms", "max", "event_time_ms")], bucket_width)
 
 
-def flag_late(windowed: DataFrame, grace_ms: int = GRACE_MS, seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
-    """Add `stream_time_ms` and `late`: the window ended at least `grace_ms` before stream time."""
-    timed = with_stream_time(windowed, seq, bucket_width)
-    return timed.withColumn("late", F.col("window_end_ms") <= F.col("stream_time_ms") - F.lit(grace_ms))
+def window_closings(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: int = WINDOW_MS, seq: str = "seq") -> DataFrame:
+    """(window_start_ms, closed_seq): the arrival that closes each window, for windows that something closed.
+
+    A window closes when the first span arrives whose event time is `grace_ms` or
+    more after its end. So it is enough to know the first arrival in each short slot
+    of event time, and the least of those from a window's closing time on. Both are
+    as long as the data's range of time, not as its number of spans.
+    """
+    slot = math.gcd(window_ms, grace_ms)
+    at = (floor_div("event_time_ms", slot) * slot).alias("at")
+    firsts = windowed.groupBy(at).agg(F.min(seq).alias("seq"))
+    start = window_start_ms("at", window_ms)
+    none = F.lit(None).cast("long")
+    row = lambda at, seq, window: F.struct((-at).alias("before"), seq.alias("seq"), window.alias("window_start_ms"))
+    # A slot's own arrival, and a question at the time that closes its window.
+    points = firsts.select(F.inline(F.array(row(F.col("at"), F.col("seq"), none), row(start + window_ms + grace_ms, none, start))))
+    closed = prefix_scan(points, [], "before", [Running("closed_seq", "min", "seq")], DAY_MS, frame="peers")
+    return closed.filter(F.col("window_start_ms").isNotNull() & F.col("closed_seq").isNotNull()).groupBy("window_start_ms").agg(F.min("closed_seq").alias("closed_seq"))
+
+
+def flag_late(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: int = WINDOW_MS, seq: str = "seq") -> DataFrame:
+    """Add `late`: the span arrived after its window, of `window_ms`, had closed.
+
+    Spans stay where they are unless the table of windows is too large to broadcast.
+    """
+    closings = window_closings(windowed, grace_ms, window_ms, seq)
+    joined = windowed.join(closings, "window_start_ms", "left")
+    return joined.withColumn("late", F.coalesce(F.col(seq) >= F.col("closed_seq"), F.lit(False))).drop("closed_seq")
 
 
-def drop_late_spans(windowed: DataFrame, grace_ms: int | None = GRACE_MS, seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
+def drop_late_spans(windowed: DataFrame, grace_ms: int | None = GRACE_MS, window_ms: int = WINDOW_MS, seq: str = "seq") -> DataFrame:
     """Keep spans whose window is still open by the exact single-clock rule.
 
     With `grace_ms=None` nothing is dropped (a closed history).
     """
     if grace_ms is None:
         return windowed
-    return flag_late(windowed, grace_ms, seq, bucket_width).filter(~F.col("late")).drop("late", "stream_time_ms")
+    return flag_late(windowed, grace_ms, window_ms, seq).filter(~F.col("late")).drop("late")
 
 
-def late_spans(windowed: DataFrame, grace_ms: int = GRACE_MS, seq: str = "seq", bucket_width: int | None = None) -> DataFrame:
-    """The spans the late rule drops, with the stream time and how late their window was."""
-    return (
-        flag_late(windowed, grace_ms, seq, bucket_width)
-        .filter(F.col("late"))
-        .withColumn("lateness_ms", F.col("stream_time_ms") - F.col("window_end_ms"))
+def late_spans(windowed: DataFrame, grace_ms: int = GRACE_MS, seq: str = "seq") -> DataFrame:
+    """The spans the late rule drops, with the stream time and how late their window was.
+
+    The stream time needs a scan in arrival order, so select few columns first.
+    """
+    timed = with_stream_time(windowed, seq)
+    return timed.filter(F.col("window_end_ms") <= F.col("stream_time_ms") - F.lit(grace_ms)).withColumn(
+        "lateness_ms", F.col("stream_time_ms") - F.col("window_end_ms")
     )

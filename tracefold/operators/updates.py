@@ -10,9 +10,12 @@ feeds are computed in batch with no per-group collection of records:
    snapshots, so their number is the size of the output, not a cross product.
 2. The state of each (w, t, operation) at s (least start, greatest end, number
    of records) is a running aggregate read off at s: the pairs are unioned with
-   the operation's own records and one two-level prefix scan fills them in.
+   the operation's own records and one window in arrival order fills them in.
 3. Snapshot spans are grouped per s; the reduction of snapshots per
-   (w, shape) is another prefix scan, ordered by seq.
+   (w, shape) is another window, ordered by seq.
+
+Every key holds the event-time window, so a task never sorts more for one key
+than what arrived for it in a few seconds of event time.
 
 The output itself grows with the square of a trace's records per window; that
 is the nature of an update feed, which is why `final` reconstruction is the
@@ -21,11 +24,10 @@ default elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracefold.functions.columns import NANOS_PER_MS
-from tracefold.operators.prefix_scan import DEFAULT_BUCKET_WIDTH, Running, prefix_scan
 from tracefold.operators.traces import shape_of, sorted_trace_spans
 
 _WT = ["window_start_ms", "trace_id"]
@@ -41,7 +43,6 @@ CARRIED_OPS = [*_WTO, "seq", "start_ns", "end_ms", *_FIRST_FIELDS, "weight"]
 
 def snapshot_spans(
     accepted: DataFrame,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
     carried_ops: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (span s, operation of its trace already seen at s): the merged span at s.
@@ -66,17 +67,9 @@ def snapshot_spans(
     union = records.select(*_WTO, "seq", "start_ns", "end_ms", "weight", F.lit(False).alias("_is_point")).unionByName(
         points, allowMissingColumns=True
     )
-    state = prefix_scan(
-        union,
-        _WTO,
-        "seq",
-        [
-            Running("_start", "min", "start_ns"),
-            Running("_end", "max", "end_ms"),
-            Running("_n", "sum", "weight"),
-        ],
-        bucket_width,
-        frame="peers",
+    so_far = Window.partitionBy(*_WTO).orderBy("seq").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    state = union.withColumns(
+        {"_start": F.min("start_ns").over(so_far), "_end": F.max("end_ms").over(so_far), "_n": F.sum("weight").over(so_far)}
     ).filter(F.col("_is_point"))
     return state.join(first, _WTO).select(
         *_WTO,
@@ -109,14 +102,13 @@ def carry_ops(accepted: DataFrame, carried_ops: DataFrame | None = None) -> Data
 
 def trace_snapshots(
     accepted: DataFrame,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
     carried_ops: DataFrame | None = None,
 ) -> DataFrame:
     """One row per accepted span: its trace over the spans that arrived up to it."""
     entry = F.struct(
         "first_seq", "operation_name", "hostname", "app_name", "span_id", "start_ns", "end_ms", "duration_ms", "request_count"
     )
-    snaps = snapshot_spans(accepted, bucket_width, carried_ops).groupBy(*_WT, "at_seq").agg(
+    snaps = snapshot_spans(accepted, carried_ops).groupBy(*_WT, "at_seq").agg(
         F.min("start_ns").alias("start_ns"),
         F.max("end_ms").alias("end_ms"),
         F.count(F.lit(1)).cast("int").alias("span_count"),
@@ -141,7 +133,6 @@ CARRIED_GROUPS = ["window_start_ms", "shape", "seq", "trace_id", "duration_ns",
 
 def reduced_trace_updates(
     snapshots: DataFrame,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
     carried_groups: DataFrame | None = None,
 ) -> DataFrame:
     """For each snapshot, the running reduction of its (window, shape) group up to it.
@@ -156,17 +147,14 @@ def reduced_trace_updates(
         rows = rows.unionByName(
             carried_groups.select(*CARRIED_GROUPS).withColumn("_carried", F.lit(True)), allowMissingColumns=True
         )
-    scanned = prefix_scan(
-        rows,
-        ["window_start_ms", "shape"],
-        "seq",
-        [
-            Running("trace_count", "sum", "weight"),
-            Running("_start", "min", "start_ns"),
-            Running("_end", "max", "end_ms"),
-            Running("_rep", "min", F.struct("seq", "trace_id", "duration_ns")),
-        ],
-        bucket_width,
+    so_far = Window.partitionBy("window_start_ms", "shape").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = rows.withColumns(
+        {
+            "trace_count": F.sum("weight").over(so_far),
+            "_start": F.min("start_ns").over(so_far),
+            "_end": F.max("end_ms").over(so_far),
+            "_rep": F.min(F.struct("seq", "trace_id", "duration_ns")).over(so_far),
+        }
     ).filter(~F.col("_carried"))
     return scanned.select(
         "seq",

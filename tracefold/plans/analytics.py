@@ -230,9 +230,7 @@ def span_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
         ).alias("duration_mismatch"),
         F.count(F.when(is_zero_trace("trace_id"), 1)).alias("zero_trace"),
     )
-    late = sp.late_spans(sp.assign_windows(sp.records_to_spans(valid.drop("reason")))).agg(
-        F.count(F.lit(1)).alias("late")
-    )
+    late = sp.flag_late(sp.assign_windows(sp.records_to_spans(valid.drop("reason")))).agg(F.count_if("late").alias("late"))
     redelivered = st.repeated_records(records, "record_offset", SPAN_CONTENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("redelivered")
     )

@@ -38,8 +38,8 @@ def windowed_spans(records: DataFrame, window_ms: int = sp.WINDOW_MS) -> DataFra
     return sp.assign_windows(sp.records_to_spans(sp.valid_span_records(records)), window_ms)
 
 
-def accepted_spans(windowed: DataFrame, grace_ms: int | None = sp.GRACE_MS) -> DataFrame:
-    return sp.drop_late_spans(windowed, grace_ms)
+def accepted_spans(windowed: DataFrame, grace_ms: int | None = sp.GRACE_MS, window_ms: int = sp.WINDOW_MS) -> DataFrame:
+    return sp.drop_late_spans(windowed, grace_ms, window_ms)
 
 
 def reconstruct(
@@ -51,7 +51,7 @@ def reconstruct(
     number of traces. `mode="updates"` gives the record-by-record feed: one
     running (window, shape) result per accepted span, with a `seq` column.
     """
-    accepted = accepted_spans(sp.assign_windows(spans, window_ms), grace_ms)
+    accepted = accepted_spans(sp.assign_windows(spans, window_ms), grace_ms, window_ms)
     if mode == "updates":
         from tracefold.operators import updates as up
 
@@ -143,7 +143,7 @@ def window_reconstruction_summary(spark: SparkSession, folder: str) -> DataFrame
     per_window = flagged.groupBy("window_start_ms").agg(
         F.count(F.lit(1)).alias("spans"), F.count(F.when(F.col("late"), 1)).alias("late")
     )
-    merged = tr.merge_spans(flagged.filter(~F.col("late")).drop("late", "stream_time_ms"))
+    merged = tr.merge_spans(flagged.filter(~F.col("late")).drop("late"))
     traces = tr.assemble_traces(merged, keep_spans=False)
     # One chain of aggregates: per (window, shape) the traces and their merged spans,
     # then per window; the counts of every stage fall out of it.

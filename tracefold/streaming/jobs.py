@@ -107,6 +107,7 @@ DEDUP_COLUMNS = [
     "request_count",
     "hostname",
     "app_name",
+    "published_at",
 ]
 
 # ---------------------------------------------------------------- jobs with two outputs

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tracefold.functions.columns import floor_div, ns_to_ms, timestamp_ns, window_start_ms
 from tracefold.operators.prefix_scan import Running, prefix_scan
+from tracefold.sources.tables import stored
 
 WINDOW_MS = 4_000
 GRACE_MS = 2_000
@@ -113,13 +114,15 @@ def window_closings(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: in
     # A slot's own arrival, and a question at the time that closes its window.
     points = firsts.select(F.inline(F.array(row(F.col("at"), F.col("seq"), none), row(start + window_ms + grace_ms, none, start))))
     closed = prefix_scan(points, [], "before", [Running("closed_seq", "min", "seq")], DAY_MS, frame="peers")
-    return closed.filter(F.col("window_start_ms").isNotNull() & F.col("closed_seq").isNotNull()).groupBy("window_start_ms").agg(F.min("closed_seq").alias("closed_seq"))
+    closed = closed.filter(F.col("window_start_ms").isNotNull() & F.col("closed_seq").isNotNull())
+    return stored(closed.groupBy("window_start_ms").agg(F.min("closed_seq").alias("closed_seq")), "window-closings")
 
 
 def flag_late(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: int = WINDOW_MS, seq: str = "seq") -> DataFrame:
     """Add `late`: the span arrived after its window, of `window_ms`, had closed.
 
-    Spans stay where they are unless the table of windows is too large to broadcast.
+    The table of closings is written first, so Spark knows its size when it plans
+    the join: spans stay where they are unless that table is too large to broadcast.
     """
     closings = window_closings(windowed, grace_ms, window_ms, seq)
     joined = windowed.join(closings, "window_start_ms", "left")

@@ -12,15 +12,15 @@ WINDOW = 4000
 GRACE = 2000
 
 
-def sequential_model(spans):
-    """Spans applied one by one in arrival order, the way a single-partition stream would."""
+def sequential_model(spans, grace=GRACE):
+    """Spans applied one by one in arrival order, the way a single-partition stream would; none is late without `grace`."""
     clock = None
     merged = {}
     for seq, tid, sid, start, end, dur, op, rc, host, app in sorted(spans):
         et = start // 1_000_000
         clock = et if clock is None else max(clock, et)
         w = et // WINDOW * WINDOW
-        if w + WINDOW <= clock - GRACE:
+        if grace is not None and w + WINDOW <= clock - grace:
             continue
         m = merged.get((w, tid, op))
         if m is None:

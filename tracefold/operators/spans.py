@@ -8,6 +8,7 @@ Reconstruction works on a canonical span row (`tracefold.schemas.SPANS`):
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,8 +98,10 @@ def with_stream_time(windowed: DataFrame, seq: str = "seq", bucket_width: int |
     return prefix_scan(windowed, [], seq, [Running("stream_time_ms", "max", "event_time_ms")], bucket_width)
 
 
-def window_closings(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: int = WINDOW_MS, seq: str = "seq") -> DataFrame:
-    """(window_start_ms, closed_seq): the arrival that closes each window, for windows that something closed.
+def window_closings(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: int = WINDOW_MS, seq: str = "seq", by: Sequence[str] = ()) -> DataFrame:
+    """(*by, window_start_ms, closed_seq): the arrival that closes each window, for windows that something closed.
+
+    Rows that differ in the columns `by`, which must not be null, have clocks of their own.
 
     A window closes when the first span arrives whose event time is `grace_ms` or
     more after its end. So it is enough to know the first arrival in each short slot
@@ -107,25 +110,25 @@ def window_closings(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: in
     """
     slot = math.gcd(window_ms, grace_ms)
     at = (floor_div("event_time_ms", slot) * slot).alias("at")
-    firsts = windowed.groupBy(at).agg(F.min(seq).alias("seq"))
+    firsts = windowed.groupBy(*by, at).agg(F.min(seq).alias("seq"))
     start = window_start_ms("at", window_ms)
     none = F.lit(None).cast("long")
     row = lambda at, seq, window: F.struct((-at).alias("before"), seq.alias("seq"), window.alias("window_start_ms"))
     # A slot's own arrival, and a question at the time that closes its window.
-    points = firsts.select(F.inline(F.array(row(F.col("at"), F.col("seq"), none), row(start + window_ms + grace_ms, none, start))))
-    closed = prefix_scan(points, [], "before", [Running("closed_seq", "min", "seq")], DAY_MS, frame="peers")
+    points = firsts.select(*by, F.inline(F.array(row(F.col("at"), F.col("seq"), none), row(start + window_ms + grace_ms, none, start))))
+    closed = prefix_scan(points, by, "before", [Running("closed_seq", "min", "seq")], DAY_MS, frame="peers")
     closed = closed.filter(F.col("window_start_ms").isNotNull() & F.col("closed_seq").isNotNull())
-    return stored(closed.groupBy("window_start_ms").agg(F.min("closed_seq").alias("closed_seq")), "window-closings")
+    return stored(closed.groupBy(*by, "window_start_ms").agg(F.min("closed_seq").alias("closed_seq")), "window-closings")
 
 
-def flag_late(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: int = WINDOW_MS, seq: str = "seq") -> DataFrame:
+def flag_late(windowed: DataFrame, grace_ms: int = GRACE_MS, window_ms: int = WINDOW_MS, seq: str = "seq", by: Sequence[str] = ()) -> DataFrame:
     """Add `late`: the span arrived after its window, of `window_ms`, had closed.
 
     The table of closings is written first, so Spark knows its size when it plans
     the join: spans stay where they are unless that table is too large to broadcast.
     """
-    closings = window_closings(windowed, grace_ms, window_ms, seq)
-    joined = windowed.join(closings, "window_start_ms", "left")
+    closings = window_closings(windowed, grace_ms, window_ms, seq, by)
+    joined = windowed.join(closings, [*by, "window_start_ms"], "left")
     return joined.withColumn("late", F.coalesce(F.col(seq) >= F.col("closed_seq"), F.lit(False))).drop("closed_seq")
 
 

@@ -37,6 +37,33 @@ def merge_spans(windowed: DataFrame, window_cols: tuple[str, ...] = ("window_sta
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     )
+    return _merged_columns(merged, window_cols)
+
+
+def fold_spans(windowed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """`merge_spans` in a form that later spans can be folded into: pass the result as `earlier`."""
+    rows = windowed.select(
+        "window_start_ms", "trace_id", "operation_name", "start_ns", "end_ms", F.lit(1).cast("long").alias("_n"),
+        F.struct(*_SPAN_VALUE_FIELDS).alias("_first"), F.col("seq").alias("first_seq"), F.col("seq").alias("last_seq"),
+    )
+    if earlier is not None:
+        rows = rows.unionByName(earlier)
+    return rows.groupBy("window_start_ms", "trace_id", "operation_name").agg(
+        F.min("start_ns").alias("start_ns"),
+        F.max("end_ms").alias("end_ms"),
+        F.sum("_n").alias("_n"),
+        F.min_by("_first", "first_seq").alias("_first"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+    )
+
+
+def folded_as_merged(folded: DataFrame) -> DataFrame:
+    """The result of `fold_spans` with the columns of `merge_spans`."""
+    return _merged_columns(folded, ("window_start_ms",))
+
+
+def _merged_columns(merged: DataFrame, window_cols: tuple[str, ...]) -> DataFrame:
     return merged.select(
         *window_cols,
         "trace_id",
@@ -137,11 +164,6 @@ def sorted_trace_spans(entries: Column, trace_id: Column) -> Column:
     )
 
 
-def rekey_traces(reduced: DataFrame) -> DataFrame:
-    """Reduced traces keyed by their representative's id: the key first, the shape dropped."""
-    return reduced.select("trace_id", *[c for c in reduced.columns if c not in ("trace_id", "shape")])
-
-
 def reduce_traces(traces: DataFrame, window_cols: tuple[str, ...] = ("window_start_ms",)) -> DataFrame:
     """One counted representative per (window, shape).
 

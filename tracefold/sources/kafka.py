@@ -59,27 +59,21 @@ def add_registry_frame(body: Column, schema_id: int) -> Column:
 def read_avro_topic(
     spark: SparkSession, servers: str, topic: str, avro_schema_json: str, streaming: bool = True, starting: str = "earliest"
 ) -> DataFrame:
-    """Records of an Avro topic as columns, with the record offset as `record_offset`."""
+    """Records of an Avro topic: partition, offset, timestamp and the decoded value.
+
+    `topic_records.span_records` and `trace_records` turn them into the columns that jobs take.
+    """
     from pyspark.sql.avro.functions import from_avro
 
     raw = _reader(spark, servers, topic, streaming, starting).load()
-    decoded = raw.select(
-        F.col("offset").alias("record_offset"),
-        from_avro(strip_registry_frame(F.col("value")), avro_schema_json).alias("r"),
-        F.col("timestamp").alias("published_at"),
-    )
-    return decoded.select("record_offset", "r.*", "published_at")
+    return raw.select("partition", "offset", "timestamp", from_avro(strip_registry_frame(F.col("value")), avro_schema_json).alias("value"))
 
 
-def to_topic_records(df: DataFrame, key: str, avro_schema_json: str, schema_id: int) -> DataFrame:
-    """(key, value) rows for the Kafka sink: the key column as text, the rest as framed Avro."""
+def to_topic_records(records: DataFrame, avro_schema_json: str, schema_id: int) -> DataFrame:
+    """(key, value) rows for the Kafka sink, with framed Avro values, from those that `topic_records` makes."""
     from pyspark.sql.avro.functions import to_avro
 
-    values = [c for c in df.columns if c != key]
-    return df.select(
-        F.col(key).cast("string").alias("key"),
-        add_registry_frame(to_avro(F.struct(*values), avro_schema_json), schema_id).alias("value"),
-    )
+    return records.select("key", add_registry_frame(to_avro("value", avro_schema_json), schema_id).alias("value"))
 
 
 def write_topic(records: DataFrame, servers: str, topic: str, checkpoint: str):

@@ -5,7 +5,8 @@ candidates only. Three labelers vote on all matches: one checks numbers, one
 knows common endings and prefixes, one reads the words before the match. From
 how their votes agree, expectation-maximisation estimates how far each can be
 trusted, without any labelled text. The resulting chances train a classifier on
-the written form of the matches, which has the last word on the candidates.
+each match's written form, votes and words before it, which has the last word on the
+candidates.
 
 Texts are read by Spark's own functions alone. Places are found from the lengths
 of matches and of what lies between them.
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +47,8 @@ RESERVED = r"(0|10|127|22[4-9]|23[0-9]|24[0-9]|25[0-5])\."
 CUES = r"(?i)\b(e-?mails?|mail|contact|write|tel|phone|call|mobile|fax|reach|card|visa|pay|ip|host|address|adresse|correo|courriel|telefon|teléfono|téléphone|llame|appelez)\b"
 OTHER_CUES = r"(?i)\b(version|v|release|isbn|issn|order|serial|invoice|license|licence|section|figure|table|page|id|no|nr)\b[\s:.#]*$"
 CONTEXT = 30
+#: Places for hashed features of the classifier.
+FEATURES = 1 << 14
 
 
 def matches(text: Column, kind: str) -> Column:
@@ -131,6 +136,35 @@ def reliabilities(patterns: list[tuple[tuple[int | None, ...], int]], rounds: in
     return chance
 
 
+def features() -> Column:
+    """What the classifier sees of a match: its written form, each labeler's vote, and the two words before it."""
+    vote = lambda v, i: F.concat_ws(" ", F.lit("vote"), i, F.coalesce(v.cast("string"), F.lit("none")))
+    words = F.filter(F.split(F.lower(F.regexp_replace("span.before", "[0-9]+", "9")), r"[^\p{L}9]+"), lambda w: w != "")
+    before = F.transform(F.reverse(words), lambda w, i: F.concat_ws(" ", F.lit("before"), i, w))
+    return F.concat(F.array(F.concat_ws(" ", F.lit("form"), "form")), F.transform("votes", vote), F.slice(before, 1, 2))
+
+
+def classified(candidates: DataFrame, voted: DataFrame, chances: dict[tuple[int | None, ...], float]) -> DataFrame:
+    """Those `candidates` that a logistic regression takes for personal data.
+
+    It learns from all matches in `voted`. Each counts as personal data and as other
+    data at once, weighted by the labelers' joint chance.
+    """
+    chance = F.lit(0.5)
+    for vote, p in chances.items():
+        same = F.lit(True)
+        for i, v in enumerate(vote):
+            same &= F.col("votes")[i].eqNullSafe(F.lit(v))
+        chance = F.when(same, p).otherwise(chance)
+    # Equal matches are one row, so training grows with the number of different ones.
+    alike = voted.groupBy("features", "votes").count().withColumn("chance", chance)
+    both = F.inline(F.array(F.struct(F.lit(1.0).alias("label"), (F.col("count") * F.col("chance")).alias("weight")), F.struct(F.lit(0.0).alias("label"), (F.col("count") * (1 - F.col("chance"))).alias("weight"))))
+    hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="features", outputCol="hashed")
+    learner = LogisticRegression(featuresCol="hashed", weightCol="weight", regParam=1e-4, maxIter=30, standardization=False)
+    model = learner.fit(hashed.transform(stored(alike.select("features", both), "labelled-matches")))
+    return model.transform(hashed.transform(candidates)).where("prediction = 1")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, base, added) for every row of `docs` (doc_id, text); both arrays of structs with kind, start and end.
 
@@ -142,20 +176,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans = found.select("doc_id", F.explode(F.concat("base", "others")).alias("span"))
     form = F.regexp_replace(F.regexp_replace(F.col("span.value"), "[0-9]+", "9"), "[A-Za-z]+", "a")
     voted = spans.select("doc_id", "span", F.concat_ws(" ", "span.kind", F.left(form, F.lit(20))).alias("form"), F.array(*votes(F.col("span"))).alias("votes"))
+    voted = voted.withColumn("features", features())
     counted = [(tuple(r["votes"]), r["count"]) for r in voted.groupBy("votes").count().orderBy("votes").collect()]
-    chances = reliabilities(counted)
-    chance = F.lit(0.5)
-    for vote, p in chances.items():
-        same = F.lit(True)
-        for i, v in enumerate(vote):
-            same &= F.col("votes")[i].eqNullSafe(F.lit(v))
-        chance = F.when(same, p).otherwise(chance)
-    # The classifier: how often matches of one written form are personal data, by the labelers' joint chances.
-    forms = voted.groupBy("form").agg(((F.sum(chance) + 0.5) / (F.count(F.lit(1)) + 1)).alias("chance"))
-    accepted = (
-        voted.where(F.col("span.kind") == CONTACT).join(forms.where("chance >= 0.5"), "form")
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("span.kind", "span.start", "span.end"))).alias("added"))
-    )
+    accepted = voted.where(F.col("span.kind") == CONTACT)
+    accepted = classified(accepted, voted, reliabilities(counted)) if counted else accepted
+    accepted = accepted.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("span.kind", "span.start", "span.end"))).alias("added"))
     short = lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
     return found.select("doc_id", F.transform("base", short).alias("base")).join(accepted, "doc_id", "left").withColumn("added", F.coalesce("added", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
 

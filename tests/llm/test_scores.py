@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -108,3 +111,54 @@ def test_personal_data_places(spark):
     assert all(not spans(i) for i in range(4, 8))
     masked = by_id(personal_data.mask_personal_data(documents(spark, rows)))
     assert masked[0].text == "é <email> and <email>!" and masked[12].text is None and masked[0].n_chars == 22
+
+
+def test_each_number_is_judged_by_its_own_context(spark):
+    # Made-up numbers and addresses. Phone and order numbers are written alike.
+    rows = [f"please call 555-100-{4000 + i}" for i in range(5)] + [f"your order no. 555-100-{4567 + i}" for i in range(20)]
+    rows += [f"write to user{i}@example.com or +1 555 0100 {1000 + i}" for i in range(20)] + [f"version 999.1.2.{i}" for i in range(20)]
+    found = by_id(personal_data.find_personal_data(documents(spark, rows)))
+    assert [len(found[3 * i].added) for i in range(len(rows))] == [1] * 5 + [0] * 60
+
+
+def plain_bigram_scores(rows: list[str], text: str) -> tuple[int, int, float, float]:
+    """Tokens, known tokens, smoothed word score and interpolated Kneser-Ney score, from dictionaries."""
+    split = lambda t: re.findall(r"[^\x20\x09-\x0D]+", t.lower()) + ["</s>"]
+    singles, pairs = Counter(), Counter()
+    for row in rows:
+        words = split(row)
+        singles.update(words)
+        pairs.update(zip(["</s>", *words], words))
+    total, distinct = sum(singles.values()), len(singles)
+
+    def lost(counts) -> list[float]:
+        n1, n2, n3, n4 = (max(1, sum(c == k for c in counts)) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        return [0, *(min(max(d, 0), most) for d, most in ((1 - 2 * y * n2 / n1, 0.95), (2 - 3 * y * n3 / n2, 1.9), (3 - 4 * y * n4 / n3, 2.85)))]
+
+    kinds = Counter(b for _, b in pairs)
+    high, low = lost(pairs.values()), lost(kinds.values())
+    rest = sum(low[min(c, 3)] for c in kinds.values()) / len(pairs) / (distinct + 1)
+    words, score = split(text), 0.0
+    for a, b in zip(["</s>", *words], words):
+        alone = (kinds[b] - low[min(kinds[b], 3)]) / len(pairs) + rest
+        left = sum(high[min(c, 3)] for (x, _), c in pairs.items() if x == a) / singles[a] if singles[a] else 1.0
+        score += math.log10((pairs[a, b] - high[min(pairs[a, b], 3)]) / max(1, singles[a]) + left * alone)
+    base = sum(math.log10((singles[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in words)
+    return len(words), sum(singles[w] > 0 for w in words), base, score
+
+
+@pytest.mark.parametrize("characters", [16_000_000, 100])
+def test_scores_equal_those_from_dictionaries(spark, monkeypatch, characters):
+    monkeypatch.setattr(ngram_model, "SHARD_CHARACTERS", characters)
+    rng = random.Random(6)
+    rows = [" ".join(rng.choice(["a", "B", "b", "cé", "d", "e!", f"w{rng.randrange(30)}"]) for _ in range(rng.randint(0, 20))) for _ in range(80)]
+    model = ngram_model.train(documents(spark, rows[:60]))
+    for i, r in by_id(ngram_model.score(documents(spark, rows), model)).items():
+        assert tuple(r)[1:] == pytest.approx(plain_bigram_scores(rows[:60], rows[i // 3]), rel=1e-5)
+
+
+def test_a_missing_shard_is_an_error(spark, scratch_dir):
+    model = ngram_model.train(documents(spark, ["a b", "b a"]))
+    with pytest.raises(FileNotFoundError):
+        ngram_model.score_texts(model._replace(folder=scratch_dir), pa.array(["a b"]))

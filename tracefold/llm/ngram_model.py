@@ -3,8 +3,9 @@
 Bigrams are counted in Spark: each task adds up its own, a shuffle by bigram
 hash brings equal ones together, and each of the resulting shards becomes sorted
 arrays of hashes and counts in the shared folder. Scoring tasks map those files
-into memory and look n-grams up in sorted order. The shared folder must be
-mounted on all machines.
+into memory and look n-grams up in sorted order. The number of shards follows the
+length of all texts, so a shard's size doesn't grow. The shared folder must be
+mounted on all machines; a shard that a task can't see there is an error.
 
 A bigram's key has the upper 32 bits of both words' hashes, which tells some
 hundred million distinct words apart. Single words have keys of 64 bits.
@@ -33,6 +34,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 HALF = np.uint64(32)
 CHUNK_TOKENS = 4_000_000
 SLICE_BYTES = 8 << 20
+#: Characters of text for each shard of the model.
+SHARD_CHARACTERS = 16_000_000
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,10 +94,8 @@ def save(folder: str, name: str, array: np.ndarray) -> None:
 
 @lru_cache(maxsize=100_000)
 def mapped(folder: str, name: str) -> np.ndarray:
-    """An array of the model, mapped into memory; none if no task wrote it."""
+    """An array of the model, mapped into memory."""
     path = os.path.join(folder, f"{name}.npy")
-    if not os.path.exists(path):
-        return np.empty(0, np.uint64)
     return np.load(path, mmap_mode="r") if os.path.getsize(path) > 128 else np.load(path)
 
 
@@ -109,6 +110,7 @@ class Model(NamedTuple):
     word_discounts: np.ndarray
     word_ones: np.ndarray
     n_bigrams: int
+    filled: frozenset[tuple[int, int]]
 
     def floor(self) -> float:
         """The chance of each single word, known or not, that the discounts leave."""
@@ -131,7 +133,7 @@ def pieces(kind: int, keys: np.ndarray, counts: np.ndarray, shards: int, by: np.
 
 
 PIECES = "kind long, shard long, type string, keys binary, counts binary"
-TOTALS = "kind int, total double, distinct long, ones array<long>"
+TOTALS = "kind int, shard int, total double, distinct long, ones array<long>"
 
 
 def gathered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +145,10 @@ def gathered(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame) -> Model:
     """Count the whole texts of `docs` (text) and write the model. Null texts count as empty ones, which have one end."""
     spark = docs.sparkSession
-    folder, shards = run_folder(spark, "ngram-model"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = run_folder(spark, "ngram-model")
+    if "://" in folder:
+        raise ValueError(f"the model's files are mapped into memory, so {folder} must be a mounted folder")
+    shards = 1 + (docs.agg(F.sum(F.char_length("text"))).first()[0] or 0) // SHARD_CHARACTERS
     os.makedirs(folder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +175,7 @@ def train(docs: DataFrame) -> Model:
         keys, counts = gathered(rows)
         save(folder, f"keys-{kind}-{shard}", keys)
         save(folder, f"counts-{kind}-{shard}", narrow(counts))
-        return pd.DataFrame({"kind": [kind], "total": [float(counts.sum())], "distinct": [len(keys)], "ones": [of_counts(counts)]})
+        return pd.DataFrame({"kind": [kind], "shard": [shard], "total": [float(counts.sum())], "distinct": [len(keys)], "ones": [of_counts(counts)]})
 
     def summed(kind: int, of: list) -> tuple[int, int, np.ndarray]:
         own = [r for r in of if r["kind"] == kind]
@@ -180,13 +185,14 @@ def train(docs: DataFrame) -> Model:
     n_tokens, n_distinct, _ = summed(1, totals)
     _, n_bigrams, ones = summed(2, totals)
     lost = discounts(ones)
+    filled = frozenset((r["kind"], r["shard"]) for r in totals)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.column("id").to_pylist():
-                keys, counts = mapped(folder, f"keys-2-{shard}"), mapped(folder, f"counts-2-{shard}")
-                if not len(keys):
+                if (2, shard) not in filled:
                     continue
+                keys, counts = mapped(folder, f"keys-2-{shard}"), mapped(folder, f"counts-2-{shard}")
                 first = keys >> HALF
                 starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
                 mass = np.add.reduceat(lost[np.minimum(counts, 3)], starts).astype(np.float32)
@@ -209,11 +215,11 @@ def train(docs: DataFrame) -> Model:
             # Words whose upper halves agree share their sum.
             out[kind] = total[np.searchsorted(words, words)]
             save(folder, f"{name}-{shard}", out[kind].astype(np.float32) if kind == 3 else narrow(out[kind].astype(np.int64)))
-        return pd.DataFrame({"kind": [4], "total": [out[4].sum()], "distinct": [len(words)], "ones": [of_counts(out[4])]})
+        return pd.DataFrame({"kind": [4], "shard": [shard], "total": [out[4].sum()], "distinct": [len(words)], "ones": [of_counts(out[4])]})
 
-    ids = spark.range(0, shards, 1, shards)
+    ids = spark.range(0, shards, 1, min(shards, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     _, _, ones = summed(4, ids.mapInArrow(spread, PIECES).groupBy("shard").applyInPandas(finish, TOTALS).collect())
-    return Model(folder, shards, n_tokens, n_distinct, lost, discounts(ones), ones, n_bigrams)
+    return Model(folder, shards, n_tokens, n_distinct, lost, discounts(ones), ones, n_bigrams, filled)
 
 
 def find(model: Model, kind: int, keys: np.ndarray, by: np.ndarray, names: list[str]) -> list[np.ndarray]:
@@ -223,8 +229,8 @@ def find(model: Model, kind: int, keys: np.ndarray, by: np.ndarray, names: list[
     order = np.argsort(shard, kind="stable")
     ends = np.cumsum(np.bincount(shard, minlength=model.shards)).tolist()
     for i, (a, b) in enumerate(zip([0, *ends], ends)):
-        known = mapped(model.folder, f"keys-{kind}-{i}") if b > a else ()
-        if len(known):
+        if b > a and (kind, i) in model.filled:
+            known = mapped(model.folder, f"keys-{kind}-{i}")
             places = order[a:b]
             at = np.minimum(np.searchsorted(known, keys[places]), len(known) - 1)
             hit = known[at] == keys[places]

@@ -193,10 +193,14 @@ class Pieces:
         return pc.binary_replace_slice(joined, 0, 1, b"") if self.dummy_prefix else joined
 
 
+#: Chunks whose ids a worker keeps, also while it does other work.
+CACHED_CHUNKS = 300_000
+
+
 @lru_cache(maxsize=1)
 def loaded(model: bytes) -> tuple[Pieces, ChunkCache]:
     pieces = Pieces(model)
-    return pieces, ChunkCache(pieces.encode)
+    return pieces, ChunkCache(pieces.encode, CACHED_CHUNKS)
 
 
 #: BPE may join spaces that follow each other, so such texts are cut before the first of them only.

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
+import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
 from corpus_rows import by_id, documents, texts
 
 from tracefold.llm import rans
-from tracefold.llm.sentence_pieces import encode_documents
+from tracefold.llm.sentence_pieces import Pieces, encode_documents
 from tracefold.llm.token_files import read_token_files, write_token_files
 
 
@@ -57,3 +60,23 @@ def test_pieces_equal_the_librarys(spark):
     for i, text in enumerate(texts()):
         assert got[3 * i].pieces == own.encode(text or "")
         assert got[3 * i].round_trip == ("▁" not in (text or ""))
+
+
+def test_texts_without_spaces_have_the_librarys_pieces_and_are_fast():
+    import sentencepiece
+
+    rng = random.Random(5)
+    file = tokenizer("piece_bpe_32k.model")
+    own, pieces = sentencepiece.SentencePieceProcessor(model_file=file), Pieces(Path(file).read_bytes())
+    signs = ["".join(chr(rng.randint(0x4E00, 0x5500)) for _ in range(1000)) for _ in range(10)]
+    letters = ["".join(rng.choice("etaoinshrdlu") for _ in range(rng.randint(200, 900))) for _ in range(20)]
+    repeated = ["a" * 2000, "=" * 1001, "ab" * 700, "é🙂" * 400]
+    for texts in (signs, letters, repeated):
+        began = time.monotonic()
+        ids, counts = pieces.encode([f" {t}" for t in texts] if pieces.dummy_prefix else texts)
+        took = time.monotonic() - began
+        want = [own.encode(t) for t in texts]
+        assert counts.tolist() == [len(w) for w in want]
+        assert ids.tolist() == [i for w in want for i in w]
+        # One character at a time, these took 8 seconds.
+        assert texts is not signs or took < 3

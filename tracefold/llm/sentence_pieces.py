@@ -6,6 +6,10 @@ together. A Viterbi pass finds it: words of equal length advance together,
 character by character; hashes of the last 1 to n characters probe the sorted
 keys of all pieces; a path that ends in a piece scores 1 if it holds and 0 if
 not, and the maximum over all lengths leaves the backpointer.
+
+A long word, such as a text without spaces, advances as many blocks at once. What
+ends at a character depends only on what ends at the few before it, so a block
+that starts somewhat early and there agrees with the block before it is right.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1) << 60
 SPACE = "▁"
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
+#: Characters of a block, and how many earlier ones it starts. Many lengths divide the block, so blocks of a repeated character agree as well.
+BLOCK, EARLY = 240, 64
+#: Words that advance together in one pass hold at most so many characters.
+PASS = 2_000_000
 
 
 def character_values(codes: np.ndarray) -> np.ndarray:
@@ -132,13 +140,8 @@ class Pieces:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
         begins = np.cumsum(sizes) - sizes
-        # For each character: place of the piece that ends there, and its length.
-        piece, length = np.full(len(codes), -1), np.ones(len(codes), np.int64)
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            rows = begins[sizes == size]
-            for part in np.array_split(rows, -(-len(rows) * size // 2_000_000)):
-                spots = part[:, None] + np.arange(size)
-                piece[spots], length[spots] = self.viterbi(codes[spots])
+        piece = self.paths(codes, begins, begins + sizes)
+        length = np.where(piece >= 0, self.length[piece], 1)
         # Follow the backpointers of all texts at once, last pieces first.
         last = np.zeros(len(codes), bool)
         at = (begins + sizes - 1)[sizes > 0]
@@ -163,11 +166,52 @@ class Pieces:
         out[out < 0] = self.bytes[np.frombuffer(b"".join(spelled), np.uint8)]
         return out, np.bincount(np.repeat(owner, times), minlength=len(counts))
 
-    def viterbi(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For words of equal length: the piece that ends at each character on the one path that holds, and its length."""
+    def paths(self, codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each character of all words the place of the piece that ends there, -1 for one without a piece."""
+        piece = np.full(len(codes), -1)
+        back = np.arange(-self.longest, 0)
+        block, early, shift, known = BLOCK, max(EARLY, 2 * self.longest), 0, np.zeros(len(begins), np.int64)
+        while len(begins):
+            blocks = np.maximum(1, -(-(ends - begins - early) // block))
+            left = blocks - known
+            word = np.repeat(np.arange(len(begins)), left)
+            nth = np.arange(len(word)) - np.repeat(np.cumsum(left) - left - known, left)
+            start = begins[word] + nth * block
+            own, stop = start + np.where(nth > 0, early, 0), np.minimum(start + block + early, ends[word])
+            start -= np.where(nth > 0, shift, 0)
+            later = np.flatnonzero(nth > 0)
+            seen = np.empty((len(later), self.longest), np.int64)
+            for rows, spots, found in self.advance(codes, start, stop):
+                inside = (spots >= own[rows, None]) & (spots < stop[rows, None])
+                piece[spots[inside]] = found[inside]
+                some = np.flatnonzero(nth[rows] > 0)
+                seen[np.searchsorted(later, rows[some])] = found[some[:, None], (own - start)[rows[some], None] + back]
+            wrong = later[(seen != piece[own[later, None] + back]).any(1)]
+            known = blocks.copy()
+            np.minimum.at(known, word[wrong], nth[wrong])
+            again = known < blocks
+            begins, ends, known, shift = begins[again], ends[again], known[again], shift + 1
+            # Repeated characters agree once blocks start at the right one of them. What never agrees takes longer blocks, at last whole words.
+            if shift > self.longest or block > BLOCK:
+                block, early, shift, known = 8 * block, 8 * early, 0, np.zeros(len(begins), np.int64)
+        return piece
+
+    def advance(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(rows, their characters' places, the pieces that end there) for groups of about equal length; places past a row's stop are to be left."""
+        sizes = stops - starts
+        step = np.where(sizes > 16, 1 << np.maximum(np.log2(np.maximum(sizes, 1)).astype(np.int64) - 1, 0), 1)
+        sizes = -(-sizes // step) * step
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            rows = np.flatnonzero(sizes == size)
+            for part in np.array_split(rows, -(-len(rows) * size // PASS)):
+                spots = starts[part, None] + np.arange(size)
+                yield part, spots, self.viterbi(codes[np.minimum(spots, len(codes) - 1)])
+
+    def viterbi(self, codes: np.ndarray) -> np.ndarray:
+        """For words of equal length: the piece that ends at each character on the one path that holds."""
         n, size = codes.shape
         values = character_values(codes)
-        piece, length = np.full((n, size), -1), np.ones((n, size), np.int64)
+        piece = np.full((n, size), -1)
         hashes = np.zeros((n, size + 1), np.uint64)
         for i in range(size):
             hashes[:, i + 1] = hashes[:, i] * BASE + values[:, i]
@@ -182,8 +226,8 @@ class Pieces:
                     real[real] = self.neighbours(piece[ok[real], end - k - 1], found[real])
                 ok, found = ok[real], found[real]
                 best[ok] = 1
-                piece[ok, end - 1], length[ok, end - 1] = found, k
-        return piece, length
+                piece[ok, end - 1] = found
+        return piece
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of lists of piece ids."""

@@ -122,3 +122,9 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a table written by this library with the schema and column order of `like`."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at a path of any file system that Spark reads."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
 
 from table_checks import duck, sf_folder
 from tracefold.plans import analytics as an
@@ -205,6 +206,17 @@ def test_volume_anomaly_scores(spark):
         assert r.anomaly == (abs(r.score) > 3.5)
 
 
+def test_silent_minutes_are_anomalies(spark, scratch_dir):
+    # Made-up spans: 20 in each minute but one, and some with an unset clock.
+    starts = [60 * m + i for m in range(100, 130) if m != 117 for i in range(20)] + [0] * 5
+    spans = spark.createDataFrame([("t", "op", "shop", s) for s in starts], "trace_id string, operation_name string, app_name string, s long")
+    start = F.struct(F.col("s").alias("seconds"), F.lit(0).alias("nano_adjust"))
+    spans.withColumn("start_time", start).drop("s").write.parquet(f"{scratch_dir}/span_records.parquet")
+    rows = md.window_volume_anomalies(spark, scratch_dir).collect()
+    assert sorted(r.minute_start_ms for r in rows) == [60_000 * m for m in range(100, 130)]
+    assert [(r.minute_start_ms, r.spans) for r in rows if r.anomaly] == [(117 * 60_000, 0)]
+
+
 def test_shape_latency_profile_within_rank_bounds(spark):
     folder = sf_folder("sf0.01")
     values = defaultdict(list)

@@ -220,3 +220,24 @@ def test_import_equals_the_sequential_model(spark):
         for r in dumps_to_traces(spark, folder).collect()
     }
     assert len(got) > 100 and got == want
+
+
+# Payloads far along a topic: 2^43 is the first payload_seq whose spans have no 64-bit arrival_seq.
+FAR = [2**43 - 1, 2**43, 2**43 + 1, 2**62]
+
+
+def far_folder(spark, folder):
+    """A dump table with the payloads FAR, each with two spans of one trace; the last payload repeats the first."""
+    ids = [bytes([i]) * 8 for i in range(8)]
+    values = [codec.encode_dump([span(span_id=ids[2 * i + k], attributes={**ATTRS, "method_fqn": f"m{3 - i}{k}"}) for k in range(2)]) for i in range(3)]
+    rows = [(seq, None, values[i % 3], RECEIVED) for i, seq in enumerate(FAR)]
+    spark.createDataFrame(rows, schemas.SPAN_DUMPS).write.parquet(os.path.join(folder, "span_dumps.parquet"))
+    return folder
+
+
+def test_payloads_far_along_the_topic_are_translated(spark, scratch_dir):
+    from tracefold.plans import ingest
+
+    got = [(r.arrival_seq, r.operation_name) for r in ingest.translate_span_dumps(spark, far_folder(spark, scratch_dir)).collect()]
+    held = [(2**63 - 2**20, "m30"), (2**63 - 2**20 + 1, "m31")]
+    assert sorted(got, key=str) == sorted(held + [(None, m) for m in ("m20", "m21", "m10", "m11", "m30", "m31")], key=str)

@@ -241,3 +241,11 @@ def test_payloads_far_along_the_topic_are_translated(spark, scratch_dir):
     got = [(r.arrival_seq, r.operation_name) for r in ingest.translate_span_dumps(spark, far_folder(spark, scratch_dir)).collect()]
     held = [(2**63 - 2**20, "m30"), (2**63 - 2**20 + 1, "m31")]
     assert sorted(got, key=str) == sorted(held + [(None, m) for m in ("m20", "m21", "m10", "m11", "m30", "m31")], key=str)
+
+
+def test_traces_of_payloads_far_along_the_topic_keep_their_order(spark, scratch_dir):
+    from tracefold.plans import ingest
+
+    [trace] = ingest.dumps_to_traces(spark, far_folder(spark, scratch_dir)).collect()
+    assert [s.operation_name for s in trace.shape] == ["m30", "m31", "m20", "m21", "m10", "m11"]
+    assert [s.request_count for s in trace.spans] == [2, 2, 1, 1, 1, 1]

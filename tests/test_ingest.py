@@ -249,3 +249,10 @@ def test_traces_of_payloads_far_along_the_topic_keep_their_order(spark, scratch_
     [trace] = ingest.dumps_to_traces(spark, far_folder(spark, scratch_dir)).collect()
     assert [s.operation_name for s in trace.shape] == ["m30", "m31", "m20", "m21", "m10", "m11"]
     assert [s.request_count for s in trace.spans] == [2, 2, 1, 1, 1, 1]
+
+
+def test_distinct_payloads_far_along_the_topic_are_translated(spark, scratch_dir):
+    from tracefold.plans import ingest
+
+    got = ingest.translate_span_dumps_dedup(spark, far_folder(spark, scratch_dir)).collect()
+    assert sorted(r.operation_name for r in got) == ["m10", "m11", "m20", "m21", "m30", "m31"]

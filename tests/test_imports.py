@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import data_folders, sf_folder, spark_rows
+from test_ingest import far_folder
 from tracefold.plans import imports, ingest
 from tracefold.plans.reconstruction import reconstruct
 from tracefold.sources import tables
@@ -48,3 +49,9 @@ def test_failed_and_repeated_runs_change_nothing(spark, scratch_dir, monkeypatch
     assert imports.import_run(dumps, scratch_dir, last) == last
     assert files(scratch_dir) == after
     assert spark_rows(imports.imported_traces(spark, scratch_dir)) == at_once(spark, folder)
+
+
+def test_runs_far_along_the_topic_keep_the_order_of_arrival(spark, scratch_dir):
+    [trace] = imports.incremental_import(spark, far_folder(spark, scratch_dir)).collect()
+    assert [s.operation_name for s in trace.shape] == ["m30", "m31", "m20", "m21", "m10", "m11"]
+    assert [s.request_count for s in trace.spans] == [1] * 6

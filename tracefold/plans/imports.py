@@ -68,7 +68,7 @@ def import_run(dumps: DataFrame, store: str, through: int) -> int:
     here = here if after is None else here.where(F.col("payload_seq") > after)
     decoded = ig.decode_span_dumps(_new_payloads(here, store, run)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        translated, rejected = ig.translate(decoded)
+        translated, rejected = ig.translate(decoded, keep=("payload_seq", "position"))
         tables.write_table(rejected, f"{store}/rejected/run={run}")
         spans = translated.withColumn("period", floor_div("start_ns", PERIOD_MS * 10**6))
         spans.hint("rebalance", F.col("period")).sortWithinPartitions("period", "trace_id").write.mode("overwrite").partitionBy("period").parquet(f"{store}/spans/run={run}")

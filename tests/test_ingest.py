@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -256,3 +257,12 @@ def test_distinct_payloads_far_along_the_topic_are_translated(spark, scratch_dir
 
     got = ingest.translate_span_dumps_dedup(spark, far_folder(spark, scratch_dir)).collect()
     assert sorted(r.operation_name for r in got) == ["m10", "m11", "m20", "m21", "m30", "m31"]
+
+
+def test_payloads_are_decoded_a_few_at_a_time():
+    size = codec.PIECE_BYTES // 5 * 2
+    values = [codec.encode_dump([span(attributes={**ATTRS, "text": c * size})]) for c in "abcde"] + [None, b""]
+    columns = {"payload_seq": range(7), "received_at": pa.array([RECEIVED] * 7, pa.timestamp("us", tz="UTC")), "value": pa.array(values, pa.binary())}
+    pieces = list(codec.decode_batches([pa.RecordBatch.from_pydict(columns)]))
+    assert [p.num_rows for p in pieces] == [2, 2, 3]
+    assert [(r["payload_seq"], r["status"], r["span_count"]) for p in pieces for r in p.to_pylist()] == [(i, "ok", 1) for i in range(5)] + [(5, "null", None), (6, "ok", 0)]

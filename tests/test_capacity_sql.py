@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows, data_folders, duck, sf_folder, spark_rows
+from tracefold import schemas
 from tracefold.plans import capacity, corrections, reconstruction
 
 CASES = [
@@ -29,3 +30,17 @@ def test_corrections_complete_the_table_once(spark):
     assert found.count() > 0
     assert spark_rows(once) == complete
     assert spark_rows(corrections.apply_corrections(once, found)) == complete
+
+
+def test_structure_counts_each_trace_once_on_a_path(spark, scratch_dir):
+    # "a-x" sorts between "a" and "a.b", yet is no part of the package "a".
+    calls = [("t1", "a"), ("t1", "a-x"), ("t1", "a.b"), ("t1", "a.b"), ("t1", "a.b.c"), ("t2", "a.b.d"), ("t2", "a..b"), ("t2", ".a")]
+    fields = {f.name: None for f in schemas.SPAN_RECORDS.fields}
+    start = {"seconds": 1777881600, "nano_adjust": 0}
+    rows = [fields | {"record_offset": i, "trace_id": t, "start_time": start, "operation_name": o, "request_count": 1, "hostname": "h"} for i, (t, o) in enumerate(calls)]
+    spark.createDataFrame(rows, schemas.SPAN_RECORDS).write.parquet(f"{scratch_dir}/span_records.parquet")
+    got = {r.path: (r.depth, r.spans, r.own_spans, r.traces, r.hosts) for r in capacity.application_structure(spark, scratch_dir).collect()}
+    assert got == {
+        "a": (1, 6, 1, 2, 1), "a-x": (1, 1, 1, 1, 1), "a.b": (2, 4, 2, 2, 1), "a.b.c": (3, 1, 1, 1, 1), "a.b.d": (3, 1, 1, 1, 1),
+        "a.": (2, 1, 0, 1, 1), "a..b": (3, 1, 1, 1, 1), "": (1, 1, 0, 1, 1), ".a": (2, 1, 1, 1, 1),
+    }

@@ -28,22 +28,36 @@ def application_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's packages, classes and methods as a tree, with the load on every node.
 
     An operation name belongs to itself and to each part of it that ends just
-    before a dot. Spans are counted per operation, trace and host before they are
-    repeated for the levels above.
+    before a dot. Calls, traces and hosts are counted for each operation first, so
+    only these counts are repeated for the levels above.
     """
-    calls = _valid(spark, folder).groupBy("app_name", "operation_name", "trace_id", "hostname").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("request_count").cast("long")).alias("requests")
-    )
-    parts = F.split("operation_name", r"\.", -1)
-    paths = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "."))
-    nodes = calls.select("*", F.posexplode(paths).alias("level", "path"))
-    return nodes.groupBy("app_name", "path", (F.col("level") + 1).alias("depth")).agg(
-        F.sum("n").alias("spans"),
-        F.sum(F.when(F.col("path") == F.col("operation_name"), F.col("n")).otherwise(0)).alias("own_spans"),
-        F.sum("requests").alias("requests"),
-        F.count_distinct("trace_id").alias("traces"),
-        F.count_distinct("hostname").alias("hosts"),
-    )
+    valid = _valid(spark, folder).withColumn("parts", F.split("operation_name", r"\.", -1))
+    calls = valid.groupBy("app_name", "operation_name", "parts").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("request_count").cast("long")).alias("requests"))
+    own = F.when(F.col("path") == F.col("operation_name"), F.col("n")).otherwise(0)
+    spans = _tree_nodes(calls).select("app_name", "path", "depth", F.col("n").alias("spans"), own.alias("own_spans"), "requests")
+    nodes = spans.unionByName(_tree_members(valid, "trace_id", "traces"), True).unionByName(_tree_members(valid, "hostname", "hosts"), True)
+    counts = ("spans", "own_spans", "requests", "traces", "hosts")
+    return nodes.groupBy("app_name", "path", "depth").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts])
+
+
+def _tree_nodes(operations: DataFrame) -> DataFrame:
+    """Each row once for every part of its operation name, with the `path` and its `depth`."""
+    paths = F.transform(F.sequence(F.lit(1), F.size("parts")), lambda i: F.array_join(F.slice("parts", F.lit(1), i), "."))
+    return operations.select("*", F.posexplode(paths).alias("level", "path")).withColumn("depth", F.col("level") + 1)
+
+
+def _tree_members(valid: DataFrame, member: str, count: str) -> DataFrame:
+    """Distinct values of `member` on each path, in rows to be summed.
+
+    A member's operations are sorted by their parts, so those below a path are
+    adjacent. Each counts only on the levels that it does not share with the one
+    before it.
+    """
+    before = F.lag("parts").over(Window.partitionBy("app_name", member).orderBy("parts"))
+    differs = F.array_position(F.zip_with("parts", before, lambda a, b: a.eqNullSafe(b)), False)
+    distinct = valid.filter(F.col(member).isNotNull()).select("app_name", "parts", member).distinct()
+    first = distinct.withColumn("shared", F.coalesce(differs - 1, F.lit(0))).groupBy("app_name", "parts", "shared").agg(F.count(F.lit(1)).alias(count))
+    return _tree_nodes(first).filter(F.col("level") >= F.col("shared")).select("app_name", "path", "depth", count)
 
 
 def host_peak_concurrency(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import data_folders, sf_folder
+from test_ingest import far_folder
 from tracefold import schemas
 from tracefold.operators import feed as fd
 from tracefold.operators import ingest as ig
@@ -15,6 +16,7 @@ from tracefold.plans import reconstruction as rc
 from tracefold.plans import streams
 from tracefold.sources import tables
 from tracefold.streaming import jobs as sj
+from tracefold.streaming import updates_stream
 
 
 def stage(df, topic, key, parts):
@@ -101,7 +103,6 @@ def test_stream_sources_read_a_single_file(spark):
 
 def test_update_feed_stream_equals_batch_across_batches(spark, scratch_dir):
     from tracefold.plans import updates
-    from tracefold.streaming import updates_stream
 
     folder = sf_folder()
     records = tables.read_span_records(spark, tables.table_path(folder, "span_records"))
@@ -137,3 +138,18 @@ def test_windowed_streams_equal_batch_in_windows_without_late_spans(spark, folde
     direct = rc.span_windows(spark, folder).join(tables.read_span_records(spark, tables.table_path(folder, "span_records")).select("record_offset", F.col("app_name").alias("app"), F.col("request_count").alias("n")), "record_offset")
     direct = direct.groupBy("window_start_ms", F.col("app").alias("app_name")).agg(F.count(F.lit(1)).alias("spans"), F.sum("n").alias("requests"))
     assert clean(counts) == clean(direct)
+
+
+def test_translator_stream_takes_payloads_far_along_the_topic(spark, scratch_dir):
+    got = streams.translate_span_dumps_stream(spark, far_folder(spark, scratch_dir)).collect()
+    assert sorted(r.operation_name for r in got) == ["m10", "m11", "m20", "m21", "m30", "m30", "m31", "m31"]
+
+
+@pytest.mark.parametrize("job,output", [(streams.dedup_spans_stream, "spans"), (streams.late_span_monitor_stream, "counts"), (updates_stream.reconstruct_trace_updates_stream, "updates")])
+def test_small_files_share_a_micro_batch(spark, scratch_dir, monkeypatch, job, output):
+    records = tables.read_span_records(spark, tables.table_path(sf_folder(), "span_records")).limit(600)
+    records.repartition(5).write.parquet(os.path.join(scratch_dir, "span_records.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    monkeypatch.setattr(tables, "run_folder", lambda spark, name: out)
+    job(spark, scratch_dir)
+    assert [f for f in os.listdir(os.path.join(out, output)) if f.startswith("batch_id=")] == ["batch_id=0"]

@@ -26,9 +26,9 @@ def _checkpoint(out: str) -> str:
 
 
 def topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A topic table of a folder as a stream, one file per micro-batch."""
+    """A topic table of a folder as a stream, in micro-batches of `BATCH_BYTES`."""
     schema = {"span_dumps": schemas.SPAN_DUMPS, "trace_feed": schemas.TRACE_FEED, "span_records": schemas.SPAN_RECORDS}[name]
-    return sj.read_stream(spark, tables.table_path(folder, name), schema, 1)
+    return sj.read_stream(spark, tables.table_path(folder, name), schema, max_bytes_per_trigger=sj.BATCH_BYTES)
 
 
 # ---------------------------------------------------------------- translator

@@ -28,12 +28,17 @@ from tracefold.sources import tables
 
 BATCH_FOLDER = "batch_id"
 
+#: Size of the files that a micro-batch takes. Each batch costs the driver the same few MB, however small it is.
+BATCH_BYTES = 128 << 20
+
 
 # ---------------------------------------------------------------- sources and sinks
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    return tables.stream_table(spark, path, schema, fmt, max_files_per_trigger)
+def read_stream(
+    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, fmt: str = "parquet", max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    return tables.stream_table(spark, path, schema, fmt, max_files_per_trigger, max_bytes_per_trigger)
 
 
 def run(query_writer, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:

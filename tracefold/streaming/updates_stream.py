@@ -75,6 +75,6 @@ def reconstruct_trace_updates_stream_job(records: DataFrame, out: str, available
 
 def reconstruct_trace_updates_stream(spark: SparkSession, folder: str) -> DataFrame:
     out = tables.run_folder(spark, "reconstruct_trace_updates_stream")
-    records = sj.read_stream(spark, tables.table_path(folder, "span_records"), schemas.SPAN_RECORDS, 1)
+    records = sj.read_stream(spark, tables.table_path(folder, "span_records"), schemas.SPAN_RECORDS, max_bytes_per_trigger=sj.BATCH_BYTES)
     reconstruct_trace_updates_stream_job(records, out)
     return sj.read_batches(spark, os.path.join(out, "updates"), updates_schema(spark))

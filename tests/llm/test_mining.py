@@ -98,6 +98,21 @@ def test_source_divergence_equals_a_plain_count(spark, monkeypatch, shard, at_on
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == plain_divergence(data, 10, 10)
 
 
+def test_phrases_are_counted_in_short_batches(spark, monkeypatch):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, during, stored = spark.conf.get(name), [], phrases.stored
+
+    def recorded(df, job):
+        if job != "candidates":
+            during.append(int(spark.conf.get(name)))
+        return stored(df, job)
+
+    monkeypatch.setattr(phrases, "stored", recorded)
+    phrases.collocations(spark.createDataFrame(rows(50), SCHEMA))
+    assert len(during) >= 3 and max(during) <= 1000
+    assert spark.conf.get(name) == before
+
+
 def test_mining_an_empty_table(spark):
     assert phrases.collocations(documents(spark, [])).count() == 0
     assert source_audit.source_divergence(documents(spark, [])).count() == 0

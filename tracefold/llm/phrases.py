@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracefold.llm import terms
-from tracefold.llm.tables import documents
+from tracefold.llm.tables import documents, short_batches
 from tracefold.llm.terms import BATCH_ROWS, in_language, split
 from tracefold.llm.text import mix, text_slices
 from tracefold.sources.tables import stored
@@ -177,8 +177,9 @@ def collocations(docs: DataFrame, support: int = 30, most: int = 2000) -> DataFr
     A null text is an empty one, a null language is "und". Each row counts, also
     if given twice. Words are compared by hashes of 64 bits.
     """
-    words = stored(count_words(docs), "words")
-    phrases = frequent_phrases(docs, words, support)
+    with short_batches(docs.sparkSession):
+        words = stored(count_words(docs), "words")
+        phrases = frequent_phrases(docs, words, support)
     filled = F.filter(F.array(*WORDS), lambda w: w != 0)
     candidates = stored(phrases.select(filled.alias("p"), F.col("n").alias("a")), "candidates")
     known = candidates.unionByName(words.where(F.col("n") >= support).select(F.array("key").alias("p"), F.col("n").alias("a")))

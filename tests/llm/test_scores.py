@@ -61,6 +61,24 @@ def test_toxic_words_that_the_sample_lacks_are_found(spark):
     assert np.mean([(got[3 * i].score >= 0.5) == i % 2 for i in range(800)]) > 0.95
 
 
+def test_toxicity_is_learned_from_few_texts_at_once(spark, monkeypatch):
+    # A made-up word stands for a toxic one.
+    rng = random.Random(6)
+    docs = documents(spark, [f"{sentence(rng, 30)} {'grumfle ' * (i % 2)}{sentence(rng, 30)}" for i in range(200)])
+    labels = spark.createDataFrame([(3 * i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    whole = toxicity.train(docs, labels)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, rows, sizes, stored, words = spark.conf.get(name), [], [], toxicity.stored, toxicity.words
+    monkeypatch.setattr(toxicity, "SLICE_BYTES", 2000)
+    monkeypatch.setattr(toxicity, "stored", lambda df, job: rows.append(int(spark.conf.get(name))) or stored(df, job))
+    monkeypatch.setattr(toxicity, "words", lambda texts, **how: sizes.append(sum(len(t.encode()) for t in texts.to_pylist())) or words(texts, **how))
+    sliced = toxicity.train(docs, labels)
+    assert sizes and max(sizes) <= 2000
+    assert rows and max(rows) <= 1000 and spark.conf.get(name) == before
+    assert len(whole.listed) and (sliced.listed == whole.listed).all() and (sliced.field.weights == whole.field.weights).all()
+    assert np.allclose(sliced.document, whole.document)
+
+
 def test_toxicity_of_odd_texts(spark):
     labels = spark.createDataFrame([(0, 0)], "doc_id long, toxic int")
     got = by_id(toxicity.score_toxicity(documents(spark), toxicity.train(documents(spark), labels)))

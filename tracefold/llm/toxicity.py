@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tracefold.llm.crf import Field, fit, marginals
 from tracefold.llm.ngram_model import held_out
-from tracefold.llm.tables import documents
+from tracefold.llm.tables import documents, short_batches
 from tracefold.llm.text import MULTIPLIER, Words, mix, prefix_hashes, text_bytes, text_slices, words
 from tracefold.sources.tables import stored
 
@@ -30,7 +30,6 @@ CHAIN = 32
 FEATURES = 1 << 18
 SAMPLE = 1000
 SLICE_BYTES = 1 << 20
-COUNT_BYTES = 4 << 20
 #: Features that a word has from its own letters.
 FORMS = 4
 
@@ -74,6 +73,12 @@ def token_chances(field: Field, listed: np.ndarray, features: np.ndarray, counts
     return out
 
 
+def word_chances(field: Field, listed: np.ndarray, texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of all texts, and the chance that each is toxic."""
+    found = words(texts, fold=True)
+    return found, token_chances(field, listed, token_features(found), found.counts)
+
+
 def summaries(chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """What a document's score is made of; see Tagger."""
     most, total = np.zeros(len(counts)), np.zeros(len(counts))
@@ -111,13 +116,15 @@ def toxic_forms(docs: DataFrame, rows: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=COUNT_BYTES):
+        for batch in text_slices(batches, most=SLICE_BYTES):
             forms, bad, good = form_counts(batch.column("text"), pc.equal(batch.column("toxic"), 1).to_numpy(zero_copy_only=False))
             yield pa.RecordBatch.from_arrays([pa.array(forms.view(np.int64)), pa.array(bad), pa.array(good)], names=["form", "bad", "good"])
 
     first = docs.select("doc_id", F.xxhash64("text").alias("copy")).join(rows, "doc_id").groupBy("copy", "toxic").agg(F.min("doc_id").alias("doc_id"))
     labelled = docs.select("doc_id", "text").join(first, "doc_id").select("text", "toxic")
-    counts = stored(labelled.mapInArrow(count, "form long, bad long, good long").groupBy("form").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "word-forms")
+    summed = labelled.mapInArrow(count, "form long, bad long, good long").groupBy("form").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    with short_batches(docs.sparkSession):
+        counts = stored(summed, "word-forms")
     whole = counts.where("form = 0").first()
     if whole is None or not whole.bad or not whole.good:
         return np.empty(0, np.uint64)
@@ -153,25 +160,32 @@ def train(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> Tagger:
     toxic = texts["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
         return Tagger(Field(np.zeros(FEATURES), np.zeros((2, 2)), np.zeros(2)), np.empty(0, np.uint64), np.array([3.0 if len(toxic) and toxic.all() else -3.0, 0, 0]))
-    found = words(texts["text"].combine_chunks(), fold=True)
-    features = token_features(found)
     listed = toxic_forms(docs, rows)
-    tags = tag(features, listed)
-    at, mask = chains(found.counts)
+    # The sample too is read slice by slice; only numbers below FEATURES stay of its tokens.
+    parts = []
+    for batch in text_slices(texts.to_batches(), most=SLICE_BYTES):
+        found = words(batch.column("text"), fold=True)
+        features = token_features(found)
+        parts.append(((features % np.uint64(FEATURES)).astype(np.int32), tag(features, listed), found.counts))
+    numbers, tags, counts = map(np.concatenate, zip(*parts))
+    at, mask = chains(counts)
     # All chains with a tagged token, and as many others.
     some = (tags[at] & mask).any(axis=1)
     rng = np.random.default_rng(5)
     rest = np.flatnonzero(~some)
     chosen = np.concatenate([np.flatnonzero(some), rng.choice(rest, min(len(rest), 2 * int(some.sum()) + 100), replace=False)])
-    field = fit((features[at[chosen]] % np.uint64(FEATURES)).astype(np.int64), mask[chosen], tags[at[chosen]], FEATURES)
+    field = fit(numbers[at[chosen]], mask[chosen], tags[at[chosen]], FEATURES)
     field = field._replace(weights=field.weights.astype(np.float32))
-    return Tagger(field, listed, logistic(summaries(token_chances(field, listed, features, found.counts), found.counts), toxic))
+    known = []
+    for batch in text_slices(texts.to_batches(), most=SLICE_BYTES):
+        found, chances = word_chances(field, listed, batch.column("text"))
+        known.append(summaries(chances, found.counts))
+    return Tagger(field, listed, logistic(np.concatenate(known), toxic))
 
 
 def judge(tagger: Tagger, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
     """Score of each text, and the places of its toxic words."""
-    found = words(texts, fold=True)
-    chances = token_chances(tagger.field, tagger.listed, token_features(found), found.counts)
+    found, chances = word_chances(tagger.field, tagger.listed, texts)
     score = 1 / (1 + np.exp(-np.clip(summaries(chances, found.counts) @ tagger.document, -30, 30)))
     data, offsets = text_bytes(texts)
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
